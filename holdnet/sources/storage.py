@@ -95,10 +95,10 @@ class RoundStore:
     def load(self, k: int, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.completed()[k]}/{name}")
 
-    def load_all(self, name: str, upto: int) -> DataFrame:
-        """The ``name`` table of rounds 0..upto as one DataFrame."""
+    def load_all_from(self, name: str, first: int, last: int) -> DataFrame:
+        """The ``name`` table of rounds ``first``..``last`` as one DataFrame."""
         done = self.completed()
-        paths = [f"{done[k]}/{name}" for k in range(upto + 1)]
+        paths = [f"{done[k]}/{name}" for k in range(first, last + 1)]
         return self.spark.read.parquet(*paths)
 
 

@@ -40,7 +40,7 @@ def norm(rows):
             if isinstance(v, list):
                 v = tuple(v)
             elif isinstance(v, float):
-                v = round(v, 12)
+                v = "NaN" if v != v else round(v, 12)
             vals.append(v)
         out.append(tuple(vals))
     return sorted(out, key=repr)

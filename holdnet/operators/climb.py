@@ -85,23 +85,18 @@ def climb(
     ``store`` when it holds completed rounds; raises ``RuntimeError`` rather
     than return partial rows if ``max_iter`` rounds do not finish every chain.
     """
-    unfinished = [F.count_if(~F.col("done")).alias("unfinished")]
     last = store.last_completed()
     if last is None:
-        first = _double(_initial_segments(best))
-        segments = store.save(0, metrics={"segments": unfinished}, segments=first)["segments"]
-        remaining = store.metrics["unfinished"]
         k = 0
+        segments = store.save(0, segments=_double(_initial_segments(best)))["segments"]
     else:
         k = last
         segments = store.load(k, "segments")
-        remaining = segments.where(~F.col("done")).limit(1).count()
-    while remaining > 0:
+    while segments.where(~F.col("done")).limit(1).count() > 0:
         if k >= max_iter:
             raise RuntimeError(f"ownership climb did not finish within {max_iter} rounds")
         k += 1
-        segments = store.save(k, metrics={"segments": unfinished}, segments=_double(segments))["segments"]
-        remaining = store.metrics["unfinished"]
+        segments = store.save(k, segments=_double(segments))["segments"]
 
     s = starts.select(F.col("company_id").cast("long").alias("company_id")).distinct()
     j = s.join(segments, s.company_id == segments.v, "left")

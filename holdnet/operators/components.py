@@ -9,15 +9,15 @@ The number of rounds grows with the logarithm of the component size, not its
 diameter, and a hub costs one grouped minimum (combined map-side), not a
 long walk.
 
-A round's own job also checks whether its input was already a set of stars
-(no edge whose smaller end has a smaller neighbour, no vertex with two
-edges); when it was, the loop stops.  Each round is written to a
-``RoundStore``, so the job resumes after a stop.
+The loop stops once the edges form one star per component (no vertex with
+two edges, no edge whose smaller end has a smaller neighbour); that is the
+fixpoint of both steps.  Each round is written to a ``RoundStore``, so the job
+resumes after a stop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdnet.sources.storage import RoundStore
@@ -32,12 +32,10 @@ def canonical_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def star_round(e: DataFrame, multi: Observation, nonroot: Observation) -> DataFrame:
-    """One large-star then small-star pass; observes whether ``e`` was already stars."""
-    mins = e.groupBy("x").agg(F.min("y").alias("my"), F.count(F.lit(1)).alias("deg"))
-    mins = mins.observe(multi, F.count_if(F.col("deg") > 1).alias("multi"))
+def star_round(e: DataFrame) -> DataFrame:
+    """One large-star then small-star pass."""
+    mins = e.groupBy("x").agg(F.min("y").alias("my"))
     linked = e.join(mins.select(F.col("x").alias("y"), "my"), "y", "left")
-    linked = linked.observe(nonroot, F.count_if(F.col("my").isNotNull()).alias("nonroot"))
     large = linked.select("x", F.coalesce("my", "y").alias("y")).distinct()
     m2 = large.groupBy("x").agg(F.min("y").alias("m"))
     leaves = large.join(m2, "x").select(F.col("y").alias("x"), F.col("m").alias("y"))
@@ -45,33 +43,46 @@ def star_round(e: DataFrame, multi: Observation, nonroot: Observation) -> DataFr
     return small.distinct()
 
 
+def is_star_forest(e: DataFrame) -> bool:
+    """True when every vertex has one edge and every edge's smaller end is a root."""
+    deg = e.groupBy("x").agg(F.count(F.lit(1)).alias("d"))
+    multi = deg.where(F.col("d") > 1).select(F.col("x").alias("k"))
+    nonroot = e.join(deg.select(F.col("x").alias("y")), "y", "left_semi").select(F.col("x").alias("k"))
+    return multi.unionByName(nonroot).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, store: RoundStore, max_iter: int = 64) -> DataFrame:
     """``(id, component_id)`` for every end of ``edges`` (``src``, ``dst``), the component
     named by its smallest id.  A vertex with only self-loops is its own component.
-    Raises ``RuntimeError`` if ``max_iter`` rounds do not reach the fixpoint."""
-    size = [F.count(F.lit(1)).alias("n")]
+    Raises ``RuntimeError`` if ``max_iter`` rounds do not reach the fixpoint.
+
+    The star test runs only once a round stops shrinking the edge set, so a
+    converging job pays for it once or twice rather than every round.
+    """
     last = store.last_completed()
     if last is None:
-        vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        current = store.save(0, metrics={"edges": size}, ids=vertices, edges=canonical_edges(edges))["edges"]
-        n_edges, k = store.metrics["n"], 0
+        k, current, n_edges = 0, canonical_edges(edges), None
     else:
         k = last
         current = store.load(k, "edges")
-        n_edges = current.limit(1).count()
-    previous = current
-    while n_edges > 0:
+        n_edges = current.count()
+    while n_edges != 0:
+        if n_edges is not None and is_star_forest(current):
+            break
         if k >= max_iter:
             raise RuntimeError(f"connected components did not converge within {max_iter} rounds")
-        multi, nonroot = Observation(f"multi{k}{store.attempt}"), Observation(f"nonroot{k}{store.attempt}")
-        nxt = star_round(current, multi, nonroot)
-        k += 1
-        previous, current = current, store.save(k, metrics={"edges": size}, edges=nxt)["edges"]
-        n_edges = store.metrics["n"]
-        if multi.get.get("multi", 0) == 0 and nonroot.get.get("nonroot", 0) == 0:
-            break
-    ids = store.load(0, "ids")
-    star = previous.select(F.col("x").alias("id"), F.col("y").alias("component_id"))
+        previous_n = n_edges
+        while True:
+            k += 1
+            current = store.save(k, edges=star_round(current))["edges"]
+            n_edges = current.count()
+            if n_edges == previous_n or n_edges == 0:
+                break
+            if k >= max_iter:
+                raise RuntimeError(f"connected components did not converge within {max_iter} rounds")
+            previous_n = n_edges
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    star = current.select(F.col("x").alias("id"), F.col("y").alias("component_id"))
     return ids.join(star, "id", "left").select(
         "id", F.coalesce("component_id", "id").alias("component_id")
     )

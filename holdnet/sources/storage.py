@@ -18,7 +18,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,23 +71,12 @@ class RoundStore:
         done = self.completed()
         return max(done) if done else None
 
-    def save(self, k: int, metrics: dict | None = None, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Write the tables of round ``k``, mark the round done, return them read back.
-
-        ``metrics`` maps a table name to aggregate columns computed while that
-        table is written (no extra job); their values land in ``self.metrics``.
-        """
+    def save(self, k: int, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write the tables of round ``k``, mark the round done, return them read back."""
         folder = f"{self.root}/r{k:05d}-{self.attempt}"
-        self.metrics = {}
         out = {}
         for name, df in tables.items():
-            obs = None
-            if metrics and name in metrics:
-                obs = Observation(f"{name}_{k}_{self.attempt}")
-                df = df.observe(obs, *metrics[name])
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-            if obs is not None:
-                self.metrics.update(obs.get)
             out[name] = self.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
         touch(self.spark, f"{folder}/_DONE")
         return out

@@ -103,9 +103,10 @@ def faction_report_lines(members: DataFrame) -> DataFrame:
 
 
 def write_faction_report(spark: SparkSession, members: DataFrame, path: str) -> DataFrame:
-    """Write the report as a text folder, replacing an earlier one; return it read back."""
-    faction_report_lines(members).select("line").write.mode("overwrite").text(path)
-    back = spark.read.text(path).withColumnRenamed("value", "line")
+    """Publish the report as a new version of the text table at ``path`` (readers see it
+    replace the earlier one, never appended to it); return the lines read back."""
+    write_version(faction_report_lines(members).select("line"), path, fmt="text")
+    back = read_current(spark, path, fmt="text").withColumnRenamed("value", "line")
     return back.select(F.split("line", " ")[0].cast("long").alias("id"), "line")
 
 

@@ -18,20 +18,21 @@ from holdnet.operators.vertices import (
     vertex_kinds,
 )
 from holdnet.session import new_work_dir
+from holdnet.sources.storage import read_current, write_version
 from holdnet.sources.tables import coded_relations, read_table, split_relations, split_stakes
 from holdnet.sources.text import read_graph_text, write_graph_text
 
 
 def save_graph(vertices: DataFrame, edges: DataFrame, path: str) -> None:
-    """Store a graph as two Parquet tables, ``path/vertices`` and ``path/edges``; saving
-    again to the same path replaces both."""
-    vertices.write.mode("overwrite").parquet(f"{path}/vertices")
-    edges.write.mode("overwrite").parquet(f"{path}/edges")
+    """Store a graph as two versioned Parquet tables, ``path/vertices`` and
+    ``path/edges``; saving again publishes new versions that replace the old ones."""
+    write_version(vertices, f"{path}/vertices")
+    write_version(edges, f"{path}/edges")
 
 
 def load_graph(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Restore a graph stored by ``save_graph``: ``(vertices, edges)``."""
-    return spark.read.parquet(f"{path}/vertices"), spark.read.parquet(f"{path}/edges")
+    return read_current(spark, f"{path}/vertices"), read_current(spark, f"{path}/edges")
 
 
 def unlisted_endpoints(nodes: DataFrame, stakes: DataFrame, relations: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from holdnet.session import new_work_dir
 from holdnet.sources.storage import RoundStore, read_current, write_version
 from holdnet.sources.tables import read_table, seeds_of, split_stakes
 
-PARENT_COLUMNS = ["company_id", "parent_id", "stake", "depth", "status"]
 
 
 def _inputs(spark: SparkSession, data_dir: str):

@@ -22,6 +22,7 @@ from holdnet.sources.registry import (
     split_enterprise_lines,
     split_investment_lines,
 )
+from holdnet.sources.storage import read_current, write_version
 from holdnet.sources.tables import read_table
 
 
@@ -165,30 +166,32 @@ def restated_enterprises(good_enterprise_lines: DataFrame) -> DataFrame:
 
 
 def prepare_ownership_graph(spark: SparkSession, enterprise_dump, investment_dump, out_dir: str) -> DataFrame:
-    """Write ``vertices``, ``edges`` and the two quarantine tables below ``out_dir``, each in
-    its own folder and replacing an earlier run; return the vertex table read back."""
+    """Publish ``vertices``, ``edges`` and the two quarantine tables below ``out_dir``, each
+    a versioned table in its own folder, so a rerun replaces instead of appending; return
+    the vertex table read back."""
     ent, inv_lines = split_enterprise_lines(enterprise_dump), split_investment_lines(investment_dump)
     companies, inv = company_keys(ent.good), investments(inv_lines.good)
-    registry_vertices(companies, inv).write.mode("overwrite").parquet(f"{out_dir}/vertices")
-    all_edges(companies, inv).write.mode("overwrite").parquet(f"{out_dir}/edges")
-    ent.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine_enterprises")
-    inv_lines.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine_investments")
-    return spark.read.parquet(f"{out_dir}/vertices")
+    write_version(registry_vertices(companies, inv), f"{out_dir}/vertices")
+    write_version(all_edges(companies, inv), f"{out_dir}/edges")
+    write_version(ent.bad, f"{out_dir}/quarantine_enterprises")
+    write_version(inv_lines.bad, f"{out_dir}/quarantine_investments")
+    return read_current(spark, f"{out_dir}/vertices")
 
 
 def prepare_faction_graph(spark: SparkSession, enterprise_dump, investment_dump, out_dir: str) -> DataFrame:
-    """Write group-coded ``vertices`` (company 1, person 2), ``relations`` and quarantines
-    below ``out_dir``, replacing an earlier run; return the relations read back."""
+    """Publish group-coded ``vertices`` (company 1, person 2), ``relations`` and quarantines
+    below ``out_dir`` as versioned tables, replacing an earlier run; return the relations
+    read back."""
     ent, inv_lines = split_enterprise_lines(enterprise_dump), split_investment_lines(investment_dump)
     companies, inv = company_keys(ent.good), investments(inv_lines.good)
     vertices = registry_vertices(companies, inv).select(
         "id", F.when(F.col("kind") == "company", F.lit(1)).otherwise(F.lit(2)).cast("int").alias("type_code")
     )
-    vertices.write.mode("overwrite").parquet(f"{out_dir}/vertices")
-    faction_relations(companies, inv).write.mode("overwrite").parquet(f"{out_dir}/relations")
-    ent.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine_enterprises")
-    inv_lines.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine_investments")
-    return spark.read.parquet(f"{out_dir}/relations")
+    write_version(vertices, f"{out_dir}/vertices")
+    write_version(faction_relations(companies, inv), f"{out_dir}/relations")
+    write_version(ent.bad, f"{out_dir}/quarantine_enterprises")
+    write_version(inv_lines.bad, f"{out_dir}/quarantine_investments")
+    return read_current(spark, f"{out_dir}/relations")
 
 
 # Entry points reading the dumps from a data folder.

@@ -91,10 +91,14 @@ class RoundStore:
         return self.spark.read.parquet(*paths)
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Publish ``df`` as the newest version of the table at ``root``; return its folder."""
+def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Publish ``df`` as the newest version of the table at ``root``; return its folder.
+
+    Earlier versions are left in place; readers move to the new one once its
+    write has committed.  ``fmt`` is ``parquet`` or ``text`` (one string column).
+    """
     version = f"{root.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").format(fmt).save(version)
     return version
 
 
@@ -107,8 +111,8 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
+def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version of the table at {root}")
-    return spark.read.parquet(version)
+    return spark.read.format(fmt).load(version)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdnet.sources.storage import read_current, write_version
+
 
 def edge_lines(edges: DataFrame) -> DataFrame:
     """One ``src dst weight`` line per edge.  The weight is written as the shortest
@@ -16,13 +18,15 @@ def edge_lines(edges: DataFrame) -> DataFrame:
     )
 
 
-def write_graph_text(edges: DataFrame, path: str) -> None:
-    """Write the edge lines as a text folder; a rerun replaces it instead of appending."""
-    edge_lines(edges).write.mode("overwrite").text(path)
+def write_graph_text(edges: DataFrame, path: str) -> str:
+    """Publish the edge lines as a new version of the text table at ``path``; a rerun
+    replaces what readers see instead of appending to it.  Returns the version folder."""
+    return write_version(edge_lines(edges), path, fmt="text")
 
 
 def read_graph_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """The current edge lines at ``path``."""
+    return read_current(spark, path, fmt="text").withColumnRenamed("value", "line")
 
 
 def parse_graph_text(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ checkpoint folder, so a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,14 +36,8 @@ def change_layer(spark: SparkSession, layer_root: str) -> DataFrame | None:
 def fold_batch(spark: SparkSession, batch: DataFrame, layer_root: str, quarantine_root: str, batch_id: int) -> None:
     """Fold one micro-batch into the change layer and record its bad rows."""
     tagged = unique_changes(batch).withColumn("reason", change_verdict(F.col("op"), F.col("weight")))
-    (
-        tagged.where(F.col("reason").isNotNull())
-        .select("change_id", "op", "reason", F.lit(batch_id).cast("long").alias("batch_id"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(quarantine_root)
-    )
+    attempt = f"{quarantine_root}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+    tagged.where(F.col("reason").isNotNull()).select("change_id", "op", "reason").write.parquet(attempt)
     good = tagged.where(F.col("reason").isNull()).select(*LAYER_COLUMNS)
     layer = change_layer(spark, layer_root)
     merged = good if layer is None else layer.select(*LAYER_COLUMNS).unionByName(good)
@@ -81,8 +77,13 @@ def current_stakes(spark: SparkSession, base_stakes: DataFrame, layer_root: str)
 
 
 def quarantined_changes(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    """Bad change rows seen so far, once per change id."""
-    return spark.read.parquet(quarantine_root).dropDuplicates(["change_id"]).select("change_id", "op", "reason")
+    """Bad change rows seen so far, once per change id (a replayed batch writes a second
+    copy of its rows; the copies are identical)."""
+    return (
+        spark.read.parquet(f"{quarantine_root}/b*")
+        .dropDuplicates(["change_id"])
+        .select("change_id", "op", "reason")
+    )
 
 
 def stream_stake_changes(

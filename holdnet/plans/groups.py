@@ -56,12 +56,22 @@ class GroupContext:
     def control(self) -> DataFrame:
         return self._code(CONTROL).select("src", "dst").distinct()
 
+    @cached_property
+    def reached(self) -> DataFrame:
+        """``(parent_id, way, id, depth)``: ids reached from each parent along code-100 rows
+        (``way`` 'down', src to dst) and against them ('up'), both searches in the same rounds."""
+        down = self.control.select(F.lit("down").alias("way"), "src", "dst")
+        up = self.control.select(F.lit("up").alias("way"), F.col("dst").alias("src"), F.col("src").alias("dst"))
+        roots = self.parents.select(F.col("parent_id").alias("root"), F.col("parent_id").alias("id"))
+        both_ways = roots.withColumn("way", F.explode(F.array(F.lit("down"), F.lit("up"))))
+        store = RoundStore(self.spark, f"{self.work_dir}/reach")
+        found = reach(down.unionByName(up), both_ways, store, keys=("way",))
+        return found.withColumnRenamed("root", "parent_id")
+
     @cached_property
     def reached_down(self) -> DataFrame:
         """``(parent_id, id, depth)`` along code-100 rows, the parent included if on a cycle."""
-        roots = self.parents.select(F.col("parent_id").alias("root"), F.col("parent_id").alias("id"))
-        store = RoundStore(self.spark, f"{self.work_dir}/down")
-        return reach(self.control, roots, store).withColumnRenamed("root", "parent_id")
+        return self.reached.where(F.col("way") == "down").select("parent_id", "id", "depth")
 
     @cached_property
     def subsidiaries(self) -> DataFrame:
@@ -89,14 +99,12 @@ class GroupContext:
 
     @cached_property
     def ultimate_controllers(self) -> DataFrame:
-        up = self.control.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        roots = self.parents.select(F.col("parent_id").alias("root"), F.col("parent_id").alias("id"))
-        reached = reach(up, roots, RoundStore(self.spark, f"{self.work_dir}/up"))
+        reached_up = self.reached.where(F.col("way") == "up")
         controlled = self.control.select(F.col("dst").alias("id")).distinct()
         return (
-            reached.join(controlled, "id", "left_anti")
-            .where(F.col("id") != F.col("root"))
-            .select(F.col("root").alias("parent_id"), F.col("id").alias("controller_id"))
+            reached_up.join(controlled, "id", "left_anti")
+            .where(F.col("id") != F.col("parent_id"))
+            .select("parent_id", F.col("id").alias("controller_id"))
             .distinct()
         )
 

@@ -30,3 +30,13 @@ def legacy_node_id(key: Column) -> Column:
     digits = F.array_join(F.transform(units, lambda u: F.conv(u, 16, 10)), "")
     padded = F.concat(F.lit(LEGACY_PAD), digits)
     return F.substring(padded, -LEGACY_DIGITS, LEGACY_DIGITS).cast("long")
+
+
+def registry_id(namespace: str, key: Column, scheme: str = "hash") -> Column:
+    """Vertex id of a registry key under ``scheme``: ``hash`` (``node_id``) or ``legacy``,
+    where a legal representative takes the legacy id of the company key followed by '1'."""
+    if scheme == "hash":
+        return node_id(namespace, key)
+    if scheme == "legacy":
+        return legacy_node_id(F.concat(key, F.lit("1")) if namespace == "rep" else key)
+    raise ValueError("scheme must be 'hash' or 'legacy'")

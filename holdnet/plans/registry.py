@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.codes import CONTROL, LEGAL_REP, MINORITY, OWNERSHIP_LEGAL_REP
-from holdnet.functions.ids import legacy_node_id, node_id
+from holdnet.functions.ids import legacy_node_id, node_id, registry_id
 from holdnet.session import new_work_dir
 from holdnet.sources.registry import (
     enterprises,
@@ -39,30 +39,32 @@ def investment_edges(inv: DataFrame) -> DataFrame:
     return inv.select(F.col("investor_id").alias("src"), F.col("company_id").alias("dst"), "weight")
 
 
-def legal_rep_edges(companies: DataFrame, code: int) -> DataFrame:
+def legal_rep_edges(companies: DataFrame, code: int, scheme: str = "hash") -> DataFrame:
     """One edge per good enterprise line from its legal representative to the company."""
     return companies.select(
-        node_id("rep", F.col("company_key")).alias("src"),
-        node_id("company", F.col("company_key")).alias("dst"),
+        registry_id("rep", F.col("company_key"), scheme).alias("src"),
+        registry_id("company", F.col("company_key"), scheme).alias("dst"),
         F.lit(code).cast("int").alias("rel"),
     )
 
 
-def all_edges(companies: DataFrame, inv: DataFrame) -> DataFrame:
+def all_edges(companies: DataFrame, inv: DataFrame, scheme: str = "hash") -> DataFrame:
     """Investment edges (weight, null rel) and legal-representative edges (null weight, 105)."""
     shares = investment_edges(inv).withColumn("rel", F.lit(None).cast("int"))
-    reps = legal_rep_edges(companies, OWNERSHIP_LEGAL_REP).select(
+    reps = legal_rep_edges(companies, OWNERSHIP_LEGAL_REP, scheme).select(
         "src", "dst", F.lit(None).cast("double").alias("weight"), "rel"
     )
     return shares.unionByName(reps)
 
 
-def registry_vertices(companies: DataFrame, inv: DataFrame) -> DataFrame:
+def registry_vertices(companies: DataFrame, inv: DataFrame, scheme: str = "hash") -> DataFrame:
     """Distinct vertices: companies, their representatives and all investors.  A vertex is a
     company (100) if any source makes it a company or organisation, else a person (101)."""
+    company_id = registry_id("company", F.col("company_key"), scheme)
+    rep_id = registry_id("rep", F.col("company_key"), scheme)
     rows = (
-        companies.select(node_id("company", F.col("company_key")).alias("id"), F.lit(True).alias("corp"))
-        .unionByName(companies.select(node_id("rep", F.col("company_key")).alias("id"), F.lit(False).alias("corp")))
+        companies.select(company_id.alias("id"), F.lit(True).alias("corp"))
+        .unionByName(companies.select(rep_id.alias("id"), F.lit(False).alias("corp")))
         .unionByName(inv.select(F.col("investor_id").alias("id"), (~F.col("is_person")).alias("corp")))
     )
     per_id = rows.groupBy("id").agg(F.max(F.col("corp").cast("int")).alias("corp"))
@@ -74,7 +76,7 @@ def registry_vertices(companies: DataFrame, inv: DataFrame) -> DataFrame:
     )
 
 
-def faction_relations(companies: DataFrame, inv: DataFrame) -> DataFrame:
+def faction_relations(companies: DataFrame, inv: DataFrame, scheme: str = "hash") -> DataFrame:
     """Investor to company rows coded 100 when the share is the company's largest (ties all
     100, persons included), else 104; plus representative rows coded 101."""
     edges = investment_edges(inv)
@@ -84,7 +86,7 @@ def faction_relations(companies: DataFrame, inv: DataFrame) -> DataFrame:
         "dst",
         F.when(F.col("weight") == F.col("_top"), F.lit(CONTROL)).otherwise(F.lit(MINORITY)).cast("int").alias("rel"),
     )
-    return coded.unionByName(legal_rep_edges(companies, LEGAL_REP))
+    return coded.unionByName(legal_rep_edges(companies, LEGAL_REP, scheme))
 
 
 def linked_investment_edges(good_enterprise_lines: DataFrame, inv: DataFrame) -> DataFrame:
@@ -165,30 +167,34 @@ def restated_enterprises(good_enterprise_lines: DataFrame) -> DataFrame:
     )
 
 
-def prepare_ownership_graph(spark: SparkSession, enterprise_dump, investment_dump, out_dir: str) -> DataFrame:
+def prepare_ownership_graph(
+    spark: SparkSession, enterprise_dump, investment_dump, out_dir: str, id_scheme: str = "hash"
+) -> DataFrame:
     """Publish ``vertices``, ``edges`` and the two quarantine tables below ``out_dir``, each
     a versioned table in its own folder, so a rerun replaces instead of appending; return
     the vertex table read back."""
     ent, inv_lines = split_enterprise_lines(enterprise_dump), split_investment_lines(investment_dump)
-    companies, inv = company_keys(ent.good), investments(inv_lines.good)
-    write_version(registry_vertices(companies, inv), f"{out_dir}/vertices")
-    write_version(all_edges(companies, inv), f"{out_dir}/edges")
+    companies, inv = company_keys(ent.good), investments(inv_lines.good, id_scheme)
+    write_version(registry_vertices(companies, inv, id_scheme), f"{out_dir}/vertices")
+    write_version(all_edges(companies, inv, id_scheme), f"{out_dir}/edges")
     write_version(ent.bad, f"{out_dir}/quarantine_enterprises")
     write_version(inv_lines.bad, f"{out_dir}/quarantine_investments")
     return read_current(spark, f"{out_dir}/vertices")
 
 
-def prepare_faction_graph(spark: SparkSession, enterprise_dump, investment_dump, out_dir: str) -> DataFrame:
+def prepare_faction_graph(
+    spark: SparkSession, enterprise_dump, investment_dump, out_dir: str, id_scheme: str = "hash"
+) -> DataFrame:
     """Publish group-coded ``vertices`` (company 1, person 2), ``relations`` and quarantines
     below ``out_dir`` as versioned tables, replacing an earlier run; return the relations
     read back."""
     ent, inv_lines = split_enterprise_lines(enterprise_dump), split_investment_lines(investment_dump)
-    companies, inv = company_keys(ent.good), investments(inv_lines.good)
-    vertices = registry_vertices(companies, inv).select(
+    companies, inv = company_keys(ent.good), investments(inv_lines.good, id_scheme)
+    vertices = registry_vertices(companies, inv, id_scheme).select(
         "id", F.when(F.col("kind") == "company", F.lit(1)).otherwise(F.lit(2)).cast("int").alias("type_code")
     )
     write_version(vertices, f"{out_dir}/vertices")
-    write_version(faction_relations(companies, inv), f"{out_dir}/relations")
+    write_version(faction_relations(companies, inv, id_scheme), f"{out_dir}/relations")
     write_version(ent.bad, f"{out_dir}/quarantine_enterprises")
     write_version(inv_lines.bad, f"{out_dir}/quarantine_investments")
     return read_current(spark, f"{out_dir}/relations")

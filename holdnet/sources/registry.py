@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdnet.functions.codes import PERSON_INVESTOR_TYPES
-from holdnet.functions.ids import node_id
+from holdnet.functions.ids import registry_id
 from holdnet.sources.tables import Split
 
 FIELD_SEP = "\u0001"
@@ -106,11 +106,12 @@ def split_investment_lines(dump: DataFrame) -> Split:
     )
 
 
-def investments(good_lines: DataFrame) -> DataFrame:
+def investments(good_lines: DataFrame, scheme: str = "hash") -> DataFrame:
     """Typed investor records from good investment lines, with investor key and ids.
 
     The investor key is field 33 for a person, else the MD5 hex of the name
-    (field 4) followed by the registration code (field 3).
+    (field 4) followed by the registration code (field 3).  ``scheme`` picks the
+    id scheme (``hash`` or ``legacy``).
     """
     f = F.col("f")
     person = is_person_type(field(f, 5))
@@ -125,6 +126,8 @@ def investments(good_lines: DataFrame) -> DataFrame:
         F.when(person, field(f, 33)).alias("person_key"),
         person.alias("is_person"),
         key.alias("investor_key"),
-        F.when(person, node_id("person", key)).otherwise(node_id("org", key)).alias("investor_id"),
-        node_id("company", field(f, 1)).alias("company_id"),
+        F.when(person, registry_id("person", key, scheme))
+        .otherwise(registry_id("org", key, scheme))
+        .alias("investor_id"),
+        registry_id("company", field(f, 1), scheme).alias("company_id"),
     )

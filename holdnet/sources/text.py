@@ -35,3 +35,35 @@ def parse_graph_text(lines: DataFrame) -> DataFrame:
     return lines.select(
         parts[0].cast("long").alias("src"), parts[1].cast("long").alias("dst"), parts[2].cast("double").alias("weight")
     )
+
+
+# Readers for space-separated graph files: ``id type``, ``src dst weight``, ``src dst code``.
+# A short line or a field that is not a number is a bad row: ``on_bad='fail'`` raises,
+# ``'drop'`` leaves it out.  Both run as one pass over the lines.
+
+_LAYOUTS = {
+    "vertices": (("id", "long"), ("type_code", "int")),
+    "stakes": (("src", "long"), ("dst", "long"), ("weight", "double")),
+    "relations": (("src", "long"), ("dst", "long"), ("rel", "int")),
+}
+
+
+def parse_space_lines(lines: DataFrame, layout: str) -> DataFrame:
+    """Typed columns from ``value`` lines plus ``_bad`` (true for an unusable line)."""
+    cols = _LAYOUTS[layout]
+    parts = F.split(F.col("value"), " ")
+    typed = [F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(cols)]
+    bad = (F.size(parts) < len(cols)) | F.array_contains(
+        F.array(*[F.get(parts, i).try_cast(t).isNull() for i, (_, t) in enumerate(cols)]), True
+    )
+    return lines.select(*typed, bad.alias("_bad"))
+
+
+def read_space_separated(spark: SparkSession, path: str, layout: str, on_bad: str = "fail") -> DataFrame:
+    """Read a space-separated graph file (``layout`` vertices, stakes or relations)."""
+    if on_bad not in ("fail", "drop"):
+        raise ValueError("on_bad must be 'fail' or 'drop'")
+    parsed = parse_space_lines(spark.read.text(path), layout)
+    if on_bad == "fail" and parsed.where(F.col("_bad")).limit(1).count() > 0:
+        raise ValueError(f"bad {layout} lines in {path}")
+    return parsed.where(~F.col("_bad")).drop("_bad")

@@ -100,3 +100,15 @@ def test_linked_edges_keep_every_line(spark, data_root):
     linked = reg.prepare_ownership_graph_linked_query(spark, data_dir)
     assert linked.count() == reg.investment_edges_query(spark, data_dir).count()
     assert linked.where("linked").count() > 0
+
+
+def test_legacy_scheme_in_faction_graph(spark, data_root, tmp_path):
+    from holdnet.sources.tables import read_table
+
+    data_dir = f"{data_root}/sf0.001"
+    ent, inv = read_table(spark, data_dir, "enterprise_dump"), read_table(spark, data_dir, "investment_dump")
+    hashed = reg.prepare_faction_graph(spark, ent, inv, str(tmp_path / "h"))
+    legacy = reg.prepare_faction_graph(spark, ent, inv, str(tmp_path / "l"), id_scheme="legacy")
+    assert hashed.count() == legacy.count()
+    rep_ids = {r.src for r in legacy.where("rel = 101").collect()}
+    assert all(100000000000000000 <= i < 1000000000000000000 for i in rep_ids)

@@ -19,3 +19,20 @@ def test_round_trip_and_rerun_replaces(spark, tmp_path):
     write_graph_text(df, path)
     back = parse_graph_text(read_graph_text(spark, path))
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_space_separated_readers(spark, tmp_path):
+    import pytest
+
+    from holdnet.sources.text import read_space_separated
+
+    # Made-up edge file with a short line and a non-numeric id.
+    path = tmp_path / "rel.txt"
+    path.write_text("1 2 100\n3 4 101\n5 6\nx 7 100\n8 9 1.5\n")
+    rows = read_space_separated(spark, str(path), "relations", on_bad="drop").collect()
+    assert sorted(map(tuple, rows)) == [(1, 2, 100), (3, 4, 101)]
+    with pytest.raises(ValueError):
+        read_space_separated(spark, str(path), "relations")
+    good = tmp_path / "stakes.txt"
+    good.write_text("1 2 0.5\n2 3 106.0\n")
+    assert read_space_separated(spark, str(good), "stakes").count() == 2

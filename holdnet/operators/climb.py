@@ -13,9 +13,10 @@ growing once it reaches a vertex without holder or contains a repeat, so loops
 end too.  Cumulative stakes are then multiplied from the start upward along the
 weight list, one factor at a time, exactly as a hop-by-hop climb would.
 
-Every round is written to a ``RoundStore``; that cuts the lineage, gives AQE
-real sizes for the next join, and lets a stopped job resume from the last
-completed round.
+Every round writes only the segments it extended to a ``RoundStore``; finished
+segments stay in the round that finished them.  That cuts the lineage, keeps
+the write volume to the unfinished part, gives AQE real sizes for the next
+join, and lets a stopped job resume from the last completed round.
 """
 
 from __future__ import annotations
@@ -36,24 +37,24 @@ def _initial_segments(best: DataFrame) -> DataFrame:
     )
 
 
-def _double(segments: DataFrame) -> DataFrame:
-    """One round: extend every unfinished segment by the segment kept at its end."""
-    active = segments.where(~F.col("done")).withColumn("_tail", F.element_at("ids", -1))
-    lookup = segments.select(
+def _double(active: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One round: extend every unfinished segment in ``active`` by the segment ``lookup``
+    keeps for the vertex where it ends.  Returns only the extended rows."""
+    a = active.withColumn("_tail", F.element_at("ids", -1))
+    other = lookup.select(
         F.col("v").alias("_tail"),
         F.col("ids").alias("_ids"),
         F.col("ws").alias("_ws"),
         F.col("done").alias("_done"),
     )
-    j = active.join(lookup, "_tail", "left")
+    j = a.join(other, "_tail", "left")
     found = F.col("_ids").isNotNull()
     ids = F.when(found, F.concat("ids", "_ids")).otherwise(F.col("ids"))
     ws = F.when(found, F.concat("ws", "_ws")).otherwise(F.col("ws"))
     extended = j.select("v", ids.alias("ids"), ws.alias("ws"), found.alias("_found"), "_done")
     repeat = F.array_contains("ids", F.col("v")) | (F.size(F.array_distinct("ids")) < F.size("ids"))
     done = ~F.col("_found") | F.col("_done") | repeat
-    stepped = extended.select("v", "ids", "ws", done.alias("done"))
-    return segments.where(F.col("done")).unionByName(stepped)
+    return extended.select("v", "ids", "ws", done.alias("done"))
 
 
 def _first_repeat(path: Column) -> Column:
@@ -88,15 +89,20 @@ def climb(
     last = store.last_completed()
     if last is None:
         k = 0
-        segments = store.save(0, segments=_double(_initial_segments(best)))["segments"]
+        initial = _initial_segments(best)
+        first = initial.where(F.col("done")).unionByName(_double(initial.where(~F.col("done")), initial))
+        latest = store.save(0, segments=first)["segments"]
     else:
         k = last
-        segments = store.load(k, "segments")
-    while segments.where(~F.col("done")).limit(1).count() > 0:
+        latest = store.load(k, "segments")
+    while latest.where(~F.col("done")).limit(1).count() > 0:
         if k >= max_iter:
             raise RuntimeError(f"ownership climb did not finish within {max_iter} rounds")
+        finished = store.load_all_from("segments", 0, k).where("done")
+        active = latest.where(~F.col("done"))
         k += 1
-        segments = store.save(k, segments=_double(segments))["segments"]
+        latest = store.save(k, segments=_double(active, finished.unionByName(active)))["segments"]
+    segments = store.load_all_from("segments", 0, k).where("done")
 
     s = starts.select(F.col("company_id").cast("long").alias("company_id")).distinct()
     j = s.join(segments, s.company_id == segments.v, "left")

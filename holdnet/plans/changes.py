@@ -9,14 +9,16 @@ the larger ``change_id``) wins, whatever the arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.codes import valid_weight
 from holdnet.operators.holders import corporate_holdings
 from holdnet.operators.ranking import global_positions
 from holdnet.operators.vertices import company_ids
-from holdnet.plans.ownership import ultimate_parent
+from holdnet.plans.ownership import ownership_best, ultimate_parent
 from holdnet.session import new_work_dir
 from holdnet.sources.storage import read_current, write_version
 from holdnet.sources.tables import read_table, split_stakes
@@ -193,9 +195,65 @@ def controller_change_log(nodes: DataFrame, stakes: DataFrame, changes: DataFram
     )
 
 
+def controller_tenure(nodes: DataFrame, stakes: DataFrame, changes: DataFrame, work_dir: str) -> DataFrame:
+    """Seconds each corporate holder spent as a company's best holder over the feed's
+    calendar years: from the first January of the earliest change to the first January
+    after the latest.  Companies without changes keep their holder for the whole span.
+
+    Built on ``controller_change_log``: the holder before the first change, then each
+    new holder from its change until the next change of that company (positions in
+    one global sort, so a company with a huge feed is not one task).
+    """
+    bounds = changes.agg(
+        F.min(F.unix_micros("changed_at")).alias("lo"), F.max(F.unix_micros("changed_at")).alias("hi")
+    ).first()
+    if bounds["lo"] is None:
+        return nodes.sparkSession.createDataFrame([], "company_id long, holder_id long, seconds long")
+
+    def new_year(micros: int, add: int) -> Column:
+        year = datetime.fromtimestamp(micros / 1e6, tz=timezone.utc).year + add
+        return F.timestamp_micros(F.lit(int(datetime(year, 1, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000))
+
+    start, end = new_year(bounds["lo"], 0), new_year(bounds["hi"], 1)
+    initial = ownership_best(nodes, stakes).select(
+        F.col("dst").alias("company_id"), start.alias("ts"), F.lit(-1).cast("long").alias("change_id"),
+        F.col("src").alias("holder_id"),
+    )
+    log = controller_change_log(nodes, stakes, changes, f"{work_dir}/log").select(
+        "company_id", F.col("changed_at").alias("ts"), "change_id", F.col("new_holder_id").alias("holder_id")
+    )
+    spans = global_positions(
+        initial.unionByName(log), [F.col("company_id"), F.col("ts"), F.col("change_id")], f"{work_dir}/spans"
+    )
+    following = spans.select(
+        (F.col("pos") - 1).alias("pos"), F.col("company_id").alias("_c"), F.col("ts").alias("_next")
+    )
+    timed = spans.join(following, "pos", "left").select(
+        "company_id",
+        "holder_id",
+        "ts",
+        F.when(F.col("_c") == F.col("company_id"), F.col("_next")).otherwise(end).alias("until"),
+    )
+    seconds = F.floor((F.unix_micros("until") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("long")
+    return (
+        timed.where(F.col("holder_id").isNotNull())
+        .groupBy("company_id", "holder_id")
+        .agg(F.sum(seconds).alias("seconds"))
+    )
+
+
 # Entry points reading the tables from a data folder.
 
 
+def controller_tenure_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return controller_tenure(
+        read_table(spark, data_dir, "nodes"),
+        read_table(spark, data_dir, "stakes"),
+        read_table(spark, data_dir, "stake_changes"),
+        new_work_dir(spark, "tenure"),
+    )
+
+
 def apply_stake_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into a copy of the stake table and return the new version."""
     table = new_work_dir(spark, "stake-table")

@@ -292,3 +292,30 @@ def resumable_ultimate_parent_query(spark: SparkSession, data_dir: str) -> DataF
     nodes, stakes = _inputs(spark, data_dir)
     work = new_work_dir(spark, "resumable-ultimate-parent")
     return resumable_ultimate_parent(spark, nodes, stakes, f"{work}/state", f"{work}/table")
+
+
+def ownership_concentration(stakes: DataFrame) -> DataFrame:
+    """Per company: distinct holders, total share, the Herfindahl index of the holders'
+    shares of that total, and the largest holder's share of it.
+
+    Each holder counts once with its largest valid stake (parallel rows are not
+    summed), matching how the climb ranks holders.  A company whose stakes are all
+    zero has no shares to compare and is left out.
+    """
+    per_pair = split_stakes(stakes).good.groupBy("dst", "src").agg(F.max("weight").alias("w"))
+    totals = per_pair.groupBy("dst").agg(
+        F.count(F.lit(1)).alias("n_holders"), F.sum("w").alias("total_weight"), F.max("w").alias("top")
+    )
+    shares = per_pair.join(totals.where(F.col("total_weight") > 0), "dst")
+    hhi = shares.groupBy("dst").agg(F.sum((F.col("w") / F.col("total_weight")) ** 2).alias("hhi"))
+    return totals.join(hhi, "dst").select(
+        F.col("dst").alias("company_id"),
+        F.col("n_holders").cast("long"),
+        "total_weight",
+        "hhi",
+        (F.col("top") / F.col("total_weight")).alias("top_share"),
+    )
+
+
+def ownership_concentration_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ownership_concentration(read_table(spark, data_dir, "stakes"))

@@ -131,3 +131,42 @@ def test_daily_summary(spark):
     r = day["2025-03-01"]
     assert (r.n_upserts, r.n_deletes, r.n_bad) == (5, 2, 2)
     assert r.max_delay_seconds == 50 * 3600
+
+
+def test_controller_tenure_brute_force(spark, tmp_path):
+    nodes = [(i, 100) for i in range(10, 16)] + [(16, 101)]
+    changes = change_rows() + [(21, 13, 1, "U", 0.4, at(8), at(8)), (23, 10, 1, "U", 0.5, at(9), at(9))]
+    n = spark.createDataFrame(nodes, "id long, type_code int")
+    s = spark.createDataFrame(base_rows(), "src long, dst long, weight double")
+    c = spark.createDataFrame(changes, CHANGE_SCHEMA)
+    got = {(r.company_id, r.holder_id): r.seconds for r in ch.controller_tenure(n, s, c, str(tmp_path / "w")).collect()}
+    start = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    end = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    log = sorted(
+        (cid, d, new) for d, cid, old, new in brute_change_log(nodes, base_rows(), changes)
+    )
+    times = {c[0]: c[5] for c in changes}
+    initial = {1: 10, 2: 12, 3: 14}
+    companies = set(initial) | {d for _, d, _ in log}
+    expected = {}
+    for company in companies:
+        holder = initial.get(company)
+        events = sorted((times[cid], cid, new) for cid, d, new in log if d == company)
+        points = [(start, holder)] + [(t, new) for t, _, new in events] + [(end, None)]
+        for (t0, h), (t1, _) in zip(points, points[1:]):
+            if h is not None:
+                expected[(company, h)] = expected.get((company, h), 0) + int((t1 - t0).total_seconds())
+    assert got == expected
+
+
+def test_concentration(spark):
+    from holdnet.plans.ownership import ownership_concentration
+
+    stakes = spark.createDataFrame(
+        [(1, 9, 0.5), (1, 9, 0.2), (2, 9, 0.25), (3, 9, 0.25), (4, 8, 0.0), (5, 7, float("nan")), (6, 7, 0.4)],
+        "src long, dst long, weight double",
+    )
+    got = {r.company_id: r for r in ownership_concentration(stakes).collect()}
+    assert set(got) == {9, 7}
+    assert got[9].n_holders == 3 and got[9].hhi == pytest.approx(0.25 + 0.0625 + 0.0625)
+    assert got[9].top_share == pytest.approx(0.5) and got[7].hhi == pytest.approx(1.0)

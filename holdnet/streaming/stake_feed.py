@@ -1,13 +1,16 @@
 """Keep the shareholding table current from the change feed as a Structured Stream.
 
-Each micro-batch folds its good changes into a *change layer*: the winning
-change per ``(src, dst)`` (latest ``changed_at``, ties to the larger
-``change_id``), published as a new version of a versioned table.  The current
-stake table is the base stakes with the layer applied.  Because the layer keeps
-each pair's latest effect time, a late change can never override a newer one;
-because picking a winner is idempotent, a redelivered change id or a batch
-replayed after a restart changes nothing.  Progress lives in the stream's
-checkpoint folder, so a restart resumes after the last committed batch.
+Each micro-batch upserts into a *change layer*: the winning change per
+``(src, dst)`` (latest ``changed_at``, ties to the larger ``change_id``).  A
+batch writes only its own winners, so its cost follows the batch, not the
+table; every ``compact_every`` batches the layer is folded into a snapshot.
+The layer as of now is the snapshot plus the later batch files, reduced to one
+winner per pair.  The current stake table is the base stakes with that layer
+applied.  Because each pair keeps its latest effect time, a late change never
+overrides a newer one; because picking a winner is idempotent, a redelivered
+change id or a batch replayed after a restart changes nothing.  Progress lives
+in the stream's checkpoint folder, so a restart resumes after the last
+committed batch.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdnet.plans.changes import change_verdict, merge_winners, unique_changes, winning_changes
-from holdnet.sources.storage import current_version, read_current, write_version
+from holdnet.sources.storage import exists, list_children
 
 CHANGE_SCHEMA = (
     "change_id long, src long, dst long, op string, weight double, changed_at timestamp, received_at timestamp"
@@ -27,21 +30,48 @@ CHANGE_SCHEMA = (
 LAYER_COLUMNS = ["src", "dst", "op", "weight", "changed_at", "change_id"]
 
 
+def _committed(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of committed folders named ``<prefix><batch>-<attempt>``."""
+    out = []
+    for name in list_children(spark, root):
+        head = name[len(prefix):].split("-", 1)[0]
+        if name.startswith(prefix) and head.isdigit() and exists(spark, f"{root}/{name}/_SUCCESS"):
+            out.append((int(head), f"{root}/{name}"))
+    return sorted(out)
+
+
 def change_layer(spark: SparkSession, layer_root: str) -> DataFrame | None:
-    if current_version(spark, layer_root) is None:
+    """One winning change per pair: the newest snapshot plus the batches after it."""
+    snaps = _committed(spark, f"{layer_root}/snapshots", "u")
+    upto, paths = -1, []
+    if snaps:
+        upto, snap = snaps[-1]
+        paths.append(snap)
+    paths += [path for b, path in _committed(spark, f"{layer_root}/batches", "b") if b > upto]
+    if not paths:
         return None
-    return read_current(spark, layer_root)
+    return winning_changes(spark.read.parquet(*paths)).select(*LAYER_COLUMNS)
 
 
-def fold_batch(spark: SparkSession, batch: DataFrame, layer_root: str, quarantine_root: str, batch_id: int) -> None:
-    """Fold one micro-batch into the change layer and record its bad rows."""
+def fold_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    layer_root: str,
+    quarantine_root: str,
+    batch_id: int,
+    compact_every: int = 20,
+) -> None:
+    """Upsert one micro-batch into the change layer and record its bad rows."""
+    attempt = uuid.uuid4().hex[:8]
     tagged = unique_changes(batch).withColumn("reason", change_verdict(F.col("op"), F.col("weight")))
-    attempt = f"{quarantine_root}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-    tagged.where(F.col("reason").isNotNull()).select("change_id", "op", "reason").write.parquet(attempt)
+    bad = tagged.where(F.col("reason").isNotNull()).select("change_id", "op", "reason")
+    bad.write.parquet(f"{quarantine_root}/b{batch_id:010d}-{attempt}")
     good = tagged.where(F.col("reason").isNull()).select(*LAYER_COLUMNS)
-    layer = change_layer(spark, layer_root)
-    merged = good if layer is None else layer.select(*LAYER_COLUMNS).unionByName(good)
-    write_version(winning_changes(merged).select(*LAYER_COLUMNS), layer_root)
+    winning_changes(good).select(*LAYER_COLUMNS).write.parquet(f"{layer_root}/batches/b{batch_id:010d}-{attempt}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        layer = change_layer(spark, layer_root)
+        if layer is not None:
+            layer.write.parquet(f"{layer_root}/snapshots/u{batch_id:010d}-{attempt}")
 
 
 def start_stake_feed(
@@ -53,6 +83,7 @@ def start_stake_feed(
     files_per_batch: int = 1,
     available_now: bool = True,
     file_glob: str = "*.parquet",
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start the stream over the Parquet change files at ``source_path``."""
     stream = (
@@ -62,7 +93,7 @@ def start_stake_feed(
         .parquet(source_path)
     )
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: fold_batch(spark, df, layer_root, quarantine_root, batch_id)
+        lambda df, batch_id: fold_batch(spark, df, layer_root, quarantine_root, batch_id, compact_every)
     ).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

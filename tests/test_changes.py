@@ -7,7 +7,6 @@ import duckdb
 import pytest
 
 from holdnet.plans import changes as ch
-from holdnet.streaming.stake_feed import stream_stake_changes
 from conftest import norm
 
 CHANGE_SCHEMA = "change_id long, src long, dst long, op string, weight double, changed_at timestamp, received_at timestamp"
@@ -60,9 +59,10 @@ def test_merge_into_table_twice_is_stable(spark, tmp_path):
 
 
 def test_stream_matches_batch_with_restart(spark, tmp_path, data_root):
-    """Feed the change table as several files in arrival order, stop midway, restart."""
+    """Feed the change table as files in arrival order: half, stop, the rest, restart."""
     data_dir = f"{data_root}/sf0.01"
-    src = tmp_path / "feed"
+    staged, src = tmp_path / "staged", tmp_path / "feed"
+    staged.mkdir()
     src.mkdir()
     con = duckdb.connect()
     parts = 4
@@ -70,20 +70,27 @@ def test_stream_matches_batch_with_restart(spark, tmp_path, data_root):
         con.execute(
             f"COPY (SELECT * FROM (SELECT *, ntile({parts}) OVER (ORDER BY received_at, change_id) AS part "
             f"FROM '{data_dir}/stake_changes.parquet') WHERE part = {i + 1}) "
-            f"TO '{src}/changes-{i:03d}.parquet' (FORMAT parquet)"
+            f"TO '{staged}/changes-{i:03d}.parquet' (FORMAT parquet)"
         )
     stakes = spark.read.parquet(f"{data_dir}/stakes.parquet")
     work = str(tmp_path / "work")
-    from holdnet.streaming.stake_feed import current_stakes, start_stake_feed
-
-    q = start_stake_feed(spark, str(src), f"{work}/layer", f"{work}/q", f"{work}/ckpt", available_now=False)
-    q.processAllAvailable()
-    q.stop()
-    result = stream_stake_changes(spark, stakes, str(src), work)
+    from holdnet.streaming.stake_feed import current_stakes, quarantined_changes, start_stake_feed
+
+    def run():
+        q = start_stake_feed(spark, str(src), f"{work}/layer", f"{work}/q", f"{work}/ckpt", compact_every=2)
+        q.awaitTermination()
+
+    for i in range(2):
+        (staged / f"changes-{i:03d}.parquet").rename(src / f"changes-{i:03d}.parquet")
+    run()
+    for i in range(2, parts):
+        (staged / f"changes-{i:03d}.parquet").rename(src / f"changes-{i:03d}.parquet")
+    run()
+    run()
     changes = spark.read.parquet(f"{data_dir}/stake_changes.parquet")
     expected = ch.apply_stake_changes(stakes, changes)
-    assert norm(result.collect()) == norm(expected.collect())
-    assert current_stakes(spark, stakes, f"{work}/layer").count() == expected.count()
+    assert norm(current_stakes(spark, stakes, f"{work}/layer").collect()) == norm(expected.collect())
+    assert norm(quarantined_changes(spark, f"{work}/q").collect()) == norm(ch.quarantine_stake_changes(changes).collect())
 
 
 def brute_change_log(nodes, stakes, changes):

@@ -98,11 +98,11 @@ def climb(
     while latest.where(~F.col("done")).limit(1).count() > 0:
         if k >= max_iter:
             raise RuntimeError(f"ownership climb did not finish within {max_iter} rounds")
-        finished = store.load_all_from("segments", 0, k).where("done")
+        finished = store.load_all_from("segments", 0, k, latest.schema).where("done")
         active = latest.where(~F.col("done"))
         k += 1
         latest = store.save(k, segments=_double(active, finished.unionByName(active)))["segments"]
-    segments = store.load_all_from("segments", 0, k).where("done")
+    segments = store.load_all_from("segments", 0, k, latest.schema).where("done")
 
     s = starts.select(F.col("company_id").cast("long").alias("company_id")).distinct()
     j = s.join(segments, s.company_id == segments.v, "left")

@@ -84,11 +84,13 @@ class RoundStore:
     def load(self, k: int, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.completed()[k]}/{name}")
 
-    def load_all_from(self, name: str, first: int, last: int) -> DataFrame:
-        """The ``name`` table of rounds ``first``..``last`` as one DataFrame."""
+    def load_all_from(self, name: str, first: int, last: int, schema=None) -> DataFrame:
+        """The ``name`` table of rounds ``first``..``last`` as one DataFrame; pass the
+        ``schema`` when known to skip reading the footers of every round."""
         done = self.completed()
         paths = [f"{done[k]}/{name}" for k in range(first, last + 1)]
-        return self.spark.read.parquet(*paths)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:

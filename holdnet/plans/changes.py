@@ -31,7 +31,7 @@ def unique_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def change_verdict(op, weight):
+def bad_change_reason(op, weight):
     """Null for a good change, else ``bad_op`` or ``bad_weight``."""
     good_op = op.isin("U", "D")
     return F.when(~F.coalesce(good_op, F.lit(False)), F.lit("bad_op")).when(
@@ -41,12 +41,12 @@ def change_verdict(op, weight):
 
 def good_changes(changes: DataFrame) -> DataFrame:
     u = unique_changes(changes)
-    return u.where(change_verdict(F.col("op"), F.col("weight")).isNull())
+    return u.where(bad_change_reason(F.col("op"), F.col("weight")).isNull())
 
 
 def quarantine_stake_changes(changes: DataFrame) -> DataFrame:
     """Bad change rows, once per change id, with the reason."""
-    u = unique_changes(changes).withColumn("reason", change_verdict(F.col("op"), F.col("weight")))
+    u = unique_changes(changes).withColumn("reason", bad_change_reason(F.col("op"), F.col("weight")))
     return u.where(F.col("reason").isNotNull()).select("change_id", "op", "reason")
 
 
@@ -82,13 +82,13 @@ def merge_into_stake_table(spark: SparkSession, table_root: str, changes: DataFr
 
 def daily_change_summary(changes: DataFrame) -> DataFrame:
     """Per UTC day of ``changed_at``: good upserts, deletes, bad rows and the largest delay."""
-    u = unique_changes(changes).withColumn("verdict", change_verdict(F.col("op"), F.col("weight")))
+    u = unique_changes(changes).withColumn("bad_reason", bad_change_reason(F.col("op"), F.col("weight")))
     day = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / F.lit(MICROS_PER_DAY)).cast("int"))
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(1_000_000)).cast("long")
     return u.groupBy(day.alias("day")).agg(
-        F.count_if(F.col("verdict").isNull() & (F.col("op") == "U")).alias("n_upserts"),
-        F.count_if(F.col("verdict").isNull() & (F.col("op") == "D")).alias("n_deletes"),
-        F.count_if(F.col("verdict").isNotNull()).alias("n_bad"),
+        F.count_if(F.col("bad_reason").isNull() & (F.col("op") == "U")).alias("n_upserts"),
+        F.count_if(F.col("bad_reason").isNull() & (F.col("op") == "D")).alias("n_deletes"),
+        F.count_if(F.col("bad_reason").isNotNull()).alias("n_bad"),
         F.max(delay).alias("max_delay_seconds"),
     )
 

@@ -2,7 +2,7 @@
 
 Fields are split as-is (no trimming; case matters).  Lines that cannot be used
 go to a quarantine table with the first reason that applies, so data-quality
-reports and the graph jobs read the same verdicts.
+reports and the graph jobs apply the same rules.
 """
 
 from __future__ import annotations

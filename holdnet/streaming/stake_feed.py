@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdnet.plans.changes import change_verdict, merge_winners, unique_changes, winning_changes
+from holdnet.plans.changes import bad_change_reason, merge_winners, unique_changes, winning_changes
 from holdnet.sources.storage import exists, list_children
 
 CHANGE_SCHEMA = (
@@ -63,7 +63,7 @@ def fold_batch(
 ) -> None:
     """Upsert one micro-batch into the change layer and record its bad rows."""
     attempt = uuid.uuid4().hex[:8]
-    tagged = unique_changes(batch).withColumn("reason", change_verdict(F.col("op"), F.col("weight")))
+    tagged = unique_changes(batch).withColumn("reason", bad_change_reason(F.col("op"), F.col("weight")))
     bad = tagged.where(F.col("reason").isNotNull()).select("change_id", "op", "reason")
     bad.write.parquet(f"{quarantine_root}/b{batch_id:010d}-{attempt}")
     good = tagged.where(F.col("reason").isNull()).select(*LAYER_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,7 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared, durable folder the cluster names in ``spark.checkpoint.dir``.
 
     Iterative jobs write their round state below it.  It must be on storage
-    every executor can reach (HDFS, an object store), never a local disk.
+    every executor can reach (HDFS, an object store, a shared mount).  Only a session
+    that runs in one process may leave it unset; it gets a new temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -43,6 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if re.fullmatch(r"local(\[[^\[\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="holdnet-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: iterative jobs need a shared folder for round state"
     )

@@ -4,7 +4,7 @@ Each document becomes the set of its word shingles.  Every hash function yields
 values, the smallest and the largest hash of the set, so a signature needs half the hash
 evaluations of plain MinHash.  Both values of two documents agree with a probability equal to
 their Jaccard similarity.  Signatures are cut into bands; documents that share a band are
-candidates, and full sets decide.
+candidates, and full sets, built for the candidates alone, decide.
 
 Groups of copies never turn into all their pairs:
 
@@ -59,31 +59,49 @@ def _unpacked(data: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def _digest(values: np.ndarray) -> bytes:
+    return hashlib.blake2b(_packed(values), digest_size=16).digest()
+
+
+def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
+    for values in shingle_sets(column, words):
+        yield np.unique(values & np.uint64((1 << 8 * _WIDTH) - 1))
+
+
 def _signatures(words: int, bands: int):
     factors = _factors(-(-bands * _ROWS // 2))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                sizes, digests, keys, sets = [], [], [], []
-                for values in shingle_sets(part.column(1), words):
-                    values = np.unique(values & np.uint64((1 << 8 * _WIDTH) - 1))
-                    data = _packed(values)
-                    sizes.append(len(values))
-                    digests.append(hashlib.blake2b(data, digest_size=16).digest() if data else None)
-                    keys.append(min_max_bands(values, factors, bands) if data else None)
-                    sets.append(data)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(digests, pa.binary()),
-                        pa.array(keys, pa.list_(pa.int64())),
-                        pa.array(sets, pa.binary()),
-                    ],
-                    ["doc_id", "n_shingles", "digest", "bands", "shingles"],
-                )
+            sizes, digests, keys = [], [], []
+            for values in _sets(batch.column(1), words):
+                sizes.append(len(values))
+                digests.append(_digest(values) if len(values) else None)
+                keys.append(min_max_bands(values, factors, bands) if len(values) else None)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(digests, pa.binary()),
+                    pa.array(keys, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n_shingles", "digest", "bands"],
+            )
+
+    return run
+
+
+def _full_sets(words: int):
+    """``(doc_id, shingles)`` of ``(doc_id, text, digest)``, for the rows whose set has the digest."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column(0).to_pylist(), _sets(batch.column(1), words), batch.column(2).to_pylist())
+            found = [(i, _packed(values)) for i, values, digest in rows if _digest(values) == digest]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i for i, _ in found], pa.int64()), pa.array([d for _, d in found], pa.binary())],
+                ["doc_id", "shingles"],
+            )
 
     return run
 
@@ -149,8 +167,8 @@ def near_duplicates(
     if bands is None:
         bands = int(np.ceil(np.log(1e-6) / np.log(1 - (similarity_percent / 100) ** _ROWS)))
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>, shingles binary"
-    signed = stored(rows.mapInArrow(_signatures(shingle_words, bands), schema), "shingles")
+    schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
+    signed = stored(rows.mapInArrow(_signatures(shingle_words, bands), schema), "signatures")
 
     ids = signed.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest")).alias("s")).select("doc_id", "s.*")
     classes = stored(
@@ -158,11 +176,18 @@ def near_duplicates(
         "equal-sets",
     )
     first = classes.select(F.col("first").alias("doc_id"), "digest")
-    sets = signed.join(first, ["doc_id", "digest"], "left_semi").select("doc_id", "shingles")
-    keys = signed.join(first, ["doc_id", "digest"], "left_semi").select("doc_id", F.posexplode("bands").alias("band", "key"))
+    keys = signed.join(first, ["doc_id", "digest"], "left_semi").select(
+        "doc_id", "digest", F.posexplode("bands").alias("band", "key")
+    )
     shared = keys.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(shared.drop("n"), "shared-bands")
-    buckets = stored(keys.join(shared, ["band", "key"]), "buckets")
+    buckets = stored(keys.join(stored(shared.drop("n"), "shared-bands"), ["band", "key"]), "buckets")
+    candidates = buckets.select("doc_id", "digest").distinct()
+    sets = stored(
+        rows.join(candidates, "doc_id").select("doc_id", "text", "digest").mapInArrow(
+            _full_sets(shingle_words), "doc_id long, shingles binary"
+        ),
+        "candidate-sets",
+    )
 
     stars = buckets.where("doc_id != hub").select(F.col("hub").alias("group"), "doc_id").distinct()
     hubs = stars.select("group", F.col("group").alias("doc_id")).distinct()

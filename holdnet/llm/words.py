@@ -72,12 +72,23 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Prefix sums from which the hash of any span of ``data`` follows."""
+    _Powers.reach(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[data] * _Powers.up[: len(data)], out=total[1:])
+    return total
+
+
+def span_hashes(total: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all spans of ``length`` bytes."""
+    return mixed((total[length:] - total[:-length]) * _Powers.down[: len(total) - length])
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(hash of each word, word bounds of each text)``."""
     starts, ends, word_bounds = word_spans(data, bounds)
-    _Powers.reach(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[_LOWER[data]] * _Powers.up[: len(data)], out=total[1:])
+    total = byte_sums(_LOWER[data])
     return mixed((total[ends] - total[starts]) * _Powers.down[starts]), word_bounds
 
 

@@ -9,9 +9,10 @@ candidates, and full sets, built for the candidates alone, decide.
 Groups of copies never turn into all their pairs:
 
 1. Documents with equal sets form a class; only the smallest id of a class goes on.
-2. In each band, members are compared with the smallest id there.  That links most of a group.
-3. What is still in different components but shares a band is compared as packs: the documents
-   of the smaller component against whole blocks of the larger one.  A pair of packs is one row.
+2. The documents that share a band form a group, named by the smallest id.  All are compared
+   with that one, which links most of a group.
+3. In groups that are still in parts, the documents outside the largest part are compared with
+   the whole group, in packs.  A pair of packs is one row.
 
 So every pair that shares a band is either in one component already or compared on full sets.
 """
@@ -107,7 +108,7 @@ def _full_sets(words: int):
 
 
 def _links(percent: int):
-    """Compares packs: one link from each query to the first similar member of the target pack."""
+    """Compares packs of sets: links that join the components which similar documents belong to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,36 +117,48 @@ def _links(percent: int):
                 members = [_unpacked(m["shingles"]) for m in row["members"]]
                 sizes = np.array([len(m) for m in members])
                 joined, starts = np.concatenate(members), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+                root: dict[int, int] = {}
+
+                def find(x: int) -> int:
+                    while root.setdefault(x, x) != x:
+                        x = root[x]
+                    return x
+
                 for query in row["queries"]:
                     own = _unpacked(query["shingles"])
                     found = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
                     common = np.add.reduceat(found, starts, dtype=np.int64)
-                    similar = np.flatnonzero(100 * common >= percent * (len(own) + sizes - common))
-                    if len(similar):
-                        src.append(query["doc_id"])
-                        dst.append(row["members"][similar[0]]["doc_id"])
+                    for k in np.flatnonzero(100 * common >= percent * (len(own) + sizes - common)):
+                        ours, theirs = find(query["component_id"]), find(row["members"][k]["component_id"])
+                        if ours != theirs:
+                            root[ours] = theirs
+                            src.append(query["doc_id"])
+                            dst.append(row["members"][k]["doc_id"])
             yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
 
     return run
 
 
-def _packs(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+def _packs(placed: DataFrame, sets: DataFrame, name: str) -> DataFrame:
     """``(group, <name>)``: the sets of each group's documents in packs of about ``_PACK``."""
-    sizes = pairs.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    sizes = placed.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
     pack = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / _PACK))
     return (
-        pairs.join(sizes, "group")
+        placed.join(sizes, "group")
         .withColumn("pack", pack)
         .join(sets, "doc_id")
         .groupBy("group", "pack")
-        .agg(F.collect_list(F.struct("doc_id", "shingles")).alias(name))
+        .agg(F.collect_list(F.struct("doc_id", "component_id", "shingles")).alias(name))
         .drop("pack")
     )
 
 
 def confirmed_links(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(src, dst)``: for each row of ``queries(group, doc_id)`` a similar document among
-    ``members(group, doc_id)`` of the same group, if there is one, from each pack of them."""
+    """``(src, dst)``: links between similar documents of ``queries`` and ``members``, both
+    ``(group, doc_id, component_id)``, within a group and between different components.
+
+    What similar documents join is joined by the links; they aren't all pairs.
+    """
     packs = _packs(queries, sets, "queries").join(_packs(members, sets, "members"), "group")
     return packs.select("queries", "members").mapInArrow(_links(percent), "src long, dst long")
 
@@ -189,17 +202,18 @@ def near_duplicates(
         "candidate-sets",
     )
 
-    stars = buckets.where("doc_id != hub").select(F.col("hub").alias("group"), "doc_id").distinct()
-    hubs = stars.select("group", F.col("group").alias("doc_id")).distinct()
-    links = stored(confirmed_links(stars, hubs, sets, similarity_percent), "links")
+    groups = stored(buckets.select(F.col("hub").alias("group"), "doc_id").distinct(), "groups")
+    alone = groups.withColumn("component_id", F.col("doc_id"))
+    links = stored(
+        confirmed_links(alone.where("doc_id != group"), alone.where("doc_id = group"), sets, similarity_percent), "links"
+    )
     components = smallest_linked(links, "star-components")
 
-    placed = with_component(buckets.select("band", "key", "doc_id"), "doc_id", components)
-    rest = _between_components(placed, components)
-    whole = with_component(rest.select(F.col("group").alias("doc_id")).distinct(), "doc_id", components)
-    members = components.select(F.col("component_id").alias("group"), F.col("id").alias("doc_id")).unionByName(
-        whole.select(F.col("component_id").alias("group"), "doc_id")
-    ).distinct().join(rest.select("group").distinct(), "group", "left_semi")
+    placed = stored(with_component(groups, "doc_id", components), "placed")
+    parts = placed.groupBy("group", "component_id").agg(F.count(F.lit(1)).alias("n"))
+    split = parts.groupBy("group").agg(F.max(F.struct("n", "component_id")).alias("top"), F.count(F.lit(1)).alias("parts"))
+    members = placed.join(split.where("parts > 1").select("group", "top.component_id").withColumnRenamed("component_id", "main"), "group")
+    rest = members.where("component_id != main")
     more = stored(confirmed_links(rest, members, sets, similarity_percent), "more-links")
 
     copies = ids.join(classes.where("n > 1"), "digest").select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))
@@ -210,31 +224,6 @@ def near_duplicates(
     )
 
 
-def _between_components(placed: DataFrame, components: DataFrame) -> DataFrame:
-    """``(group, doc_id)``: documents to compare with another component of a band they share.
-
-    Of two components the documents of the smaller one are the queries, so one outlier is
-    compared with a large group, never the large group with each outlier.
-    """
-    sizes = components.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
-    mixed = placed.groupBy("band", "key").agg(
-        F.min("component_id").alias("low"), F.max("component_id").alias("high")
-    ).where("low != high").select("band", "key")
-    sized = stored(
-        placed.join(mixed, ["band", "key"])
-        .join(sizes, "component_id", "left")
-        .withColumn("rank", F.struct(F.coalesce("size", F.lit(1)).alias("size"), "component_id")),
-        "mixed-bands",
-    )
-    present = sized.select("band", "key", F.col("rank").alias("other")).distinct()
-    return (
-        sized.join(present, ["band", "key"])
-        .where("other > rank")
-        .select(F.col("other.component_id").alias("group"), "doc_id")
-        .distinct()
-    )
-
-
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among all documents: three-word shingles, similarity 0.85 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), 3, 85)

@@ -71,8 +71,8 @@ def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
     bit = F.expr("shiftleft(1L, cast(pmod(shiftright(anchor, 32), 63) as int))")
     words = found.groupBy(F.pmod("anchor", F.lit(_MAP_WORDS)).alias("word")).agg(F.bit_or(bit).alias("bits"))
     table = np.zeros(_MAP_WORDS, dtype=np.int64)
-    rows = words.toPandas()
-    table[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
+    rows = words.toArrow()
+    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return table
 
 

@@ -184,7 +184,9 @@ def composed_page(rng: np.random.Generator) -> str:
 
     def other(kind: str) -> str:
         long = int(rng.choice([6, 20, 60]))
-        if kind in ("nav", "menu", "breadcrumb", "related", "share"):
+        if rng.random() < 0.25:
+            inner = text("-", long)
+        elif kind in ("nav", "menu", "breadcrumb", "related", "share"):
             inner = f"<ul>{links(rng.integers(2, 9))}</ul>"
         elif kind in ("form", "login", "subscribe", "newsletter"):
             inner = f"<form><p>{text('-', long)}</p><input><button>{text('-', 3)}</button></form>"

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from holdnet.plans import changes as ch
-from conftest import norm
+from comparison import norm
 
 CHANGE_SCHEMA = "change_id long, src long, dst long, op string, weight double, changed_at timestamp, received_at timestamp"
 T0 = datetime(2025, 3, 1, tzinfo=timezone.utc)

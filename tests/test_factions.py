@@ -6,7 +6,7 @@ import pytest
 
 import holdnet.plans as plans_pkg
 from holdnet.plans import factions as fx
-from conftest import duck_views, norm
+from comparison import duck_views, norm
 
 REL_SCHEMA = "src long, dst long, rel int"
 

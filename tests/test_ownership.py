@@ -6,7 +6,7 @@ import pytest
 
 import holdnet.plans as plans_pkg
 from holdnet.plans import ownership as own
-from conftest import duck_views, norm
+from comparison import duck_views, norm
 
 NODE_SCHEMA = "id long, type_code int"
 STAKE_SCHEMA = "src long, dst long, weight double"

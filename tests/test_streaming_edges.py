@@ -4,7 +4,7 @@ import duckdb
 
 from holdnet.plans.registry import investment_edges_query, quarantine_investment_lines_query
 from holdnet.streaming.investment_feed import start_investment_feed
-from conftest import norm
+from comparison import norm
 
 
 def test_edges_match_batch_after_restart(spark, tmp_path, data_root):

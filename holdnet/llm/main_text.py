@@ -130,7 +130,7 @@ _HINT_PLACE = {word: k for k, word in enumerate(_HINTS)}
 class BoostedTrees:
     """Gradient-boosted regression trees for a 0/1 label, on binned features."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, rounds: int = 40, depth: int = 4, rate: float = 0.3):
+    def __init__(self, x: np.ndarray, y: np.ndarray, rounds: int = 80, depth: int = 4, rate: float = 0.3):
         self.rate, self.trees = rate, []
         cuts = [np.unique(np.quantile(column, np.linspace(0.03, 0.97, 24))) for column in x.T]
         bins = np.stack([np.searchsorted(c, column, "left") for c, column in zip(cuts, x.T)], axis=1)

@@ -5,8 +5,9 @@ shifted and cut into steps of equal width; near vectors mostly fall into the sam
 al., 2004).  Vectors that agree in all hashes of a table share a bucket, and every pair in a
 bucket is checked by its cosine in double precision.
 
-Buckets are compared in packs, so none has to fit in one task.  A pair is counted in the first
-table where it shares a bucket, so counts need no list of pairs.
+Equal vectors are compared as one, with the number of its copies.  Buckets are compared in packs,
+so none has to fit in one task.  A pair is counted in the first table where it shares a bucket, so
+counts need no list of pairs.
 """
 
 from __future__ import annotations
@@ -43,8 +44,8 @@ def table_plan(n: int, cosine: float, recall: float) -> tuple[int, int]:
 def _hashed(hashes: int, tables: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, units, keys = [], [], []
-            for vec_id, values in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids, counts, units, keys = [], [], [], []
+            for vec_id, copies, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 vector = np.array([np.nan if v is None else v for v in values.as_py() or []], dtype=np.float64)
                 if not len(vector) or not np.isfinite(vector).all() or not vector.any():
                     continue
@@ -58,11 +59,12 @@ def _hashed(hashes: int, tables: int):
                     key = (key ^ column.view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
                     key ^= key >> np.uint64(32)
                 ids.append(vec_id)
+                counts.append(copies)
                 units.append(unit.tobytes())
                 keys.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(units, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["vec_id", "unit", "keys"],
+                [pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(units, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["vec_id", "copies", "unit", "keys"],
             )
 
     return run
@@ -71,9 +73,10 @@ def _hashed(hashes: int, tables: int):
 def _compared(cosine: float):
     """``(vec_id, n, linked)`` for two packs of a bucket: new links, and the smallest id they lead to."""
 
-    def side(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def side(rows: list[dict]) -> tuple[np.ndarray, ...]:
         return (
             np.array([r["vec_id"] for r in rows]),
+            np.array([r["copies"] for r in rows]),
             np.array([np.frombuffer(r["unit"]) for r in rows]),
             np.array([r["keys"] for r in rows]),
         )
@@ -82,7 +85,7 @@ def _compared(cosine: float):
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                (ids, a, a_keys), (others, b, b_keys) = side(row["ours"]), side(row["theirs"])
+                (ids, a_copies, a, a_keys), (others, b_copies, b, b_keys) = side(row["ours"]), side(row["theirs"])
                 near = a @ b.T >= cosine
                 same = row["pack"] == row["other"]
                 if same:
@@ -90,10 +93,13 @@ def _compared(cosine: float):
                 x, y = np.nonzero(near)
                 if not len(x):
                     continue
+                weight_a, weight_b = a_copies[x], b_copies[y]
                 new = ~(a_keys[x, : row["band"]] == b_keys[y, : row["band"]]).any(axis=1)
                 nodes, place = np.unique(np.concatenate([ids, others]), return_inverse=True)
                 x, y = place[: len(ids)][x], place[len(ids) :][y]
-                counts = np.bincount(x[new], minlength=len(nodes)) + np.bincount(y[new], minlength=len(nodes))
+                counts = np.zeros(len(nodes), dtype=np.int64)
+                np.add.at(counts, x[new], weight_b[new])
+                np.add.at(counts, y[new], weight_a[new])
                 label, before = np.arange(len(nodes)), None
                 while before is None or (label != before).any():
                     before = label.copy()
@@ -119,15 +125,24 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.98)
     """
     rows = vectors.where("vec_id is not null").groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
     rows = stored(rows, "vectors")
-    hashes, tables = table_plan(rows.count(), cosine, recall)
-    hashed = stored(rows.mapInArrow(_hashed(hashes, tables), "vec_id long, unit binary, keys array<long>"), "hashed")
+    distinct = stored(
+        rows.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")),
+        "distinct-vectors",
+    )
+    hashes, tables = table_plan(distinct.count(), cosine, recall)
+    hashed = stored(
+        distinct.select("vec_id", "copies", "embedding").mapInArrow(
+            _hashed(hashes, tables), "vec_id long, copies long, unit binary, keys array<long>"
+        ),
+        "hashed",
+    )
 
     places = hashed.select("vec_id", F.posexplode("keys").alias("band", "key"))
     sizes = stored(places.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
     pack = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("n") / _PACK))
     packs = stored(
         places.join(sizes, ["band", "key"]).withColumn("pack", pack).join(hashed, "vec_id")
-        .groupBy("band", "key", "pack").agg(F.collect_list(F.struct("vec_id", "unit", "keys")).alias("ours")),
+        .groupBy("band", "key", "pack").agg(F.collect_list(F.struct("vec_id", "copies", "unit", "keys")).alias("ours")),
         "packs",
     )
     others = packs.select("band", "key", F.col("pack").alias("other"), F.col("ours").alias("theirs"))
@@ -135,10 +150,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.98)
     found = stored(pairs.mapInArrow(_compared(cosine), "vec_id long, n long, linked long"), "links")
 
     links = found.where("vec_id != linked").select(F.col("vec_id").alias("src"), F.col("linked").alias("dst")).distinct()
-    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    joined = with_component(rows.select("vec_id"), "vec_id", smallest_linked(links, "components")).join(counts, "vec_id", "left")
-    return joined.select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")
+    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
+    linked = with_component(hashed.select("vec_id", "copies"), "vec_id", smallest_linked(links, "components")).join(counts, "vec_id", "left")
+    linked = linked.select("vec_id", "component_id", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
+    linked = stored(distinct.select("vec_id", "embedding").join(linked, "vec_id").drop("vec_id"), "linked-vectors")
+    component = F.coalesce("component_id", "vec_id")
+    return rows.join(linked, "embedding", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
     )
 
 

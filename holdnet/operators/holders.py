@@ -1,8 +1,8 @@
 """Who holds whom: corporate stakes, the best holder per company, control marks.
 
-All of these group by the held company.  They use ``groupBy`` and joins rather
-than windows, so a company with a huge number of holders is aggregated
-map-side and split by AQE instead of landing whole in one task.
+All of these group by the held company, which may have a huge number of holders.
+Grouped results combine map-side.  Where rows must meet their company's result
+again, that result is stored first, so that AQE can split a hot company.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdnet.functions.codes import CONTROL, MINORITY
+from holdnet.sources.storage import stored
 
 
 def corporate_holdings(valid_stakes: DataFrame, companies: DataFrame) -> DataFrame:
@@ -36,29 +37,23 @@ def top_corporate_holder(corporate: DataFrame) -> DataFrame:
     """Best holder per company with the number of distinct corporate holders and whether
     another holder ties at the top weight."""
     pairs = corporate.groupBy("dst", "src").agg(F.max("weight").alias("pw"))
-    per_dst = pairs.groupBy("dst").agg(
-        F.min(F.struct((-F.col("pw")).alias("nw"), F.col("src").alias("src"))).alias("k"),
-        F.count(F.lit(1)).alias("n_corporate_holders"),
+    per_weight = pairs.groupBy("dst", "pw").agg(F.min("src").alias("src"), F.count(F.lit(1)).alias("n"))
+    per_dst = per_weight.groupBy("dst").agg(
+        F.min(F.struct((-F.col("pw")).alias("nw"), "src", "n")).alias("k"),
+        F.sum("n").alias("n_corporate_holders"),
     )
-    top_w = per_dst.select("dst", (-F.col("k.nw")).alias("top"))
-    n_top = (
-        pairs.join(top_w, "dst")
-        .where(F.col("pw") == F.col("top"))
-        .groupBy("dst")
-        .agg(F.count(F.lit(1)).alias("n_top"))
-    )
-    return per_dst.join(n_top, "dst").select(
+    return per_dst.select(
         F.col("dst").alias("company_id"),
         F.col("k.src").alias("holder_id"),
         (-F.col("k.nw")).alias("weight"),
         F.col("n_corporate_holders").cast("long"),
-        (F.col("n_top") > 1).alias("tied"),
+        (F.col("k.n") > 1).alias("tied"),
     )
 
 
 def classify_control(valid_stakes: DataFrame) -> DataFrame:
     """Mark each stake 100 (controlling) when it equals the largest weight into its company,
     else 104 (minority).  Every tied holder controls; holders of any kind count."""
-    top = valid_stakes.groupBy("dst").agg(F.max("weight").alias("_top"))
+    top = stored(valid_stakes.groupBy("dst").agg(F.max("weight").alias("_top")), "largest-stakes")
     rel = F.when(F.col("weight") == F.col("_top"), F.lit(CONTROL)).otherwise(F.lit(MINORITY))
     return valid_stakes.join(top, "dst").select("src", "dst", "weight", rel.cast("int").alias("rel"))

@@ -20,7 +20,7 @@ from holdnet.operators.ranking import global_positions
 from holdnet.operators.vertices import company_ids
 from holdnet.plans.ownership import ownership_best, ultimate_parent
 from holdnet.session import new_work_dir
-from holdnet.sources.storage import read_current, write_version
+from holdnet.sources.storage import publish_quarantine, read_current, write_version
 from holdnet.sources.tables import read_table, split_stakes
 
 MICROS_PER_DAY = 86_400_000_000
@@ -255,10 +255,13 @@ def controller_tenure_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_stake_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole feed into a copy of the stake table and return the new version."""
+    """Merge the whole feed into a copy of the stake table and return the new version.  Bad
+    changes go to the quarantine table ``stake_changes``."""
     table = new_work_dir(spark, "stake-table")
     write_version(read_table(spark, data_dir, "stakes"), table)
-    return merge_into_stake_table(spark, table, read_table(spark, data_dir, "stake_changes"))
+    changes = read_table(spark, data_dir, "stake_changes")
+    publish_quarantine(quarantine_stake_changes(changes), "stake_changes")
+    return merge_into_stake_table(spark, table, changes)
 
 
 def quarantine_stake_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:

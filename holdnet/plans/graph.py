@@ -18,7 +18,7 @@ from holdnet.operators.vertices import (
     vertex_kinds,
 )
 from holdnet.session import new_work_dir
-from holdnet.sources.storage import read_current, write_version
+from holdnet.sources.storage import publish_quarantine, read_current, write_version
 from holdnet.sources.tables import coded_relations, read_table, split_relations, split_stakes
 from holdnet.sources.text import read_graph_text, write_graph_text
 
@@ -73,11 +73,17 @@ def _t(spark, data_dir, *names):
 
 
 def read_stakes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_stakes(read_table(spark, data_dir, "stakes")).good
+    """Valid stakes; the others go to the quarantine table ``stakes``."""
+    stakes = split_stakes(read_table(spark, data_dir, "stakes"))
+    publish_quarantine(stakes.bad, "stakes")
+    return stakes.good
 
 
 def read_relations_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_relations(read_table(spark, data_dir, "relations")).good
+    """Valid relations; the others go to the quarantine table ``relations``."""
+    relations = split_relations(read_table(spark, data_dir, "relations"))
+    publish_quarantine(relations.bad, "relations")
+    return relations.good
 
 
 def dedupe_vertices_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,17 +170,13 @@ def person_controlled_companies(nodes: DataFrame, stakes: DataFrame) -> DataFram
     into_companies = split_stakes(stakes).good.join(
         kinds.where(F.col("kind") == "company").select(F.col("id").alias("dst")), "dst", "left_semi"
     )
-    top = into_companies.groupBy("dst").agg(F.max("weight").alias("top"))
-    at_top = (
-        into_companies.join(top, "dst")
-        .where(F.col("weight") == F.col("top"))
-        .join(kinds.select(F.col("id").alias("src"), F.col("kind").alias("src_kind")), "src", "left")
-    )
-    per_dst = at_top.groupBy("dst").agg(
+    holders = into_companies.join(kinds.select(F.col("id").alias("src"), F.col("kind").alias("src_kind")), "src", "left")
+    per_weight = holders.groupBy("dst", "weight").agg(
         F.min(F.when(F.col("src_kind") == "person", F.col("src"))).alias("person_id"),
-        F.first("top").alias("weight"),
         F.count_distinct("src").alias("n_top"),
     )
+    top = per_weight.groupBy("dst").agg(F.max(F.struct("weight", "person_id", "n_top")).alias("top"))
+    per_dst = top.select("dst", "top.*")
     return per_dst.where(F.col("person_id").isNotNull()).select(
         F.col("dst").alias("company_id"), "person_id", "weight", (F.col("n_top") > 1).alias("shared")
     )
@@ -304,15 +300,16 @@ def ownership_concentration(stakes: DataFrame) -> DataFrame:
     """
     per_pair = split_stakes(stakes).good.groupBy("dst", "src").agg(F.max("weight").alias("w"))
     totals = per_pair.groupBy("dst").agg(
-        F.count(F.lit(1)).alias("n_holders"), F.sum("w").alias("total_weight"), F.max("w").alias("top")
+        F.count(F.lit(1)).alias("n_holders"),
+        F.sum("w").alias("total_weight"),
+        F.sum(F.col("w") * F.col("w")).alias("squares"),
+        F.max("w").alias("top"),
     )
-    shares = per_pair.join(totals.where(F.col("total_weight") > 0), "dst")
-    hhi = shares.groupBy("dst").agg(F.sum((F.col("w") / F.col("total_weight")) ** 2).alias("hhi"))
-    return totals.join(hhi, "dst").select(
+    return totals.where(F.col("total_weight") > 0).select(
         F.col("dst").alias("company_id"),
         F.col("n_holders").cast("long"),
         "total_weight",
-        "hhi",
+        (F.col("squares") / F.col("total_weight") / F.col("total_weight")).alias("hhi"),
         (F.col("top") / F.col("total_weight")).alias("top_share"),
     )
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdnet.functions.codes import CONTROL, LEGAL_REP, MINORITY, OWNERSHIP_LEGAL_REP
+from holdnet.functions.codes import LEGAL_REP, OWNERSHIP_LEGAL_REP
 from holdnet.functions.ids import legacy_node_id, node_id, registry_id
+from holdnet.operators.holders import classify_control
 from holdnet.session import new_work_dir
 from holdnet.sources.registry import (
     enterprises,
@@ -22,7 +23,7 @@ from holdnet.sources.registry import (
     split_enterprise_lines,
     split_investment_lines,
 )
-from holdnet.sources.storage import read_current, write_version
+from holdnet.sources.storage import publish_quarantine, read_current, stored, write_version
 from holdnet.sources.tables import read_table
 
 
@@ -79,20 +80,17 @@ def registry_vertices(companies: DataFrame, inv: DataFrame, scheme: str = "hash"
 def faction_relations(companies: DataFrame, inv: DataFrame, scheme: str = "hash") -> DataFrame:
     """Investor to company rows coded 100 when the share is the company's largest (ties all
     100, persons included), else 104; plus representative rows coded 101."""
-    edges = investment_edges(inv)
-    top = edges.groupBy("dst").agg(F.max("weight").alias("_top"))
-    coded = edges.join(top, "dst").select(
-        "src",
-        "dst",
-        F.when(F.col("weight") == F.col("_top"), F.lit(CONTROL)).otherwise(F.lit(MINORITY)).cast("int").alias("rel"),
-    )
+    coded = classify_control(investment_edges(inv)).select("src", "dst", "rel")
     return coded.unionByName(legal_rep_edges(companies, LEGAL_REP, scheme))
 
 
 def linked_investment_edges(good_enterprise_lines: DataFrame, inv: DataFrame) -> DataFrame:
     """Investment edges whose organisation investors are matched to registered companies:
     an organisation whose registration code belongs to exactly one company key takes
-    that company's id, so ownership chains run across levels."""
+    that company's id, so ownership chains run across levels.
+
+    Only organisations with a code take part in the join; persons, who have none, would
+    otherwise all meet in one task."""
     f = F.col("f")
     codes = (
         good_enterprise_lines.select(field(f, 3).alias("org_code"), field(f, 1).alias("company_key"))
@@ -102,14 +100,14 @@ def linked_investment_edges(good_enterprise_lines: DataFrame, inv: DataFrame) ->
         .where(F.col("n") == 1)
         .select("org_code", node_id("company", F.col("company_key")).alias("linked_id"))
     )
-    j = inv.join(codes, "org_code", "left")
-    link = ~F.col("is_person") & F.col("linked_id").isNotNull()
-    return j.select(
-        F.when(link, F.col("linked_id")).otherwise(F.col("investor_id")).alias("src"),
+    coded = ~F.col("is_person") & F.col("org_code").isNotNull()
+    organisations = inv.where(coded).join(stored(codes, "registration-codes"), "org_code", "left").select(
+        F.coalesce("linked_id", "investor_id").alias("src"),
         F.col("company_id").alias("dst"),
         "weight",
-        link.alias("linked"),
+        F.col("linked_id").isNotNull().alias("linked"),
     )
+    return organisations.unionByName(investment_edges(inv.where(~coded)).withColumn("linked", F.lit(False)))
 
 
 def classify_investors(inv: DataFrame) -> DataFrame:
@@ -204,11 +202,17 @@ def prepare_faction_graph(
 
 
 def read_enterprises_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enterprises(split_enterprise_lines(_dumps(spark, data_dir)[0]).good)
+    """Typed companies; unusable lines go to the quarantine table ``enterprise_dump``."""
+    lines = split_enterprise_lines(_dumps(spark, data_dir)[0])
+    publish_quarantine(lines.bad, "enterprise_dump")
+    return enterprises(lines.good)
 
 
 def read_investments_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    inv = investments(split_investment_lines(_dumps(spark, data_dir)[1]).good)
+    """Typed investments; unusable lines go to the quarantine table ``investment_dump``."""
+    lines = split_investment_lines(_dumps(spark, data_dir)[1])
+    publish_quarantine(lines.bad, "investment_dump")
+    inv = investments(lines.good)
     return inv.select("company_key", "weight", "org_code", "investor_name", "investor_type", "person_key", "is_person")
 
 

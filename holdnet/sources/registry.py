@@ -21,6 +21,8 @@ DATE_LAYOUTS = (("^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
                 ("^[0-9]{8}$", "yyyyMMdd"),
                 ("^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"))
 
+DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def fields(value: Column) -> Column:
     """All fields of a line; trailing empty fields are kept."""
@@ -33,9 +35,10 @@ def field(arr: Column, i: int) -> Column:
 
 
 def decimal_value(text: Column) -> Column:
-    """A finite number written as decimal text, else null."""
+    """A finite number written as decimal text, else null.  A cast alone would also take
+    surrounding blanks, type suffixes such as ``0.5d`` and hexadecimal numbers."""
     x = text.try_cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    return F.when(text.rlike(DECIMAL) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def nullif_empty(c: Column) -> Column:

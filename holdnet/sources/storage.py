@@ -20,6 +20,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdnet.session import checkpoint_root, new_work_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -93,6 +95,18 @@ class RoundStore:
         return reader.parquet(*paths)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder and read back.
+
+    Spark splits a hot key of a join only when both sides come straight from a shuffle.  An
+    aggregate on the join key does not; the same aggregate read back from a table does.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     """Publish ``df`` as the newest version of the table at ``root``; return its folder.
 
@@ -104,6 +118,16 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     return version
 
 
+def quarantine_root(spark: SparkSession, name: str) -> str:
+    """Where the rejected rows of the source ``name`` are kept, as a versioned table."""
+    return f"{checkpoint_root(spark)}/holdnet/quarantine/{name}"
+
+
+def publish_quarantine(bad: DataFrame, name: str) -> None:
+    """Make ``bad``, rows with the reason they were rejected, the current quarantine of ``name``."""
+    write_version(bad, quarantine_root(bad.sparkSession, name))
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version of the table at ``root``."""
     root = root.rstrip("/")

@@ -5,7 +5,10 @@ from collections import defaultdict, deque
 import duckdb
 import pytest
 
+from holdnet.operators.reach import reach
 from holdnet.plans.groups import group_context
+from holdnet.session import new_work_dir
+from holdnet.sources.storage import RoundStore
 
 
 def load(data_dir):
@@ -85,3 +88,12 @@ def test_rules_match_brute_force(spark, data_root, folder):
     }
     for rule, df in got.items():
         assert {(r.parent_id, r.member_id) for r in df.collect()} == expected[rule], rule
+
+
+def test_search_has_no_depth_limit(spark):
+    edges = spark.createDataFrame([(0, k) for k in range(1, 4)] + [(3, 4), (4, 5)], "src long, dst long")
+    roots = spark.createDataFrame([(0, 0)], "root long, id long")
+    found = reach(edges, roots, RoundStore(spark, new_work_dir(spark, "depth")))
+    assert {r["id"]: r["depth"] for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 2, 5: 3}
+    with pytest.raises(RuntimeError):
+        reach(edges, roots, RoundStore(spark, new_work_dir(spark, "depth")), max_iter=2)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdnet.functions.ids import legacy_node_id, node_id
+from holdnet.plans import changes, graph
 from holdnet.plans import registry as reg
-from holdnet.sources.registry import enterprises, investments, split_enterprise_lines, split_investment_lines
+from holdnet.sources.registry import decimal_value, enterprises, investments, split_enterprise_lines, split_investment_lines
+from holdnet.sources.storage import quarantine_root, read_current
 
 SEP = "\u0001"
 
@@ -112,3 +114,34 @@ def test_legacy_scheme_in_faction_graph(spark, data_root, tmp_path):
     assert hashed.count() == legacy.count()
     rep_ids = {r.src for r in legacy.where("rel = 101").collect()}
     assert all(100000000000000000 <= i < 1000000000000000000 for i in rep_ids)
+
+
+def test_decimal_text_only(spark):
+    texts = ["0.5", ".5", "5.", "1e-3", "-2", "0.5d", "1f", "0x1p-1", " 0.5 ", "0.5\n", "NaN", "1e999", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(decimal_value(F.col("t")).alias("x")).collect()
+    assert [r["x"] for r in rows] == [0.5, 0.5, 5.0, 0.001, -2.0] + [None] * 9
+
+
+@pytest.mark.parametrize(
+    ("name", "query"),
+    [
+        ("stakes", graph.read_stakes_query),
+        ("relations", graph.read_relations_query),
+        ("enterprise_dump", reg.read_enterprises_query),
+        ("investment_dump", reg.read_investments_query),
+    ],
+)
+def test_readers_publish_rejected_rows(spark, data_root, name, query):
+    source = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").count()
+    for _ in range(2):  # a rerun replaces the table
+        good = query(spark, f"{data_root}/sf0.001").count()
+        bad = read_current(spark, quarantine_root(spark, name))
+        assert good + bad.count() == source
+        assert bad.where("reason is null").count() == 0
+
+
+def test_merge_publishes_bad_changes(spark, data_root):
+    changes.apply_stake_changes_query(spark, f"{data_root}/sf0.001")
+    bad = read_current(spark, quarantine_root(spark, "stake_changes"))
+    expected = changes.quarantine_stake_changes_query(spark, f"{data_root}/sf0.001")
+    assert bad.count() == expected.count() and bad.exceptAll(expected).count() == 0

@@ -10,9 +10,11 @@ The trees learn from pages composed at random, where the origin of every text is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import batched
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.words, self.links, self.chars, self.inner = [-1], [("page",)], [0], [0], [0]
         self.blocks: list[tuple[int, str]] = []
-        self._open, self._run = [("", 0)], []
+        self._open, self._run, self._inside = [("", 0)], [], {"silent": 0, "link": 0}
         self.feed(html)
         self.close()
         self._flush()
@@ -54,10 +56,19 @@ class Page(HTMLParser):
         self._run = []
 
     def _close(self, depth: int) -> None:
-        if any(tag in _BLOCKS for tag, _ in self._open[depth:]):
+        closed = self._open[depth:]
+        if any(tag in _BLOCKS for tag, _ in closed):
             self._flush()
+        for tag, _ in closed:
+            self._count(tag, -1)
         del self._open[depth:]
 
+    def _count(self, tag: str, step: int) -> None:
+        if tag in _SILENT:
+            self._inside["silent"] += step
+        elif tag == "a":
+            self._inside["link"] += step
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._run.append(" ")
@@ -82,6 +93,7 @@ class Page(HTMLParser):
                 column.append(0)
             node = len(self.parent) - 1
         self._open.append((tag, node))
+        self._count(tag, 1)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -90,12 +102,11 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        names = {name for name, _ in self._open}
-        if not names & _SILENT:
+        if not self._inside["silent"]:
             self._run.append(data)
-            node = self._open[-1][1]
-            self.chars[node] += len(data.strip())
-            self.links[node] += len(data.strip()) if "a" in names else 0
+            node, size = self._open[-1][1], len(data.strip())
+            self.chars[node] += size
+            self.links[node] += size if self._inside["link"] else 0
 
     def features(self) -> np.ndarray:
         """One row per element; a parent always comes before its children."""
@@ -115,7 +126,7 @@ class Page(HTMLParser):
             up = max(parent[k], 0)
             around = max(1, chars[up])
             out[k, :8] = (
-                np.log1p(chars[k]), links[k] / max(1, chars[k]), np.log1p(chars[k] / inner[k]), depth[k],
+                log1p(chars[k]), links[k] / max(1, chars[k]), log1p(chars[k] / inner[k]), depth[k],
                 place[k] / max(1, children[up]), children[up], children[k], chars[k] / around,
             )
             for word in self.words[k]:
@@ -124,6 +135,7 @@ class Page(HTMLParser):
         return out
 
 
+_PAGES = 256
 _HINT_PLACE = {word: k for k, word in enumerate(_HINTS)}
 
 
@@ -151,15 +163,15 @@ class BoostedTrees:
 
     @staticmethod
     def _split(bins: np.ndarray, pull: np.ndarray, weight: np.ndarray) -> tuple[int, int] | None:
-        best, found = 1e-3, None
-        whole = pull.sum() ** 2 / (weight.sum() + 1)
-        for feature, column in enumerate(bins.T):
-            left, mass = np.cumsum(np.bincount(column, pull))[:-1], np.cumsum(np.bincount(column, weight))[:-1]
-            if len(left):
-                gain = left**2 / (mass + 1) + (pull.sum() - left) ** 2 / (weight.sum() - mass + 1) - whole
-                if gain.max() > best:
-                    best, found = gain.max(), (feature, int(gain.argmax()))
-        return found
+        features, width = bins.shape[1], 32
+        place = (bins + width * np.arange(features)).ravel()
+        left, mass = (
+            np.cumsum(np.bincount(place, np.repeat(v, features), width * features).reshape(features, width), axis=1) for v in (pull, weight)
+        )
+        whole, heavy = pull.sum(), weight.sum()
+        gain = left**2 / (mass + 1) + (whole - left) ** 2 / (heavy - mass + 1) - whole**2 / (heavy + 1)
+        feature, at = np.unravel_index(gain.argmax(), gain.shape)
+        return (int(feature), int(at)) if gain[feature, at] > 1e-3 and mass[feature, at] < heavy - 1e-9 else None
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         total = np.zeros(len(x))
@@ -173,11 +185,17 @@ class BoostedTrees:
 
 
 def composed_page(rng: np.random.Generator) -> str:
-    """A random page; texts of its article start with ``+``, all others with ``-``."""
+    """A random page; texts of its article start with ``+``, all others with ``-``.
+
+    Some pages have texts of a few letters only, and some are a fragment without head and body.
+    """
+    letters = "".join(rng.choice(list("aeinorst"), 500))
+    tiny = rng.random() < 0.15
 
     def text(sign: str, most: int) -> str:
-        words = ["".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) for _ in range(rng.integers(1, most))]
-        return f"{sign}{' '.join(words)}"
+        count = 1 if tiny else rng.integers(1, most)
+        starts, sizes = rng.integers(0, 490, count), rng.integers(0, 4, count) if tiny else rng.integers(2, 9, count)
+        return sign + " ".join(letters[a : a + n] for a, n in zip(starts.tolist(), sizes.tolist()))
 
     def links(count: int) -> str:
         return "".join(f"<li><a href='/'>{text('-', 3)}</a></li>" for _ in range(count))
@@ -208,8 +226,10 @@ def composed_page(rng: np.random.Generator) -> str:
             body.append(other(str(rng.choice(kinds))))
     name = rng.choice(["article", "main", "div class='content'", "div id='main'", "div class='post'", "section class='entry text'"])
     main = f"<{name}>{''.join(body)}</{name.split()[0]}>"
-    parts = [other(str(k)) for k in rng.choice(kinds, rng.integers(2, 8))]
+    parts = [other(str(k)) for k in rng.choice(kinds, rng.integers(1, 8))]
     parts.insert(int(rng.integers(0, len(parts) + 1)), main)
+    if rng.random() < 0.2:
+        return "".join(parts)
     return f"<html><head><title>{text('-', 9)}</title></head><body>{''.join(parts)}</body></html>"
 
 
@@ -230,14 +250,22 @@ def trained_trees(pages: int = 500, seed: int = 9) -> BoostedTrees:
     return BoostedTrees(np.concatenate(rows), np.concatenate(labels))
 
 
-def main_text(html: str, trees: BoostedTrees) -> str:
-    """The blocks that stand in accepted elements only, one per line."""
-    page = Page(html)
-    accepted = trees.scores(page.features()) >= 0.5
-    accepted[0] = True
-    for node in range(1, len(accepted)):
-        accepted[node] &= accepted[page.parent[node]]
-    return "\n".join(text for node, text in page.blocks if accepted[node])
+def main_texts(htmls: Iterable[str | None], trees: BoostedTrees) -> Iterator[str]:
+    """For each page the blocks that stand in accepted elements only, one per line.
+
+    The elements of ``_PAGES`` pages are scored at once.
+    """
+    for pack in batched(htmls, _PAGES):
+        pages = [Page(html or "") for html in pack]
+        scores = trees.scores(np.concatenate([page.features() for page in pages]))
+        at = 0
+        for page in pages:
+            accepted = (scores[at : at + len(page.parent)] >= 0.5).tolist()
+            at += len(accepted)
+            accepted[0] = True
+            for node in range(1, len(accepted)):
+                accepted[node] &= accepted[page.parent[node]]
+            yield "\n".join(text for node, text in page.blocks if accepted[node])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -250,8 +278,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py() or "", shared.value) for html in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+            texts = pa.array(main_texts((html.as_py() for html in batch.column(2)), shared.value), pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["page_id", "url", "text"])
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
     found = rows.mapInArrow(run, "page_id long, url string, text string")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from holdnet.functions.codes import MEMBERSHIP_RELATIONS, group_type_code_of_kind, type_code_of_kind
 from holdnet.operators.components import connected_components
 from holdnet.operators.vertices import dedupe_vertices, subgraph
-from holdnet.session import new_work_dir
-from holdnet.sources.storage import RoundStore, read_current, write_version
+from holdnet.session import durable_root, new_work_dir
+from holdnet.sources.storage import RoundStore, close_run, open_run, read_current, stored, write_version
 from holdnet.sources.tables import coded_relations, read_table, seeds_of
 
 
@@ -82,11 +82,25 @@ def faction_labels(
     return spread.unionByName(lone)
 
 
-def faction_members(labels: DataFrame, nodes: DataFrame) -> DataFrame:
+def faction_seed_sets(
+    spark: SparkSession, relations: DataFrame, seeds: DataFrame, state_dir: str | None = None, max_iter: int = 64
+) -> DataFrame:
+    """``(id, seeds)``: every labelled vertex with the sorted set of its labels.
+
+    The seeds are collected once per component, and its members share the result, so no
+    (vertex, seed) pairs are shuffled.
+    """
+    comp = relation_components(spark, relations, state_dir=state_dir, max_iter=max_iter)
+    in_comp, lone = _seed_components(seed_neighbors(relations, seeds), comp)
+    found = F.array_sort(F.collect_set("seed")).alias("seeds")
+    sets = stored(in_comp.groupBy("component_id").agg(found), "component-seeds")
+    return comp.join(sets, "component_id").select("id", "seeds").unionByName(lone.groupBy("id").agg(found))
+
+
+def faction_members(seed_sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per labelled vertex: kind, type code and the sorted seeds it carries."""
     kinds = dedupe_vertices(nodes).select("id", "kind")
-    per_id = labels.groupBy("id").agg(F.array_sort(F.collect_set("seed")).alias("seeds"))
-    joined = per_id.join(kinds, "id", "left").withColumn("kind", F.coalesce("kind", F.lit("unknown")))
+    joined = seed_sets.join(kinds, "id", "left").withColumn("kind", F.coalesce("kind", F.lit("unknown")))
     return joined.select("id", "kind", type_code_of_kind(F.col("kind")).alias("type_code"), "seeds")
 
 
@@ -194,7 +208,7 @@ def faction_labels_allowed_first_hop_query(spark: SparkSession, data_dir: str) -
 
 def faction_members_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Members of the watched groups, written as a table and returned as read back."""
-    members = faction_members(faction_labels_query(spark, data_dir), read_table(spark, data_dir, "nodes"))
+    members = faction_members(faction_seed_sets(spark, *_rel_seeds(spark, data_dir)), read_table(spark, data_dir, "nodes"))
     out = output_dir or new_work_dir(spark, "faction-members")
     write_version(members, out)
     return read_current(spark, out)
@@ -202,12 +216,11 @@ def faction_members_query(spark: SparkSession, data_dir: str, output_dir: str |
 
 def faction_edges_query(spark: SparkSession, data_dir: str) -> DataFrame:
     relations, seeds = _rel_seeds(spark, data_dir)
-    members = faction_members(faction_labels(spark, relations, seeds), read_table(spark, data_dir, "nodes"))
-    return faction_edges(relations, members)
+    return faction_edges(relations, faction_seed_sets(spark, relations, seeds).select("id"))
 
 
 def faction_report_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    members = faction_members(faction_labels_query(spark, data_dir), read_table(spark, data_dir, "nodes"))
+    members = faction_members(faction_seed_sets(spark, *_rel_seeds(spark, data_dir)), read_table(spark, data_dir, "nodes"))
     return write_faction_report(spark, members, output_dir or new_work_dir(spark, "faction-report"))
 
 
@@ -241,17 +254,20 @@ def resumable_faction_members(
     output_dir: str,
     max_iter: int = 64,
 ) -> DataFrame:
-    """Group members with component rounds saved in ``state_dir``; a rerun with the same
-    ``state_dir`` resumes from the last completed round.  The table is published as a
-    new version at ``output_dir`` and returned as read back."""
-    labels = faction_labels(spark, relations, seeds, state_dir=state_dir, max_iter=max_iter)
-    write_version(faction_members(labels, nodes), output_dir)
-    return read_current(spark, output_dir)
+    """Group members with component rounds saved in ``state_dir``; after a stop, a rerun over
+    the same relations resumes from the last completed round.  Changed relations, or a run that
+    was finished, start afresh.  The table is published as a new version at ``output_dir`` and
+    returned as read back."""
+    run = open_run(spark, state_dir, relations.select("src", "dst", "rel"))
+    sets = faction_seed_sets(spark, relations, seeds, state_dir=run, max_iter=max_iter)
+    version = write_version(faction_members(sets, nodes), output_dir)
+    close_run(spark, run)
+    return spark.read.parquet(version)
 
 
 def resumable_faction_members_query(spark: SparkSession, data_dir: str) -> DataFrame:
     relations, seeds = _rel_seeds(spark, data_dir)
-    work = new_work_dir(spark, "resumable-faction-members")
+    work = f"{durable_root(spark)}/holdnet/resumable-faction-members"
     return resumable_faction_members(
         spark, read_table(spark, data_dir, "nodes"), relations, seeds, f"{work}/state", f"{work}/table"
     )

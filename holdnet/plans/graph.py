@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdnet.functions.codes import MEMBERSHIP_RELATIONS
+from holdnet.functions.codes import MEMBERSHIP_RELATIONS, group_type_code_of_kind
 from holdnet.operators.holders import classify_control
 from holdnet.operators.vertices import (
     company_ids,
@@ -17,9 +17,9 @@ from holdnet.operators.vertices import (
     triplets,
     vertex_kinds,
 )
-from holdnet.session import new_work_dir
-from holdnet.sources.storage import publish_quarantine, read_current, write_version
-from holdnet.sources.tables import coded_relations, read_table, split_relations, split_stakes
+from holdnet.session import durable_root, new_work_dir
+from holdnet.sources.storage import publish_quarantine, read_current, stored, write_version
+from holdnet.sources.tables import Split, coded_relations, read_table, split_relations, split_stakes
 from holdnet.sources.text import read_graph_text, write_graph_text
 
 
@@ -65,6 +65,51 @@ def graph_summary(nodes: DataFrame, stakes: DataFrame, relations: DataFrame) ->
     return v.unionByName(r).unionByName(s).select("section", "label", F.col("n").cast("long"))
 
 
+def export_relation_graph_text(spark: SparkSession, nodes: DataFrame, relations: DataFrame, path: str) -> DataFrame:
+    """Publish ``id type`` and ``src dst rel`` lines as the text tables ``vertices`` and ``edges``
+    below ``path``; return ``(part, line)`` as read back.  A rerun replaces both."""
+
+    def lines(*fields: Column) -> Column:
+        return F.concat_ws(" ", *[f.cast("string") for f in fields]).alias("line")
+
+    tables = {
+        "vertices": dedupe_vertices(nodes).select(lines(F.col("id"), group_type_code_of_kind(F.col("kind")))),
+        "edges": split_relations(relations).good.select(lines(F.col("src"), F.col("dst"), F.col("rel"))),
+    }
+    vertices, edges = (
+        spark.read.text(write_version(table, f"{path}/{part}", fmt="text")).select(F.lit(part).alias("part"), F.col("value").alias("line"))
+        for part, table in tables.items()
+    )
+    return vertices.unionByName(edges)
+
+
+def load_stake_graph_text(spark: SparkSession, vertex_path: str, stake_path: str) -> Split:
+    """Stakes delivered as ``src dst weight`` lines, with the companies as a file of bare ids.
+
+    ``good`` has ``src, dst, weight, src_type, dst_type``, the type 1 for a listed company and null
+    for any other id.  ``bad`` has each unusable ``line`` with its reason.
+    """
+    listed = spark.read.text(vertex_path).select(F.expr("try_cast(value as bigint)").alias("id")).where("id is not null")
+    companies = stored(listed.distinct(), "listed-companies")
+    parts = F.split("value", " ")
+    src, dst = (F.get(parts, k).try_cast("long") for k in (0, 1))
+    text = F.get(parts, 2)
+    weight = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    reason = (
+        F.when(src.isNull() | dst.isNull(), "bad_id")
+        .when(text.isNull() | (text == ""), "no_weight")
+        .when(weight.isNull(), "weight_not_a_number")
+        .when(weight < 0, "negative_weight")
+    )
+    lines = spark.read.text(stake_path).select(
+        F.col("value").alias("line"), src.alias("src"), dst.alias("dst"), weight.alias("weight"), reason.alias("reason")
+    )
+    good = lines.where("reason is null").select("src", "dst", "weight")
+    for end in ("src", "dst"):
+        good = good.join(companies.select(F.col("id").alias(end), F.lit(1).alias(f"{end}_type")), end, "left")
+    return Split(good.select("src", "dst", "weight", "src_type", "dst_type"), lines.where("reason is not null").select("line", "reason"))
+
+
 # Entry points reading the tables from a data folder.
 
 
@@ -103,6 +148,11 @@ def write_graph_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_graph_text(spark, path)
 
 
+def export_relation_graph_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{durable_root(spark)}/holdnet/relation-graph-text"
+    return export_relation_graph_text(spark, *_t(spark, data_dir, "nodes", "relations"), path)
+
+
 def unlisted_endpoints_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted_endpoints(*_t(spark, data_dir, "nodes", "stakes", "relations"))
 

@@ -13,8 +13,8 @@ from pyspark.sql.window import Window
 from holdnet.operators.climb import climb, product
 from holdnet.operators.holders import best_holders, corporate_holdings, top_corporate_holder
 from holdnet.operators.vertices import company_ids, vertex_kinds
-from holdnet.session import new_work_dir
-from holdnet.sources.storage import RoundStore, read_current, write_version
+from holdnet.session import durable_root, new_work_dir
+from holdnet.sources.storage import RoundStore, close_run, open_run, write_version
 from holdnet.sources.tables import read_table, seeds_of, split_stakes
 
 
@@ -275,18 +275,20 @@ def resumable_ultimate_parent(
 ) -> DataFrame:
     """Ultimate parents with climb progress kept in ``state_dir`` after every round.
 
-    Run again with the same ``state_dir`` after a stop and the climb continues
-    from the last completed round.  The answer is published as a new version of
-    the table at ``output_dir`` and returned as read back from there.
+    Run again with the same ``state_dir`` and the same rows after a stop, and the climb
+    continues from the last completed round.  Changed rows, or a run that was finished, start
+    afresh.  The answer is published as a new version of the table at ``output_dir`` and
+    returned as read back from there.
     """
-    parents = ultimate_parent(spark, nodes, stakes, state_dir=state_dir, max_iter=max_iter)
-    write_version(parents, output_dir)
-    return read_current(spark, output_dir)
+    run = open_run(spark, state_dir, nodes.select("id", "type_code"), stakes.select("src", "dst", "weight"))
+    version = write_version(ultimate_parent(spark, nodes, stakes, state_dir=run, max_iter=max_iter), output_dir)
+    close_run(spark, run)
+    return spark.read.parquet(version)
 
 
 def resumable_ultimate_parent_query(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, stakes = _inputs(spark, data_dir)
-    work = new_work_dir(spark, "resumable-ultimate-parent")
+    work = f"{durable_root(spark)}/holdnet/resumable-ultimate-parent"
     return resumable_ultimate_parent(spark, nodes, stakes, f"{work}/state", f"{work}/table")
 
 

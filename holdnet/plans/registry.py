@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from holdnet.functions.codes import LEGAL_REP, OWNERSHIP_LEGAL_REP
 from holdnet.functions.ids import legacy_node_id, node_id, registry_id
-from holdnet.operators.holders import classify_control
+from holdnet.operators.climb import climb
+from holdnet.operators.holders import best_holders, classify_control
+from holdnet.plans.ownership import parents_from_climb
 from holdnet.session import new_work_dir
 from holdnet.sources.registry import (
     enterprises,
@@ -23,7 +25,7 @@ from holdnet.sources.registry import (
     split_enterprise_lines,
     split_investment_lines,
 )
-from holdnet.sources.storage import publish_quarantine, read_current, stored, write_version
+from holdnet.sources.storage import RoundStore, publish_quarantine, read_current, stored, write_version
 from holdnet.sources.tables import read_table
 
 
@@ -198,6 +200,38 @@ def prepare_faction_graph(
     return read_current(spark, f"{out_dir}/relations")
 
 
+def registry_ultimate_parents(
+    spark: SparkSession, good_enterprise_lines: DataFrame, inv: DataFrame, max_iter: int = 64
+) -> DataFrame:
+    """Per registered company its ultimate corporate parent, by registry key.
+
+    Only organisations can be climbed to, registered or not.  ``parent_key`` is null for a parent
+    that isn't registered.  Parent columns are null unless ``status`` is ``ok``.
+    """
+    f = F.col("f")
+    companies = stored(
+        good_enterprise_lines.groupBy(field(f, 1).alias("company_key"))
+        .agg(F.min(field(f, 2)).alias("name"))
+        .withColumn("company_id", node_id("company", F.col("company_key"))),
+        "registered-companies",
+    )
+    organisations = inv.where(~F.col("is_person"))
+    edges = linked_investment_edges(good_enterprise_lines, organisations).select("src", "dst", "weight")
+    store = RoundStore(spark, new_work_dir(spark, "registry-climb"))
+    parents = parents_from_climb(climb(spark, best_holders(edges), companies.select("company_id"), store, max_iter))
+    registered = companies.select(F.col("company_id").alias("parent_id"), F.col("company_key").alias("parent_key"), "name")
+    named = organisations.groupBy(F.col("investor_id").alias("parent_id")).agg(F.min("investor_name").alias("investor_name"))
+    return (
+        companies.select("company_id", "company_key")
+        .join(parents, "company_id")
+        .join(registered, "parent_id", "left")
+        .join(stored(named, "organisation-names"), "parent_id", "left")
+        .select(
+            "company_key", "parent_id", "parent_key", F.coalesce("name", "investor_name").alias("parent_name"), "stake", "depth", "status"
+        )
+    )
+
+
 # Entry points reading the dumps from a data folder.
 
 
@@ -257,3 +291,12 @@ def prepare_ownership_graph_linked_query(spark: SparkSession, data_dir: str) ->
 
 def restated_enterprises_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated_enterprises(split_enterprise_lines(_dumps(spark, data_dir)[0]).good)
+
+
+def registry_ultimate_parents_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ultimate parents from the raw dumps; unusable lines go to their quarantine tables."""
+    enterprise_dump, investment_dump = _dumps(spark, data_dir)
+    ent, inv = split_enterprise_lines(enterprise_dump), split_investment_lines(investment_dump)
+    publish_quarantine(ent.bad, "enterprise_dump")
+    publish_quarantine(inv.bad, "investment_dump")
+    return registry_ultimate_parents(spark, ent.good, investments(inv.good))

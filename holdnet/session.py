@@ -54,6 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def durable_root(spark: SparkSession) -> str:
+    """Where tables and progress stay that later sessions look for.
+
+    ``checkpoint_root`` is a folder of the running session; this one is the same for all of them.
+    """
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    return conf.rstrip("/") if conf else checkpoint_root(spark)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/holdnet/{name}-{uuid.uuid4().hex[:12]}"

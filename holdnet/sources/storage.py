@@ -15,12 +15,14 @@ Two layouts, both plain Parquet folders on the cluster file system:
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdnet.session import checkpoint_root, new_work_dir
+from holdnet.session import durable_root, new_work_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -95,6 +97,31 @@ class RoundStore:
         return reader.parquet(*paths)
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A digest of the rows of ``tables``, whatever their order."""
+    digest = hashlib.sha256()
+    for table in tables:
+        h = F.xxhash64(*table.columns)
+        row = table.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(20,0)")), F.bit_xor(h)).first()
+        digest.update(repr(tuple(row)).encode())
+    return digest.hexdigest()[:16]
+
+
+def open_run(spark: SparkSession, root: str, *inputs: DataFrame) -> str:
+    """Folder below ``root`` for the rounds of a job over ``inputs``: that of a run which was
+    stopped on the same rows, else a new one."""
+    key = fingerprint(*inputs)
+    for name in list_children(spark, root):
+        if name.startswith(f"{key}-") and not exists(spark, f"{root}/{name}/_CLOSED"):
+            return f"{root}/{name}"
+    return f"{root}/{key}-{uuid.uuid4().hex[:8]}"
+
+
+def close_run(spark: SparkSession, folder: str) -> None:
+    """Mark a run as finished, so the next one computes afresh."""
+    touch(spark, f"{folder}/_CLOSED")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of the shared work folder and read back.
 
@@ -120,7 +147,7 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
 
 def quarantine_root(spark: SparkSession, name: str) -> str:
     """Where the rejected rows of the source ``name`` are kept, as a versioned table."""
-    return f"{checkpoint_root(spark)}/holdnet/quarantine/{name}"
+    return f"{durable_root(spark)}/holdnet/quarantine/{name}"
 
 
 def publish_quarantine(bad: DataFrame, name: str) -> None:

@@ -56,7 +56,7 @@ def test_sample_allowed_first_hop(spark):
 
 def test_sample_members_edges_and_report(spark, tmp_path):
     rel, nodes = sample_relations(spark), sample_nodes(spark)
-    members = fx.faction_members(fx.faction_labels(spark, rel, seeds(spark, [100, 200])), nodes)
+    members = fx.faction_members(fx.faction_seed_sets(spark, rel, seeds(spark, [100, 200])), nodes)
     assert members.count() == 20
     assert fx.faction_edges(rel, members).count() == 17
     report = {r.id: r.line for r in fx.write_faction_report(spark, members, str(tmp_path / "report")).collect()}

@@ -145,3 +145,28 @@ def test_merge_publishes_bad_changes(spark, data_root):
     bad = read_current(spark, quarantine_root(spark, "stake_changes"))
     expected = changes.quarantine_stake_changes_query(spark, f"{data_root}/sf0.001")
     assert bad.count() == expected.count() and bad.exceptAll(expected).count() == 0
+
+
+def test_registry_parents_match_a_plain_climb(spark, data_root):
+    enterprise_dump, investment_dump = (
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("enterprise_dump", "investment_dump")
+    )
+    companies = split_enterprise_lines(enterprise_dump).good
+    inv = investments(split_investment_lines(investment_dump).good)
+    best = {}
+    for r in reg.linked_investment_edges(companies, inv.where("not is_person")).collect():
+        held = (-r["weight"], r["src"])
+        best[r["dst"]] = min(best.get(r["dst"], held), held)
+    keys = reg.company_keys(companies).distinct()
+    ids = dict(map(tuple, keys.select("company_key", node_id("company", F.col("company_key"))).collect()))
+    rows = reg.registry_ultimate_parents(spark, companies, inv).collect()
+    assert sorted(r["company_key"] for r in rows) == sorted(ids)
+    for r in rows:
+        at, stake, way = ids[r["company_key"]], 1.0, [ids[r["company_key"]]]
+        while at in best and best[at][1] not in way:
+            stake, at = stake * -best[at][0], best[at][1]
+            way.append(at)
+        status = "cycle" if at in best else "ok" if len(way) > 1 else "no_parent"
+        parent = (at, stake) if status == "ok" else (None, None)
+        assert (r["status"], r["depth"], r["parent_id"], r["stake"]) == (status, len(way) - 1, *parent)
+        assert r["parent_key"] is None or ids[r["parent_key"]] == r["parent_id"]

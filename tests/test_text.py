@@ -1,5 +1,6 @@
 """Text edge lists: number layout and write-then-read round trip."""
 
+from holdnet.plans.graph import export_relation_graph_text, load_stake_graph_text
 from holdnet.sources.text import edge_lines, parse_graph_text, read_graph_text, write_graph_text
 
 
@@ -36,3 +37,31 @@ def test_space_separated_readers(spark, tmp_path):
     good = tmp_path / "stakes.txt"
     good.write_text("1 2 0.5\n2 3 106.0\n")
     assert read_space_separated(spark, str(good), "stakes").count() == 2
+
+
+def test_relation_graph_export_replaces(spark, tmp_path):
+    nodes = spark.createDataFrame([(1, 100), (1, 100), (2, 101), (3, 102), (4, None)], "id long, type_code int")
+    relations = spark.createDataFrame([(2, 1, 101), (2, 1, 101), (1, 9, 100), (1, 3, 7)], "src long, dst long, rel int")
+    for _ in range(2):
+        rows = export_relation_graph_text(spark, nodes, relations, str(tmp_path / "graph")).collect()
+        assert sorted(map(tuple, rows)) == [
+            *[("edges", line) for line in ("1 9 100", "2 1 101", "2 1 101")],
+            *[("vertices", line) for line in ("1 1", "2 2", "3 3", "4 0")],
+        ]
+
+
+def test_stake_graph_from_text(spark, tmp_path):
+    # Made-up delivery with repeated ids and unusable shares.
+    (tmp_path / "ids.txt").write_text("1\n1\n2\n")
+    (tmp_path / "stakes.txt").write_text("1 2 0.5\n1 2 0.5\n7 1 1.0E-4\n1 2 106.0\n1 2\n1 2 NaN\n1 2 -0.5\n1 2 0.5d\nx 2 1\n")
+    good, bad = load_stake_graph_text(spark, str(tmp_path / "ids.txt"), str(tmp_path / "stakes.txt"))
+    assert sorted(map(tuple, good.collect()), key=repr) == [
+        (1, 2, 0.5, 1, 1), (1, 2, 0.5, 1, 1), (1, 2, 106.0, 1, 1), (7, 1, 0.0001, None, 1)
+    ]
+    assert dict(map(tuple, bad.collect())) == {
+        "1 2": "no_weight",
+        "1 2 NaN": "weight_not_a_number",
+        "1 2 0.5d": "weight_not_a_number",
+        "1 2 -0.5": "negative_weight",
+        "x 2 1": "bad_id",
+    }

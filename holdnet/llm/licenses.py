@@ -75,8 +75,8 @@ def _rows(spark: SparkSession, items: list[Column]) -> DataFrame:
 def find_notices(docs: DataFrame, containment: float = 0.9) -> DataFrame:
     """``(doc_id, label, containment)``: the notices that some block of a document holds.
 
-    Blocks are lines; a line of over 100 words is cut into stretches of 100 words that overlap by
-    half.  ``docs`` has ``doc_id, text``.  A document may hold several notices; one without text
+    Blocks are stretches of 100 words that overlap by half.  They run across line breaks, as notices
+    are often wrapped.  ``docs`` has ``doc_id, text``.  A document may hold several notices; one without text
     holds none, and rows repeated under one id count as one document.
     """
     spark = docs.sparkSession
@@ -98,15 +98,12 @@ def find_notices(docs: DataFrame, containment: float = 0.9) -> DataFrame:
         notices.append(F.struct(F.lit(number).alias("notice"), F.lit(label).alias("label"), full.alias("ranks")))
 
     rare = "|".join(sorted({ordered[r] for notice in NOTICES for r in _prefix(notice, rank, containment)}))
-    lines = docs.where(F.lower("text").rlike(rare)).select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    line_words = F.split(spaced_words(F.col("line")), " ")
+    texts = docs.where(F.lower("text").rlike(rare)).select("doc_id", F.split(spaced_words(F.col("text")), " ").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 50), F.lit(50))
     order = F.array(*[F.lit(w) for w in ordered])
-    block = F.array_intersect(order, F.slice("words", F.col("start"), F.lit(100)))
-    blocks = (
-        lines.select("doc_id", line_words.alias("words"))
-        .select("doc_id", "words", F.explode(starts).alias("start"))
-        .select("doc_id", F.transform(block, lambda w: (F.array_position(order, w) - 1).cast("int")).alias("block"))
+    held = F.transform(starts, lambda start: F.array_intersect(order, F.slice("words", start, 100)))
+    blocks = texts.select("doc_id", F.explode(held).alias("held")).select(
+        "doc_id", F.transform("held", lambda w: (F.array_position(order, w) - 1).cast("int")).alias("block")
     )
     pairs = (
         blocks.select("doc_id", "block", F.posexplode("block").alias("at", "rank"))

@@ -92,7 +92,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return mixed((total[ends] - total[starts]) * _Powers.down[starts]), word_bounds
 
 
-def _joined(hashes: np.ndarray, n: int) -> np.ndarray:
+def joined_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """One hash for every run of ``n`` consecutive words."""
     rows = max(0, len(hashes) - n + 1)
     out = np.full(rows, n, dtype=np.uint64)
@@ -109,9 +109,9 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     """
     for _, data, bounds in text_blocks(column):
         hashes, at = word_hashes(data, bounds)
-        runs = _joined(hashes, n)
+        runs = joined_hashes(hashes, n)
         for start, stop in zip(at[:-1], at[1:]):
             if stop - start >= n:
                 yield np.unique(runs[start : stop - n + 1])
             else:
-                yield _joined(hashes[start:stop], stop - start) if stop > start else runs[:0]
+                yield joined_hashes(hashes[start:stop], stop - start) if stop > start else runs[:0]

@@ -7,7 +7,8 @@ Neighbouring strings mostly share theirs, and such a stretch is one row.
 
 1. Anchors that occur once are sorted out with a bit map of fixed size.
 2. The other stretches meet by anchor.  Of equal stretches all but the first are repeats, and the
-   first ones are compared string by string.
+   first ones are compared string by string.  Under an anchor with very many stretches, strings
+   meet by their own hash instead, so that many tasks share them.
 3. The repeated spans of each document are cut out of its text.
 """
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdnet.llm.storage import read_table, stored
@@ -59,8 +60,9 @@ def _stretches(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]
             yield part, grams[place[edge]], row + text[edge], at[edge] - bounds[text[edge]], edge, stop + length - 1
 
 
-def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """A bit map that holds every anchor with two or more stretches, and few others."""
+def _repeated_anchors(docs: DataFrame, length: int, crowded: int) -> np.ndarray:
+    """Two bit maps: of every anchor with two or more stretches, and of those with over ``crowded``.
+    Each holds few others."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,24 +71,29 @@ def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
 
     found = docs.mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     bit = F.expr("shiftleft(1L, cast(pmod(shiftright(anchor, 32), 63) as int))")
-    words = found.groupBy(F.pmod("anchor", F.lit(_MAP_WORDS)).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    table = np.zeros(_MAP_WORDS, dtype=np.int64)
+    words = found.groupBy(F.pmod("anchor", F.lit(_MAP_WORDS)).alias("word")).agg(
+        F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("n") > crowded, bit).otherwise(F.lit(0).cast("long"))).alias("crowded")
+    )
+    table = np.zeros((2, _MAP_WORDS), dtype=np.int64)
     rows = words.toArrow()
-    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    table[:, rows["word"].to_numpy()] = rows["bits"].to_numpy(), rows["crowded"].to_numpy()
     return table
 
 
-def _compared(rows: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
-    """``(doc_id, start, end)`` of what occurs earlier, among stretches ``(doc_id, start, bytes)``."""
+def _strings(rows: list[tuple], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(hash, doc_id, start, stretch number)`` of all strings in stretches ``(doc_id, start, bytes)``."""
     sizes = np.array([len(r[2]) - length + 1 for r in rows])
     data = np.frombuffer(b"".join(r[2] for r in rows), dtype=np.uint8)
     hashes = span_hashes(byte_sums(data), length)
     first = np.concatenate([[0], np.cumsum(sizes + length - 1)[:-1]])
     owner = np.repeat(np.arange(len(rows)), sizes)
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    value = hashes[first[owner] + inside]
-    doc = np.array([r[0] for r in rows])[owner]
-    start = np.array([r[1] for r in rows])[owner] + inside
+    return hashes[first[owner] + inside], np.array([r[0] for r in rows])[owner], np.array([r[1] for r in rows])[owner] + inside, owner
+
+
+def _compared(rows: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
+    """``(doc_id, start, end)`` of what occurs earlier, among stretches ``(doc_id, start, bytes)``."""
+    value, doc, start, owner = _strings(rows, length)
     order = np.lexsort((start, doc, value))
     fresh = np.diff(value[order], prepend=~value[order[:1]]) != 0
     leader = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
@@ -127,6 +134,37 @@ def _repeated_spans(length: int):
     return run
 
 
+def _crowded_spans(found: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, start, end)`` of what occurs earlier, among the stretches of crowded anchors.
+
+    The first place of each stretch and string is a minimum that tasks work out in part before they
+    exchange rows.  Whatever stands elsewhere is a repeat; places differ, so no key is common.
+    """
+    found = stored(found.withColumn("same", F.xxhash64("stretch")), "crowded-stretches")
+    first = F.min(F.struct("doc_id", "start", "stretch")).alias("first")
+    firsts = stored(found.groupBy("anchor", "same").agg(first).select("anchor", "same", "first.*"), "first-stretches")
+    copies = found.join(firsts, ["doc_id", "start", "anchor", "same"], "left_anti").select(
+        "doc_id", "start", (F.col("start") + F.octet_length("stretch")).alias("end")
+    )
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                value, doc, start, _ = _strings(list(zip(*(c.to_pylist() for c in batch.columns))), length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(value.view(np.int64)), pa.array(doc), pa.array(start)], ["string", "doc_id", "start"]
+                )
+
+    placed = firsts.select("doc_id", "start", "stretch").mapInArrow(strings, "string long, doc_id long, start long")
+    leaders = placed.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("string", "first.*")
+    again = placed.join(leaders, ["string", "doc_id", "start"], "left_anti")
+    run = F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))
+    runs = again.withColumn("run", run).groupBy("doc_id", "run").agg(
+        F.min("start").alias("start"), (F.max("start") + length).alias("end")
+    )
+    return copies.union(runs.select("doc_id", "start", "end"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -148,24 +186,27 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, crowded: int = 4096) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept)`` per row of ``docs(doc_id, text)``.
 
     Documents are in the order of their ids, and texts are UTF-8 bytes.  ``kept`` is what is left
     once every byte is gone that is covered by a string of ``length`` bytes which also starts
     earlier; a cut may fall inside a character.  Strings are judged on the input and never cross
     documents.  Null is empty.  Rows repeated under one id don't count as earlier text for each
-    other.  Rows without an id are left out.
+    other.  Rows without an id are left out.  Anchors with over ``crowded`` stretches are shared by
+    many tasks; the result is the same.
     """
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(rows, length))
+    anchors = _repeated_anchors(rows, length, crowded)
+    shared = docs.sparkSession.sparkContext.broadcast(anchors)
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterator[pa.RecordBatch], many: bool = False) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for data, keys, text, offset, start, end in _stretches(batch.column(1), length):
                 signed = keys.view(np.int64)
-                held = (shared.value[signed % _MAP_WORDS] >> ((signed >> 32) % 63)) & 1 == 1
+                repeated, full = (shared.value[:, signed % _MAP_WORDS] >> ((signed >> 32) % 63)) & 1 == 1
+                held = repeated & (full == many)
                 bytes_ = data.tobytes()
                 stretches = [bytes_[a:b] for a, b in zip(start[held].tolist(), end[held].tolist())]
                 yield pa.RecordBatch.from_arrays(
@@ -174,10 +215,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 )
 
     order = ["anchor", "stretch", "doc_id", "start"]
-    found = rows.mapInArrow(candidates, "anchor long, stretch binary, doc_id long, start long")
+    columns = "anchor long, stretch binary, doc_id long, start long"
+    found = rows.mapInArrow(candidates, columns)
     spans = found.repartition("anchor").sortWithinPartitions(*order).mapInArrow(
         _repeated_spans(length), "doc_id long, start long, end long"
     )
+    if anchors[1].any():
+        spans = spans.union(_crowded_spans(rows.mapInArrow(lambda batches: candidates(batches, many=True), columns), length))
     cuts = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
     return rows.join(cuts, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"

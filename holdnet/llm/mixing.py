@@ -1,12 +1,13 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots of equal length.  Slot ``i`` gets the point ``frac(i * golden
-ratio)``, and the source whose stretch of the cumulative target weights holds the point fills
-it.  So every stretch of the sequence, long or short, is close to the target weights.
-
-Each source's documents, in a shuffled order, form one stream of words that is cut into blocks
-of the slot length.  The source's ``r``-th slot takes its ``r``-th block, and starts over once
-all blocks are used.
+The mix is a sequence of slots.  Slot ``i`` gets the point ``frac(i * golden ratio)``, and the
+source whose stretch between 0 and 1 holds the point fills it.  So every stretch of the sequence,
+long or short, is close to the target weights.  The stretches are set so that each source gets just
+the slots that its target needs.
+
+Each source's documents, in a shuffled order, form one stream of words that starts over at its end.
+The source's slots take it piece by piece.  All are of equal length but the last, which takes what
+is left of the target, so that small sources meet theirs to the word too.
 """
 
 from __future__ import annotations
@@ -52,18 +53,44 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], most: float)
     return target
 
 
-def slot_schedule(spark: SparkSession, targets: Sequence[float], block: int) -> DataFrame:
-    """``(slot, number, rank)``: the source number of each slot and the slot's rank within it."""
-    edges = np.cumsum(targets) / max(sum(targets), 1e-300)
+def _floor_sum(n: int, m: int, a: int, b: int) -> int:
+    """The sum of ``(a * i + b) // m`` over ``i`` from 0 to ``n - 1``."""
+    total = 0
+    while n > 0:
+        total += n * (n - 1) // 2 * (a // m) + n * (b // m)
+        a, b = a % m, b % m
+        top = a * n + b
+        n, b, m, a = top // m, top % m, a, m
+    return total
+
+
+def _edge(slots: int, wanted: int) -> int:
+    """A number with the points of just ``wanted`` of the slots 1 to ``slots`` below it, in 64 bits."""
+    low, high, whole = 0, 1 << 64, 1 << 64
+    every = _floor_sum(slots, whole, _GOLDEN, _GOLDEN)
+    while True:
+        middle = (low + high) // 2
+        below = every - _floor_sum(slots, whole, _GOLDEN, _GOLDEN + whole - middle) + slots
+        if below == wanted or high - low < 2:
+            return middle
+        low, high = (middle, high) if below < wanted else (low, middle)
+
+
+def slot_schedule(spark: SparkSession, counts: Sequence[int]) -> DataFrame:
+    """``(slot, number, rank)``: the source number of each slot and the slot's rank within it.
+
+    Source ``k`` gets ``counts[k]`` slots.
+    """
+    total = sum(counts)
+    edges = np.array([_edge(total, int(n)) for n in np.cumsum(counts)[:-1]], dtype=np.uint64)
 
     def assign(batches):
         for pdf in batches:
             with np.errstate(over="ignore"):
-                point = (pdf["slot"].to_numpy().astype(np.uint64) * np.uint64(_GOLDEN)).astype(np.float64) / 2**64
-            number = np.minimum(np.searchsorted(edges, point, "right"), len(edges) - 1)
-            yield pd.DataFrame({"slot": pdf["slot"], "number": number})
+                point = pdf["slot"].to_numpy().astype(np.uint64) * np.uint64(_GOLDEN)
+            yield pd.DataFrame({"slot": pdf["slot"], "number": np.searchsorted(edges, point, "right")})
 
-    slots = spark.range(1, round(sum(targets) / block) + 1).withColumnRenamed("id", "slot")
+    slots = spark.range(1, total + 1).withColumnRenamed("id", "slot")
     placed = slots.mapInPandas(assign, "slot long, number long").withColumn("run", F.floor(F.col("slot") / _RUN))
     before = Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     earlier = placed.groupBy("number", "run").agg(F.count(F.lit(1)).alias("n")).select(
@@ -83,9 +110,11 @@ def mix_sources(
     The sources, by code point and null last, get ``weights`` in turn.  ``documents`` has
     ``doc_id, size, source_size, target, taken``: words of the document and of its source, the
     words the source should give, and the words the mix takes of the document, repeats counted.
-    No document is taken more than ``most_passes`` times.  ``schedule`` has ``slot, number,
-    block_no, pass_no``.  Empty and null texts have size 0 and nothing is taken; rows repeated
-    under one id are documents of their own, or one row if they have no words.  Equal input gives an equal mix.
+    No document is taken more than ``most_passes`` times.  ``schedule`` has ``slot, number, start,
+    words``: the slot takes so many words of its source's stream, from ``start`` on, counted through
+    all passes.  Each source gives its target, rounded to whole words.  Empty and null texts have
+    size 0 and nothing is taken; rows repeated under one id are documents of their own.  Equal input
+    gives an equal mix.
 
     ``block`` is the slot length in words, by default a 16,384th of the mix but 1 to 1,024.
     One row per source comes to the driver.
@@ -118,20 +147,21 @@ def mix_sources(
     stream = known.withColumn("ahead", F.sum("size").over(inside) - F.col("size")).join(shards, ["number", "shard"])
     stream = stream.withColumn("start", F.col("shard_start") + F.col("ahead")).withColumn("end", F.col("start") + F.col("size"))
 
-    blocks = spark.createDataFrame([(k, max(1, -(-n // block))) for k, n in enumerate(sizes)], "number long, blocks long")
+    words = [round(t) for t in targets]
+    due = spark.createDataFrame(list(enumerate(words)), "number long, due long")
+    begin = F.col("rank") * block
     schedule = stored(
-        slot_schedule(spark, targets, block).join(F.broadcast(blocks), "number").select(
-            "slot", "number", (F.col("rank") % F.col("blocks")).alias("block_no"), F.floor(F.col("rank") / F.col("blocks")).alias("pass_no")
-        ).where(F.col("pass_no") < most_passes),
+        slot_schedule(spark, [-(-n // block) for n in words]).join(F.broadcast(due), "number").select(
+            "slot", "number", begin.alias("start"), F.least(F.lit(block), F.col("due") - begin).cast("long").alias("words")
+        ),
         "schedule",
     )
-    uses = schedule.groupBy("number", "block_no").agg(F.count(F.lit(1)).alias("uses"))
-    last = F.greatest(F.col("start"), F.col("end") - 1)
-    pieces = stream.withColumn("block_no", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor(last / block))))
-    overlap = F.least("end", (F.col("block_no") + 1) * block) - F.greatest("start", F.col("block_no") * block)
-    keys = ["doc_id", "number", "start", "order", "size", "source_size", "target"]
-    taken = pieces.join(uses, ["number", "block_no"], "left").withColumn("words", overlap * F.coalesce("uses", F.lit(0)))
-    documents = taken.groupBy(*keys).agg(F.sum("words").alias("taken"))
+    given = schedule.groupBy("number").agg(F.sum("words").alias("given"))
+    passes = F.expr("given div nullif(source_size, 0)")
+    rest = F.col("given") - passes * F.col("source_size")
+    again = F.greatest(F.lit(0), F.least("end", rest) - F.col("start"))
+    taken = F.when(F.col("size") > 0, F.coalesce(passes * F.col("size") + again, F.lit(0))).otherwise(0).cast("long")
+    documents = stream.join(F.broadcast(given), "number", "left").withColumn("taken", taken)
     return documents.select("doc_id", "size", "source_size", "target", "taken"), schedule
 
 

@@ -61,10 +61,13 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = stop
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, ends, word bounds)``: byte spans of the words, and where each text's words begin."""
+def word_spans(
+    data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, word bounds)``: byte spans of the words, and where each text's words begin.
+    ``gaps`` tells for each of the 256 bytes whether it separates words."""
     filled = np.zeros(len(data) + 2, dtype=bool)
-    filled[1:-1] = ~_SPACE[data]
+    filled[1:-1] = ~gaps[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[bounds] = True
     starts = np.flatnonzero(filled[1:] & (~filled[:-1] | edge))
@@ -85,9 +88,9 @@ def span_hashes(total: np.ndarray, length: int) -> np.ndarray:
     return mixed((total[length:] - total[:-length]) * _Powers.down[: len(total) - length])
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """``(hash of each word, word bounds of each text)``."""
-    starts, ends, word_bounds = word_spans(data, bounds)
+    starts, ends, word_bounds = word_spans(data, bounds, gaps)
     total = byte_sums(_LOWER[data])
     return mixed((total[ends] - total[starts]) * _Powers.down[starts]), word_bounds
 

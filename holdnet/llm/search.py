@@ -25,15 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdnet.llm.storage import read_table, stored
-from holdnet.llm.words import text_blocks, word_hashes
+from holdnet.llm.words import text_blocks, word_hashes, word_spans
 
-#: A term: letters, digits and all characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are runs of ASCII letters and digits and of all other characters beyond ASCII.
 _GAPS = np.ones(256, dtype=bool)
 _GAPS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
-_BLOCK_DOCS = 4096
-_BLOCK_CELLS = 1 << 21
+_BLOCK_DOCS = 2048
+_BLOCK_CELLS = 1 << 20
 _PACK_ITEMS = 256
 _SHARD_BLOCKS = 8
 _OPEN_PATHS = 1 << 22
@@ -57,6 +56,38 @@ class Grid(NamedTuple):
 _TYPES = {"docs": "<i8", "terms": "<u8", "counts": "<i4", "quarters": "<u1", "tops": "<u4"}
 
 
+def _levels(quarters: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """From the root down: a level's nodes, the next level's nodes, and how many of those each has."""
+    children = np.bitwise_count(quarters).astype(np.int64)
+    here = slice(0, 1)
+    while here.start < len(quarters):
+        below = slice(here.stop, here.stop + int(children[here].sum()))
+        yield here, below, children[here]
+        here = below
+
+
+def packed_grid(grid: Grid) -> list[bytes]:
+    """The arrays of a grid, compressed.  A node's impact is kept as what it lacks to that above it, which
+    is mostly nothing."""
+    drops = grid.tops.copy()
+    for here, below, children in _levels(grid.quarters):
+        drops[below] = np.repeat(grid.tops[here], children) - grid.tops[below]
+    raw = [np.asarray(v, kind).tobytes() for v, kind in zip(grid._replace(tops=drops), _TYPES.values())]
+    return [len(v).to_bytes(8, "little") + pa.compress(v, "zstd", asbytes=True) for v in raw]
+
+
+def _opened(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), kind)
+
+
+def opened_grid(parts: list[bytes]) -> Grid:
+    grid = Grid(*(_opened(part, kind) for part, kind in zip(parts, _TYPES.values())))
+    tops = grid.tops.astype(np.int64)
+    for here, below, children in _levels(grid.quarters):
+        tops[below] = np.repeat(tops[here], children) - tops[below]
+    return grid._replace(tops=tops)
+
+
 class Index(NamedTuple):
     """The stored blocks and the number of documents that hold any term."""
 
@@ -123,7 +154,7 @@ class _Descent:
                 halves.append((held, path[held] * 2 + half, self.first[node[held]] + before))
             held, path, node = (np.concatenate(parts) for parts in zip(*halves))
             row, weight = row[held], weight[held]
-            bound = np.bincount(path, weights=weight * self.grid.tops[node].astype(np.int64), minlength=2 * len(items))
+            bound = np.bincount(path, weights=weight * self.grid.tops[node], minlength=2 * len(items))
             items, column = np.repeat(items, 2), np.repeat(column * 2, 2) + np.tile([0, 1], len(column))
             kept = (bound > 0) & (bound >= least[items])
             if width is not None:
@@ -174,11 +205,20 @@ def _term_rows(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
     for first, data, bounds in text_blocks(column):
         terms, at = word_hashes(data, bounds, _GAPS)
         sizes = np.diff(at)
-        text = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.lexsort((terms, text))
-        terms, text = terms[order], text[order]
-        start = np.flatnonzero((np.diff(terms, prepend=~terms[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
-        yield first, sizes, text[start], terms[start], np.diff(start, append=len(terms))
+        names, name = np.unique(terms, return_inverse=True)
+        keys, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) * len(names) + name, return_counts=True)
+        text, name = np.divmod(keys, max(1, len(names)))
+        yield first, sizes, text, names[name], times
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of texts with a term, and of terms."""
+    n_docs = n_terms = 0
+    for batch in batches:
+        for _, data, bounds in text_blocks(batch.column(0)):
+            sizes = np.diff(word_spans(data, bounds, _GAPS)[2])
+            n_docs, n_terms = n_docs + np.count_nonzero(sizes), n_terms + int(sizes.sum())
+    yield pa.RecordBatch.from_arrays([pa.array([n_docs]), pa.array([n_terms])], ["n_docs", "n_terms"])
 
 
 def build_index(docs: DataFrame) -> Index:
@@ -187,8 +227,8 @@ def build_index(docs: DataFrame) -> Index:
     Rows without an id are left out; repeated ids are documents of their own.  Other columns are ignored.
     """
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = F.regexp_count("text", F.lit(TERM))
-    n_docs, n_terms = rows.select(size.cast("long").alias("n")).where("n > 0").agg(F.count("n"), F.sum("n")).first()
+    sizes = rows.select("text").mapInArrow(_sizes, "n_docs long, n_terms long")
+    n_docs, n_terms = sizes.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.sum("n_terms")).first()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, number = TaskContext.get().partitionId() << _PART_SHIFT, 0
@@ -197,7 +237,7 @@ def build_index(docs: DataFrame) -> Index:
         def block() -> pa.RecordBatch:
             ids, column, term, impact = (np.concatenate(c) for c in zip(*waiting))
             grid = grid_of(ids, column, term, impact)
-            values = [pa.array([np.asarray(v, _TYPES[k]).tobytes()], pa.binary()) for k, v in grid._asdict().items()]
+            values = [pa.array([part], pa.binary()) for part in packed_grid(grid)]
             return pa.RecordBatch.from_arrays([pa.array([base + number]), *values], ["block", *_TYPES])
 
         for batch in batches:
@@ -259,7 +299,7 @@ def search(index: Index, items: DataFrame, top: int = 20) -> DataFrame:
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for names, counts, _, asked, _ in zip(*(c for c in batch.columns)):
-                names, counts = np.frombuffer(names.as_py(), "<u8"), np.frombuffer(counts.as_py(), "<i4")
+                names, counts = _opened(names.as_py(), "<u8"), _opened(counts.as_py(), "<i4")
                 held = np.isin(names, np.array(asked.as_py(), np.int64).view(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names[held].view(np.int64)), pa.array(counts[held].astype(np.int64))], ["term", "df"]
@@ -276,7 +316,7 @@ def search(index: Index, items: DataFrame, top: int = 20) -> DataFrame:
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *parts, item, term, value in zip(*batch.columns):
-                grid = Grid(*(np.frombuffer(part.as_py(), kind) for part, kind in zip(parts, _TYPES.values())))
+                grid = opened_grid([part.as_py() for part in parts])
                 numbers, item = np.unique(np.array(item.as_py(), np.int64), return_inverse=True)
                 term = np.array(term.as_py(), np.int64).view(np.uint64)
                 found, doc_id, score = best_in_grid(grid, item, term, np.array(value.as_py(), np.int64), top)

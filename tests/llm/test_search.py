@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from holdnet.llm import search as module
-from holdnet.llm.search import TERM, best_in_grid, build_index, grid_of, search
+from holdnet.llm.search import best_in_grid, build_index, grid_of, opened_grid, packed_grid, search
 
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 DOCS = "doc_id long, text string, item long, score string"
 
 
@@ -50,11 +51,11 @@ def texts():
     return docs, items + [(50, docs[5][1]), (51, None), (52, "?"), (53, "unheard of"), (54, "TREE tree")]
 
 
-@pytest.mark.parametrize("block_docs", [4096, 64])
+@pytest.mark.parametrize("block_docs", [2048, 64])
 def test_search_matches_plain_version(spark, texts, monkeypatch, block_docs):
     docs, items = texts
     monkeypatch.setattr(module, "_BLOCK_DOCS", block_docs)
-    monkeypatch.setattr(module, "_PACK_ITEMS", 4096 // block_docs * 8)
+    monkeypatch.setattr(module, "_PACK_ITEMS", block_docs // 8)
     index = build_index(spark.createDataFrame([(*d, 0, "x") for d in docs], DOCS))
     asked = spark.createDataFrame(items + items[:3], "item_id long, text string")
     assert sorted(map(tuple, search(index, asked).collect())) == plain_search(docs, items, 20)
@@ -65,6 +66,7 @@ def test_few_open_paths_change_nothing(monkeypatch):
     cells = np.unique(rng.integers(0, [90, 40], (900, 2)), axis=0)
     impacts = rng.integers(1, 1000, len(cells))
     grid = grid_of(np.arange(500, 590), cells[:, 0], cells[:, 1].astype(np.uint64), impacts)
+    assert all((a == b).all() for a, b in zip(grid, opened_grid(packed_grid(grid))))
     item, term = np.repeat(np.arange(12), 5), rng.integers(0, 45, 60).astype(np.uint64)
     weight = rng.integers(1, 50, 60)
     whole = best_in_grid(grid, item, term, weight, 7)

@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from holdnet.llm.storage import read_table
 END = 1  # the token that ends each document
 _RECIPROCALS = 32
 _KNOWN_WORDS = 1 << 20
+_RUN = 1 << 22  # characters that are tokenised together
 _PART_SHIFT = 33
 _ROWS = 2048
 
@@ -47,18 +50,54 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        """Ids of ``text`` and the end token."""
-        words = text.replace("\n", " ").split(" ")
-        fresh = list(set(words).difference(self.known))
-        if fresh:
-            if len(self.known) > _KNOWN_WORDS:
-                self.known, fresh = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4")) for w, e in zip(fresh, found))
-        return np.concatenate([*map(self.known.__getitem__, words), np.array([END], dtype="<u4")])
+        self._forget()
+
+    def _forget(self) -> None:
+        # A line break never is a word; its place is taken by the end token.
+        self.number = {"\n": 0}
+        self.ids, self.sizes = np.array([END], dtype="<u4"), np.ones(1, dtype=np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum()))
+        self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """For each text its ids and the end token."""
+        split = [[*text.replace("\n", " ").split(" "), "\n"] for text in texts]
+        words = list(chain.from_iterable(split))
+        if len(self.number) > _KNOWN_WORDS:
+            self._forget()
+        if fresh := set(words).difference(self.number):
+            self._learn(list(fresh))
+        number = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        sizes, first = self.sizes[number], (np.cumsum(self.sizes) - self.sizes)[number]
+        end = np.cumsum(sizes)
+        ids = self.ids[np.repeat(first - end + sizes, sizes) + np.arange(int(end[-1]) if len(end) else 0)]
+        last = np.cumsum([len(w) for w in split])
+        return np.split(ids, end[last[:-1] - 1]) if texts else []
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One per worker process, so that later tasks know the words of earlier ones."""
+    return WordTokens(path)
+
+
+def _tokenised(batches: Iterator[pa.RecordBatch], tokens: WordTokens) -> Iterator[tuple[int | None, np.ndarray]]:
+    """``(doc_id, ids)`` of rows ``(doc_id, text)``, taken in runs of a few megabytes."""
+    for batch in batches:
+        ids, texts, size = [], [], 0
+        for doc_id, text in zip(*batch.columns):
+            ids.append(doc_id.as_py())
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size > _RUN:
+                yield from zip(ids, tokens(texts))
+                ids, texts, size = [], [], 0
+        yield from zip(ids, tokens(texts))
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
@@ -138,10 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Dat
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer)
-        documents = (
-            (doc_id.as_py(), tokens(text.as_py() or "")) for batch in batches for doc_id, text in zip(*batch.columns)
-        )
+        documents = _tokenised(batches, word_tokens(tokenizer))
         yield from _rows(harmonic_sequences(documents, capacity), TaskContext.get().partitionId() << _PART_SHIFT)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, PACKED)

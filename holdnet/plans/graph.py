@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdnet.functions.codes import MEMBERSHIP_RELATIONS, group_type_code_of_kind
+from holdnet.functions.codes import MEMBERSHIP_RELATIONS, group_type_code_of_kind, type_code_of_kind
 from holdnet.operators.holders import classify_control
 from holdnet.operators.vertices import (
     company_ids,
@@ -18,6 +18,7 @@ from holdnet.operators.vertices import (
     vertex_kinds,
 )
 from holdnet.session import durable_root, new_work_dir
+from holdnet.sources.divided import Graph, load_divided_graph, save_divided_graph
 from holdnet.sources.storage import publish_quarantine, read_current, stored, write_version
 from holdnet.sources.tables import Split, coded_relations, read_table, split_relations, split_stakes
 from holdnet.sources.text import read_graph_text, write_graph_text
@@ -35,6 +36,29 @@ def load_graph(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return read_current(spark, f"{path}/vertices"), read_current(spark, f"{path}/edges")
 
 
+def relation_graph(nodes: DataFrame, relations: DataFrame) -> Graph:
+    """Every relation row as it is, and a vertex for each listed id and each end of a relation."""
+    listed = dedupe_vertices(nodes)
+    kind = F.lit("unknown")
+    missing = edge_ends(relations).where("id is not null").distinct().join(listed, "id", "left_anti")
+    missing = missing.select(
+        "id", kind.alias("kind"), type_code_of_kind(kind).alias("type_code"),
+        F.lit(0).cast("long").alias("n_listings"), F.lit(False).alias("conflicting"),
+    )
+    return Graph(listed.unionByName(missing), relations.select("src", "dst", "rel"))
+
+
+def relations_with_kinds(graph: Graph) -> DataFrame:
+    """Each edge with the kinds of its ends.  The end by which a restored graph is divided comes first
+    and needs no exchange of edges."""
+    return graph.edges.join(
+        graph.vertices.select(F.col("id").alias("dst"), F.col("kind").alias("dst_kind")), "dst", "left"
+    ).join(graph.vertices.select(F.col("id").alias("src"), F.col("kind").alias("src_kind")), "src", "left").select(
+        "src", "dst", "rel", F.coalesce("src_kind", F.lit("unknown")).alias("src_kind"),
+        F.coalesce("dst_kind", F.lit("unknown")).alias("dst_kind"),
+    )
+
+
 def unlisted_endpoints(nodes: DataFrame, stakes: DataFrame, relations: DataFrame) -> DataFrame:
     """Edge ends missing from the vertex listing, with how many rows of each table use them."""
     s = edge_ends(stakes).groupBy("id").agg(F.count(F.lit(1)).alias("n_stake_rows"))
@@ -142,6 +166,14 @@ def save_and_load_graph_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_graph(spark, path)[0]
 
 
+def restore_relation_graph_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every relation of the stored relation graph with the kinds of its ends, as restored."""
+    root = f"{durable_root(spark)}/holdnet/relation-graph"
+    graph = relation_graph(*_t(spark, data_dir, "nodes", "relations"))
+    save_divided_graph(graph.vertices, graph.edges, root)
+    return relations_with_kinds(load_divided_graph(spark, root))
+
+
 def write_graph_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "edge-text")
     write_graph_text(split_stakes(read_table(spark, data_dir, "stakes")).good, path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.codes import MEMBERSHIP_RELATIONS, group_type_code_of_kind, type_code_of_kind
+from holdnet.operators.bridges import bridges
 from holdnet.operators.components import connected_components
 from holdnet.operators.vertices import dedupe_vertices, subgraph
 from holdnet.session import durable_root, new_work_dir
@@ -191,6 +192,12 @@ def component_table(comp: DataFrame) -> DataFrame:
     return comp.join(sizes, "component_id").select("id", "component_id", "component_size")
 
 
+def critical_relations(relations: DataFrame, allowed=MEMBERSHIP_RELATIONS) -> DataFrame:
+    """Allowed relations that alone hold their group together, with the sizes of the two halves that
+    would remain.  Exact repeated rows are one relation."""
+    return bridges(allowed_relations(relations, allowed).distinct())
+
+
 # Entry points reading the tables from a data folder.
 
 
@@ -245,6 +252,10 @@ def relation_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return component_table(relation_components(spark, read_table(spark, data_dir, "relations")))
 
 
+def critical_relations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return critical_relations(read_table(spark, data_dir, "relations"))
+
+
 def resumable_faction_members(
     spark: SparkSession,
     nodes: DataFrame,

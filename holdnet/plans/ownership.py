@@ -12,9 +12,10 @@ from pyspark.sql.window import Window
 
 from holdnet.operators.climb import climb, product
 from holdnet.operators.holders import best_holders, corporate_holdings, top_corporate_holder
+from holdnet.operators.ranking import global_positions
 from holdnet.operators.vertices import company_ids, vertex_kinds
 from holdnet.session import durable_root, new_work_dir
-from holdnet.sources.storage import RoundStore, close_run, open_run, write_version
+from holdnet.sources.storage import RoundStore, close_run, open_run, stored, write_version
 from holdnet.sources.tables import read_table, seeds_of, split_stakes
 
 
@@ -114,6 +115,36 @@ def parent_portfolio(parents: DataFrame) -> DataFrame:
     )
 
 
+def parent_stake_distribution(parents: DataFrame) -> DataFrame:
+    """Per ultimate parent and depth: how many companies, and the spread of their cumulative stakes.
+
+    Quartiles are stakes that occur, found by rank.  All companies are ranked in one sort and each group
+    starts at its smallest rank, so the largest parent is sorted by many tasks.
+    """
+    spark = parents.sparkSession
+    group = ["parent_id", "depth"]
+    ok = parents.where("status = 'ok'").select(*group, "stake", "company_id")
+    order = [F.col(c) for c in (*group, "stake", "company_id")]
+    ranked = stored(global_positions(ok, order, new_work_dir(spark, "ranked-stakes")), "stake-ranks")
+    spread = ranked.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_companies"),
+        F.min("pos").alias("first"),
+        F.min("stake").alias("min_stake"),
+        F.max("stake").alias("max_stake"),
+        F.avg("stake").alias("mean_stake"),
+    )
+    quarters = F.array(*(F.struct(F.lit(f"q{25 * k}").alias("name"), F.lit(k).alias("k")) for k in (1, 2, 3)))
+    asked = stored(spread, "stake-spread").withColumn("q", F.explode(quarters))
+    # The smallest stake that a quarter, half or three quarters of the companies do not exceed.
+    asked = asked.withColumn("pos", F.col("first") + F.ceil(F.col("n_companies") * F.col("q.k") / 4) - 1)
+    found = asked.join(ranked.select("pos", "stake"), "pos")
+    fixed = ["n_companies", "min_stake", "max_stake", "mean_stake"]
+    values = [F.max(F.when(F.col("q.name") == q, F.col("stake"))).alias(q) for q in ("q25", "q50", "q75")]
+    return found.groupBy(*group, *fixed).agg(*values).select(
+        *group, "n_companies", "min_stake", "q25", "q50", "q75", "max_stake", "mean_stake"
+    )
+
+
 def ownership_depth_profile(parents: DataFrame) -> DataFrame:
     """Number of companies at each (status, depth) of the climb."""
     return parents.groupBy("status", "depth").agg(F.count(F.lit(1)).alias("n_companies"))
@@ -241,6 +272,10 @@ def parent_portfolio_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return parent_portfolio(ultimate_parent_query(spark, data_dir))
 
 
+def parent_stake_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parent_stake_distribution(ultimate_parent(spark, *_inputs(spark, data_dir)))
+
+
 def ownership_depth_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership_depth_profile(ultimate_parent_query(spark, data_dir))
 

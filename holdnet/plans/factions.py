@@ -216,7 +216,7 @@ def faction_labels_allowed_first_hop_query(spark: SparkSession, data_dir: str) -
 def faction_members_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Members of the watched groups, written as a table and returned as read back."""
     members = faction_members(faction_seed_sets(spark, *_rel_seeds(spark, data_dir)), read_table(spark, data_dir, "nodes"))
-    out = output_dir or new_work_dir(spark, "faction-members")
+    out = output_dir or f"{durable_root(spark)}/holdnet/faction-members"
     write_version(members, out)
     return read_current(spark, out)
 
@@ -228,7 +228,7 @@ def faction_edges_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faction_report_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     members = faction_members(faction_seed_sets(spark, *_rel_seeds(spark, data_dir)), read_table(spark, data_dir, "nodes"))
-    return write_faction_report(spark, members, output_dir or new_work_dir(spark, "faction-report"))
+    return write_faction_report(spark, members, output_dir or f"{durable_root(spark)}/holdnet/faction-report")
 
 
 def seed_neighbors_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from holdnet.operators.vertices import (
     triplets,
     vertex_kinds,
 )
-from holdnet.session import durable_root, new_work_dir
+from holdnet.session import durable_root
 from holdnet.sources.divided import Graph, load_divided_graph, save_divided_graph
 from holdnet.sources.storage import publish_quarantine, read_current, stored, write_version
 from holdnet.sources.tables import Split, coded_relations, read_table, split_relations, split_stakes
@@ -161,7 +161,7 @@ def dedupe_vertices_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_and_load_graph_query(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, stakes = _t(spark, data_dir, "nodes", "stakes")
-    path = new_work_dir(spark, "graph")
+    path = f"{durable_root(spark)}/holdnet/stake-graph"
     save_graph(dedupe_vertices(nodes).select("id", "kind", "type_code"), split_stakes(stakes).good, path)
     return load_graph(spark, path)[0]
 
@@ -175,7 +175,7 @@ def restore_relation_graph_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def write_graph_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = new_work_dir(spark, "edge-text")
+    path = f"{durable_root(spark)}/holdnet/stake-graph-text"
     write_graph_text(split_stakes(read_table(spark, data_dir, "stakes")).good, path)
     return read_graph_text(spark, path)
 

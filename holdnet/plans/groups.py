@@ -148,7 +148,8 @@ class GroupContext:
     def by_address(self) -> DataFrame:
         """Rule 5.  A crowded address is never paired person by person: per (parent,
         address) only the smallest and largest key person are kept, which is enough to
-        tell whether a resident has a key person other than itself there."""
+        tell whether a resident has a key person other than itself there.  Residents who
+        control nothing can bring no company in and are left out first."""
         keys = self.ultimate_controllers.select("parent_id", F.col("controller_id").alias("person_id")).unionByName(
             self.officers
         )
@@ -159,7 +160,8 @@ class GroupContext:
             .groupBy("parent_id", "address_id")
             .agg(F.min("person_id").alias("lo"), F.max("person_id").alias("hi"))
         )
-        persons = addr.join(person_ids(self.nodes).select(F.col("id").alias("person_id")), "person_id", "left_semi")
+        residents = addr.join(self.control.select(F.col("src").alias("person_id")), "person_id", "left_semi")
+        persons = residents.join(person_ids(self.nodes).select(F.col("id").alias("person_id")), "person_id", "left_semi")
         sharers = (
             key_addr.join(persons, "address_id")
             .where((F.col("person_id") != F.col("lo")) | (F.col("person_id") != F.col("hi")))

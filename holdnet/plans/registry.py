@@ -17,13 +17,15 @@ from holdnet.functions.ids import legacy_node_id, node_id, registry_id
 from holdnet.operators.climb import climb
 from holdnet.operators.holders import best_holders, classify_control
 from holdnet.plans.ownership import parents_from_climb
-from holdnet.session import new_work_dir
+from holdnet.session import durable_root, new_work_dir
 from holdnet.sources.registry import (
     enterprises,
     field,
     investments,
     split_enterprise_lines,
     split_investment_lines,
+    tag_enterprise_lines,
+    tag_investment_lines,
 )
 from holdnet.sources.storage import RoundStore, publish_quarantine, read_current, stored, write_version
 from holdnet.sources.tables import read_table
@@ -167,18 +169,31 @@ def restated_enterprises(good_enterprise_lines: DataFrame) -> DataFrame:
     )
 
 
+def _parsed_dumps(enterprise_dump: DataFrame, investment_dump: DataFrame, id_scheme: str):
+    """``(company keys, investors, bad lines by dump)`` from tables into which each dump is parsed once.
+    They hold the few fields that graphs need, and the text of bad lines only."""
+    line = F.when(F.col("reason").isNotNull(), F.col("value")).alias("line")
+    companies = stored(
+        tag_enterprise_lines(enterprise_dump).select(line, "reason", field(F.col("f"), 1).alias("company_key")), "parsed-enterprises"
+    )
+    inv = investments(tag_investment_lines(investment_dump).select(line, "reason", "f"), id_scheme, keep=("line", "reason"))
+    inv = stored(inv.select("line", "reason", "investor_id", "company_id", "weight", "is_person"), "parsed-investments")
+    bad = {name: t.where("reason is not null").select("line", "reason") for name, t in (("enterprises", companies), ("investments", inv))}
+    good = [t.where("reason is null").drop("line", "reason") for t in (companies, inv)]
+    return *good, bad
+
+
 def prepare_ownership_graph(
     spark: SparkSession, enterprise_dump, investment_dump, out_dir: str, id_scheme: str = "hash"
 ) -> DataFrame:
     """Publish ``vertices``, ``edges`` and the two quarantine tables below ``out_dir``, each
     a versioned table in its own folder, so a rerun replaces instead of appending; return
     the vertex table read back."""
-    ent, inv_lines = split_enterprise_lines(enterprise_dump), split_investment_lines(investment_dump)
-    companies, inv = company_keys(ent.good), investments(inv_lines.good, id_scheme)
+    companies, inv, bad = _parsed_dumps(enterprise_dump, investment_dump, id_scheme)
     write_version(registry_vertices(companies, inv, id_scheme), f"{out_dir}/vertices")
     write_version(all_edges(companies, inv, id_scheme), f"{out_dir}/edges")
-    write_version(ent.bad, f"{out_dir}/quarantine_enterprises")
-    write_version(inv_lines.bad, f"{out_dir}/quarantine_investments")
+    for name, rows in bad.items():
+        write_version(rows, f"{out_dir}/quarantine_{name}")
     return read_current(spark, f"{out_dir}/vertices")
 
 
@@ -188,15 +203,14 @@ def prepare_faction_graph(
     """Publish group-coded ``vertices`` (company 1, person 2), ``relations`` and quarantines
     below ``out_dir`` as versioned tables, replacing an earlier run; return the relations
     read back."""
-    ent, inv_lines = split_enterprise_lines(enterprise_dump), split_investment_lines(investment_dump)
-    companies, inv = company_keys(ent.good), investments(inv_lines.good, id_scheme)
+    companies, inv, bad = _parsed_dumps(enterprise_dump, investment_dump, id_scheme)
     vertices = registry_vertices(companies, inv, id_scheme).select(
         "id", F.when(F.col("kind") == "company", F.lit(1)).otherwise(F.lit(2)).cast("int").alias("type_code")
     )
     write_version(vertices, f"{out_dir}/vertices")
     write_version(faction_relations(companies, inv, id_scheme), f"{out_dir}/relations")
-    write_version(ent.bad, f"{out_dir}/quarantine_enterprises")
-    write_version(inv_lines.bad, f"{out_dir}/quarantine_investments")
+    for name, rows in bad.items():
+        write_version(rows, f"{out_dir}/quarantine_{name}")
     return read_current(spark, f"{out_dir}/relations")
 
 
@@ -277,11 +291,11 @@ def all_edges_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_ownership_graph_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_ownership_graph(spark, *_dumps(spark, data_dir), new_work_dir(spark, "ownership-graph"))
+    return prepare_ownership_graph(spark, *_dumps(spark, data_dir), f"{durable_root(spark)}/holdnet/ownership-graph")
 
 
 def prepare_faction_graph_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_faction_graph(spark, *_dumps(spark, data_dir), new_work_dir(spark, "faction-graph"))
+    return prepare_faction_graph(spark, *_dumps(spark, data_dir), f"{durable_root(spark)}/holdnet/faction-graph")
 
 
 def prepare_ownership_graph_linked_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,21 +54,27 @@ def parse_date(text: Column) -> Column:
     return out
 
 
-def split_enterprise_lines(dump: DataFrame) -> Split:
-    """Good enterprise lines as an ``f`` field array, and bad ones with a reason.
-
-    Bad: fewer than 2 fields (``short``) or an empty company key (``no_company``).
-    """
-    df = dump.select("value", fields(F.col("value")).alias("f"))
-    n = F.size("f")
-    reason = F.when(n < 2, F.lit("short")).when(field(F.col("f"), 1) == "", F.lit("no_company"))
-    tagged = df.withColumn("reason", reason)
+def _split(tagged: DataFrame) -> Split:
     return Split(
         tagged.where(F.col("reason").isNull()).drop("reason"),
         tagged.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason"),
     )
 
 
+def tag_enterprise_lines(dump: DataFrame) -> DataFrame:
+    """Each line with its fields as the array ``f`` and, if it is unusable, the ``reason``: fewer than 2 fields
+    (``short``) or an empty company key (``no_company``)."""
+    df = dump.select("value", fields(F.col("value")).alias("f"))
+    n = F.size("f")
+    reason = F.when(n < 2, F.lit("short")).when(field(F.col("f"), 1) == "", F.lit("no_company"))
+    return df.withColumn("reason", reason)
+
+
+def split_enterprise_lines(dump: DataFrame) -> Split:
+    """Good enterprise lines as an ``f`` field array, and bad ones with a reason."""
+    return _split(tag_enterprise_lines(dump))
+
+
 def enterprises(good_lines: DataFrame) -> DataFrame:
     """Typed company rows from good enterprise lines."""
     f = F.col("f")
@@ -88,8 +94,8 @@ def is_person_type(investor_type: Column) -> Column:
     return F.coalesce(investor_type.isin(*PERSON_INVESTOR_TYPES), F.lit(False))
 
 
-def split_investment_lines(dump: DataFrame) -> Split:
-    """Good investment lines as an ``f`` field array, and bad ones with the first reason:
+def tag_investment_lines(dump: DataFrame) -> DataFrame:
+    """Each line with its fields as the array ``f`` and, if it is unusable, the first ``reason``:
     ``short`` (under 6 fields), ``no_company`` (empty field 1), ``bad_share`` (field 2 not a
     finite decimal at least 0), ``no_person_key`` (a person without field 33)."""
     df = dump.select("value", fields(F.col("value")).alias("f"))
@@ -102,25 +108,27 @@ def split_investment_lines(dump: DataFrame) -> Split:
         .when(share.isNull() | (share < 0), F.lit("bad_share"))
         .when(person & (F.coalesce(field(f, 33), F.lit("")) == ""), F.lit("no_person_key"))
     )
-    tagged = df.withColumn("reason", reason)
-    return Split(
-        tagged.where(F.col("reason").isNull()).drop("reason"),
-        tagged.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason"),
-    )
+    return df.withColumn("reason", reason)
+
+
+def split_investment_lines(dump: DataFrame) -> Split:
+    """Good investment lines as an ``f`` field array, and bad ones with the first reason."""
+    return _split(tag_investment_lines(dump))
 
 
-def investments(good_lines: DataFrame, scheme: str = "hash") -> DataFrame:
+def investments(good_lines: DataFrame, scheme: str = "hash", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed investor records from good investment lines, with investor key and ids.
 
     The investor key is field 33 for a person, else the MD5 hex of the name
     (field 4) followed by the registration code (field 3).  ``scheme`` picks the
-    id scheme (``hash`` or ``legacy``).
+    id scheme (``hash`` or ``legacy``), and ``keep`` names columns to keep as they are.
     """
     f = F.col("f")
     person = is_person_type(field(f, 5))
     org_key = F.concat(F.md5(F.coalesce(field(f, 4), F.lit(""))), F.coalesce(field(f, 3), F.lit("")))
     key = F.when(person, field(f, 33)).otherwise(org_key)
     return good_lines.select(
+        *keep,
         field(f, 1).alias("company_key"),
         decimal_value(field(f, 2)).alias("weight"),
         nullif_empty(field(f, 3)).alias("org_code"),

@@ -49,6 +49,26 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """``(folder, file pattern)`` by which a stream reads the table at ``path``, a file or a folder of files."""
+    fs, p = _fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return path, "*.parquet"
+    folder, _, name = path.rpartition("/")
+    return folder, name
+
+
+def delivery_key(spark: SparkSession, *paths: str) -> str:
+    """A digest that stays the same while files are added to the tables at ``paths``, and changes if their
+    first files are replaced.  It names the folder where a stream over them keeps its progress."""
+    digest = hashlib.sha256()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        first = min((s for s in fs.listStatus(p) if s.isFile() and s.getLen()), key=lambda s: s.getPath().getName())
+        digest.update(f"{path} {first.getPath().getName()} {first.getLen()} {first.getModificationTime()};".encode())
+    return digest.hexdigest()[:16]
+
+
 class RoundStore:
     """Round-by-round state of an iterative job under one root folder."""
 

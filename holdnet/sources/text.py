@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdnet.sources.registry import decimal_value
 from holdnet.sources.storage import read_current, write_version
 
 
@@ -38,7 +39,7 @@ def parse_graph_text(lines: DataFrame) -> DataFrame:
 
 
 # Readers for space-separated graph files: ``id type``, ``src dst weight``, ``src dst code``.
-# A short line or a field that is not a number is a bad row: ``on_bad='fail'`` raises,
+# A short line, a field that is not a number or a negative share is a bad row: ``on_bad='fail'`` raises,
 # ``'drop'`` leaves it out.  Both run as one pass over the lines.
 
 _LAYOUTS = {
@@ -52,10 +53,15 @@ def parse_space_lines(lines: DataFrame, layout: str) -> DataFrame:
     """Typed columns from ``value`` lines plus ``_bad`` (true for an unusable line)."""
     cols = _LAYOUTS[layout]
     parts = F.split(F.col("value"), " ")
-    typed = [F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(cols)]
-    bad = (F.size(parts) < len(cols)) | F.array_contains(
-        F.array(*[F.get(parts, i).try_cast(t).isNull() for i, (_, t) in enumerate(cols)]), True
-    )
+
+    def value(i: int, kind: str) -> Column:
+        if kind != "double":
+            return F.get(parts, i).try_cast(kind)
+        share = decimal_value(F.get(parts, i))
+        return F.when(share >= 0, share)
+
+    typed = [value(i, kind).alias(name) for i, (name, kind) in enumerate(cols)]
+    bad = F.array_contains(F.array(*[value(i, kind).isNull() for i, (_, kind) in enumerate(cols)]), True)
     return lines.select(*typed, bad.alias("_bad"))
 
 

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdnet.plans.registry import investment_edges
+from holdnet.session import durable_root
 from holdnet.sources.registry import investments, split_investment_lines
+from holdnet.sources.storage import delivery_key, stream_source
+from holdnet.sources.tables import table_path
 
 DUMP_SCHEMA = "value string"
 
@@ -64,8 +67,7 @@ def stream_investment_edges(
 
 
 def stream_investment_edges_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    from holdnet.session import new_work_dir
-
-    return stream_investment_edges(
-        spark, data_dir, new_work_dir(spark, "investment-feed"), file_glob="investment_dump.parquet"
-    )
+    """All edges so far.  Progress is kept, so a later call only takes what has arrived since."""
+    key = delivery_key(spark, table_path(data_dir, "investment_dump"))
+    folder, files = stream_source(spark, table_path(data_dir, "investment_dump"))
+    return stream_investment_edges(spark, folder, f"{durable_root(spark)}/holdnet/investment-feed/{key}", file_glob=files)

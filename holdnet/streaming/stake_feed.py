@@ -6,7 +6,8 @@ batch writes only its own winners, so its cost follows the batch, not the
 table; every ``compact_every`` batches the layer is folded into a snapshot.
 The layer as of now is the snapshot plus the later batch files, reduced to one
 winner per pair.  The current stake table is the base stakes with that layer
-applied.  Because each pair keeps its latest effect time, a late change never
+applied; if a table is named, every batch publishes it there as a new version, so
+plain readers see each batch once it is done.  Because each pair keeps its latest effect time, a late change never
 overrides a newer one; because picking a winner is idempotent, a redelivered
 change id or a batch replayed after a restart changes nothing.  Progress lives
 in the stream's checkpoint folder, so a restart resumes after the last
@@ -22,7 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdnet.plans.changes import bad_change_reason, merge_winners, unique_changes, winning_changes
-from holdnet.sources.storage import exists, list_children
+from holdnet.session import durable_root
+from holdnet.sources.storage import (
+    current_version,
+    delivery_key,
+    exists,
+    list_children,
+    read_current,
+    stream_source,
+    write_version,
+)
+from holdnet.sources.tables import read_table, table_path
 
 CHANGE_SCHEMA = (
     "change_id long, src long, dst long, op string, weight double, changed_at timestamp, received_at timestamp"
@@ -84,17 +95,28 @@ def start_stake_feed(
     available_now: bool = True,
     file_glob: str = "*.parquet",
     compact_every: int = 20,
+    base_stakes: DataFrame | None = None,
+    table_root: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream over the Parquet change files at ``source_path``."""
+    """Start the stream over the Parquet change files at ``source_path``.
+
+    With ``base_stakes``, the shareholdings before the first change, and ``table_root``, the merged
+    shareholdings are published there after every batch.  That writes the whole table, so a busy feed
+    should take many files per batch.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        fold_batch(spark, batch, layer_root, quarantine_root, batch_id, compact_every)
+        if table_root is not None:
+            write_version(current_stakes(spark, base_stakes, layer_root), table_root)
+
     stream = (
         spark.readStream.schema(CHANGE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", file_glob)
         .parquet(source_path)
     )
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: fold_batch(spark, df, layer_root, quarantine_root, batch_id, compact_every)
-    ).option("checkpointLocation", checkpoint_path)
+    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -120,7 +142,11 @@ def quarantined_changes(spark: SparkSession, quarantine_root: str) -> DataFrame:
 def stream_stake_changes(
     spark: SparkSession, stakes: DataFrame, source_dir: str, work_dir: str, file_glob: str = "*.parquet"
 ) -> DataFrame:
-    """Run the stream over every change file available in ``source_dir``; return the stakes."""
+    """Run the stream over the change files in ``source_dir`` that ``work_dir`` has no record of yet; return
+    the stake table ``work_dir/stakes``, which every batch brings up to date."""
+    table = f"{work_dir}/stakes"
+    if current_version(spark, table) is None:
+        write_version(stakes.select("src", "dst", "weight"), table)
     query = start_stake_feed(
         spark,
         source_dir,
@@ -128,19 +154,16 @@ def stream_stake_changes(
         f"{work_dir}/quarantine",
         f"{work_dir}/checkpoint",
         file_glob=file_glob,
+        base_stakes=stakes,
+        table_root=table,
     )
     query.awaitTermination()
-    return current_stakes(spark, stakes, f"{work_dir}/layer")
+    return read_current(spark, table)
 
 
 def stream_stake_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    from holdnet.session import new_work_dir
-    from holdnet.sources.tables import read_table
-
-    return stream_stake_changes(
-        spark,
-        read_table(spark, data_dir, "stakes"),
-        data_dir,
-        new_work_dir(spark, "stake-feed"),
-        file_glob="stake_changes.parquet",
-    )
+    """The stakes after all changes.  Progress is kept, so a later call only takes what has arrived since."""
+    key = delivery_key(spark, *(table_path(data_dir, name) for name in ("stakes", "stake_changes")))
+    folder, files = stream_source(spark, table_path(data_dir, "stake_changes"))
+    work = f"{durable_root(spark)}/holdnet/stake-feed/{key}"
+    return stream_stake_changes(spark, read_table(spark, data_dir, "stakes"), folder, work, file_glob=files)

@@ -37,6 +37,12 @@ def test_space_separated_readers(spark, tmp_path):
     good = tmp_path / "stakes.txt"
     good.write_text("1 2 0.5\n2 3 106.0\n")
     assert read_space_separated(spark, str(good), "stakes").count() == 2
+    # Made-up shares that are no usable decimal text.
+    good.write_text("1 2 0.5\n1 2 NaN\n1 2 -3\n1 2 0.5d\n1 2 Infinity\n1 2\n")
+    assert [tuple(r) for r in read_space_separated(spark, str(good), "stakes", on_bad="drop").collect()] == [(1, 2, 0.5)]
+    ids = tmp_path / "ids.txt"
+    ids.write_text("7 100\n8 101\n9\n")
+    assert sorted(map(tuple, read_space_separated(spark, str(ids), "vertices", on_bad="drop").collect())) == [(7, 100), (8, 101)]
 
 
 def test_relation_graph_export_replaces(spark, tmp_path):

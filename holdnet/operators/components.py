@@ -17,12 +17,22 @@ resumes after a stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdnet.sources.storage import RoundStore
 
 
+def computed_key(name: str) -> Column:
+    """The column ``name`` as the outcome of an expression, for a grouped table that joins on its own key.
+
+    A table grouped by its key already lies divided by it, so Spark joins it where it is, and then can't
+    split a key that very many rows of the other side share.  It doesn't see through the expression, so it
+    divides the small grouped table once more and is free to split the other side.
+    """
+    return F.bitwise_not(F.bitwise_not(F.col(name)))
+
+
 def canonical_edges(edges: DataFrame) -> DataFrame:
     """Undirected ``(x, y)`` with ``x > y``, self-loops dropped, each pair once."""
     return (
@@ -35,10 +45,10 @@ def canonical_edges(edges: DataFrame) -> DataFrame:
 def star_round(e: DataFrame) -> DataFrame:
     """One large-star then small-star pass."""
     mins = e.groupBy("x").agg(F.min("y").alias("my"))
-    linked = e.join(mins.select(F.col("x").alias("y"), "my"), "y", "left")
+    linked = e.join(mins.select(computed_key("x").alias("y"), "my"), "y", "left")
     large = linked.select("x", F.coalesce("my", "y").alias("y")).distinct()
     m2 = large.groupBy("x").agg(F.min("y").alias("m"))
-    leaves = large.join(m2, "x").select(F.col("y").alias("x"), F.col("m").alias("y"))
+    leaves = large.join(m2.select(computed_key("x").alias("x"), "m"), "x").select(F.col("y").alias("x"), F.col("m").alias("y"))
     small = leaves.where(F.col("x") != F.col("y")).unionByName(m2.select("x", F.col("m").alias("y")))
     return small.distinct()
 
@@ -47,7 +57,7 @@ def is_star_forest(e: DataFrame) -> bool:
     """True when every vertex has one edge and every edge's smaller end is a root."""
     deg = e.groupBy("x").agg(F.count(F.lit(1)).alias("d"))
     multi = deg.where(F.col("d") > 1).select(F.col("x").alias("k"))
-    nonroot = e.join(deg.select(F.col("x").alias("y")), "y", "left_semi").select(F.col("x").alias("k"))
+    nonroot = e.join(deg.select(computed_key("x").alias("y")), "y", "left_semi").select(F.col("x").alias("k"))
     return multi.unionByName(nonroot).limit(1).count() == 0
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdnet.functions.codes import MEMBERSHIP_RELATIONS, group_type_code_of_kind, type_code_of_kind
 from holdnet.operators.bridges import bridges
-from holdnet.operators.components import connected_components
+from holdnet.operators.components import computed_key, connected_components
 from holdnet.operators.vertices import dedupe_vertices, subgraph
 from holdnet.session import durable_root, new_work_dir
 from holdnet.sources.storage import RoundStore, close_run, open_run, read_current, stored, write_version
@@ -189,6 +189,7 @@ def faction_member_counts(spark: SparkSession, relations: DataFrame, seeds: Data
 
 def component_table(comp: DataFrame) -> DataFrame:
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = sizes.withColumn("component_id", computed_key("component_id"))
     return comp.join(sizes, "component_id").select("id", "component_id", "component_size")
 
 

@@ -28,7 +28,7 @@ from holdnet.llm.storage import read_table
 
 END = 1  # the token that ends each document
 _RECIPROCALS = 32
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS = 3 << 19
 _RUN = 1 << 22  # characters that are tokenised together
 _PART_SHIFT = 33
 _ROWS = 2048
@@ -57,16 +57,26 @@ class WordTokens:
         self.number = {"\n": 0}
         self.ids, self.sizes = np.array([END], dtype="<u4"), np.ones(1, dtype=np.int64)
 
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # All words are encoded as one text, with a special token between them that is then taken out.
+        between, token = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        ids = np.array(self._encoded([token.content.join(words)])[0], dtype="<u4")
+        cuts = np.flatnonzero(ids == between)
+        if len(cuts) == len(words) - 1:
+            sizes = np.diff(cuts, prepend=-1, append=len(ids)) - 1
+            ids = ids[ids != between]
+        else:  # A word holds the special token itself.
+            found = self._encoded(words)
+            sizes, ids = np.array([len(f) for f in found]), np.fromiter(chain.from_iterable(found), "<u4")
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum()))
         self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """For each text its ids and the end token."""
-        split = [[*text.replace("\n", " ").split(" "), "\n"] for text in texts]
+        split = [(text.replace("\n", " ") + " \n").split(" ") for text in texts]
         words = list(chain.from_iterable(split))
         if len(self.number) > _KNOWN_WORDS:
             self._forget()

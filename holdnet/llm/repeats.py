@@ -1,15 +1,17 @@
 """Removal of passages that occur earlier in the corpus.
 
 Every byte covered by a 100-byte string that also starts earlier goes.  To find such strings without
-sorting all suffixes, each one is filed under an anchor: of all its 24-byte grams the one with the
+sorting all suffixes, each one is filed under an anchor: of all its 48-byte grams the one with the
 smallest hash (winnowing; Schleimer, Wilkerson and Aiken, 2003).  Equal strings have equal anchors.
 Neighbouring strings mostly share theirs, and such a stretch is one row.
 
-1. Anchors that occur once are sorted out with a bit map of fixed size.
-2. The other stretches meet by anchor.  Of equal stretches all but the first are repeats, and the
-   first ones are compared string by string.  Under an anchor with very many stretches, strings
-   meet by their own hash instead, so that many tasks share them.
+1. Bit maps of fixed size tell which anchors have several stretches, and which have different ones.
+2. Equal stretches meet by their hash.  All but the first are repeats.  First stretches are taken
+   apart where others with their anchor differ, and their strings meet by hash in the same way.
 3. The repeated spans of each document are cut out of its text.
+
+Where rows meet, only the earliest goes on, and tasks settle what they can before they send rows.
+So a passage that very many documents share costs each task a few rows.
 """
 
 from __future__ import annotations
@@ -19,29 +21,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.llm.storage import read_table, stored
-from holdnet.llm.words import byte_sums, mixed, span_hashes, text_blocks
+from holdnet.llm.words import byte_sums, mixed, span_hashes, spans_hashes, text_blocks
 
-_GRAM = 24
+_GRAM = 48
 _PIECE = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
 _MAP_WORDS = 1 << 21  # of 63 bits
-_TOGETHER = 1 << 20  # strings that are compared at once
+_SLOTS = 1 << 16  # places that a task remembers
+_MEETING = "anchor long, value long, doc_id long, start long, end long, settled boolean"
 
 
 def _stretches(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``(bytes, anchors, texts, offsets in text, starts, ends)`` of the stretches of strings with
-    one anchor; starts and ends are byte positions in ``bytes``."""
+    """``(bytes, anchors, hashes, texts, offsets in text, starts, ends)`` of the stretches of strings
+    with one anchor; starts and ends are byte positions in ``bytes``."""
     reach = length - _GRAM + 1
     for row, data, bounds in text_blocks(column):
         for begin in range(0, max(1, len(data) - length + 1), _PIECE):
             part = data[begin : begin + _PIECE + length - 1]
             if len(part) < length:
                 continue
-            grams = span_hashes(byte_sums(part), _GRAM)
+            sums = byte_sums(part)
+            grams = span_hashes(sums, _GRAM)
             least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
             width = 1
             while width < reach:
@@ -57,174 +61,215 @@ def _stretches(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]
             stop = np.append(edge[1:], len(key))
             kept = whole[edge]
             edge, stop = edge[kept], stop[kept]
-            yield part, grams[place[edge]], row + text[edge], at[edge] - bounds[text[edge]], edge, stop + length - 1
+            stop += length - 1
+            anchors, hashes = grams[place[edge]].view(np.int64), spans_hashes(sums, edge, stop).view(np.int64)
+            yield part, anchors, hashes, row + text[edge], at[edge] - bounds[text[edge]], edge, stop
 
 
-def _repeated_anchors(docs: DataFrame, length: int, crowded: int) -> np.ndarray:
-    """Two bit maps: of every anchor with two or more stretches, and of those with over ``crowded``.
+def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
+    """Two bit maps: of every anchor with two or more stretches, and of those whose stretches differ.
     Each holds few others."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, keys, *_ in _stretches(batch.column(1), length):
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["anchor"])
+            for _, anchor, value, *_ in _stretches(batch.column(1), length):
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(value)], ["anchor", "value"])
 
-    found = docs.mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = docs.mapInArrow(anchors, "anchor long, value long").groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
     bit = F.expr("shiftleft(1L, cast(pmod(shiftright(anchor, 32), 63) as int))")
-    words = found.groupBy(F.pmod("anchor", F.lit(_MAP_WORDS)).alias("word")).agg(
-        F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("n") > crowded, bit).otherwise(F.lit(0).cast("long"))).alias("crowded")
+    words = found.where("n > 1").groupBy(F.pmod("anchor", F.lit(_MAP_WORDS)).alias("word")).agg(
+        F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("low") < F.col("high"), bit).otherwise(F.lit(0).cast("long"))).alias("differ")
     )
     table = np.zeros((2, _MAP_WORDS), dtype=np.int64)
     rows = words.toArrow()
-    table[:, rows["word"].to_numpy()] = rows["bits"].to_numpy(), rows["crowded"].to_numpy()
+    table[:, rows["word"].to_numpy()] = rows["shared"].to_numpy(), rows["differ"].to_numpy()
     return table
 
 
-def _strings(rows: list[tuple], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(hash, doc_id, start, stretch number)`` of all strings in stretches ``(doc_id, start, bytes)``."""
-    sizes = np.array([len(r[2]) - length + 1 for r in rows])
-    data = np.frombuffer(b"".join(r[2] for r in rows), dtype=np.uint8)
-    hashes = span_hashes(byte_sums(data), length)
-    first = np.concatenate([[0], np.cumsum(sizes + length - 1)[:-1]])
-    owner = np.repeat(np.arange(len(rows)), sizes)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return hashes[first[owner] + inside], np.array([r[0] for r in rows])[owner], np.array([r[1] for r in rows])[owner] + inside, owner
-
-
-def _compared(rows: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
-    """``(doc_id, start, end)`` of what occurs earlier, among stretches ``(doc_id, start, bytes)``."""
-    value, doc, start, owner = _strings(rows, length)
-    order = np.lexsort((start, doc, value))
-    fresh = np.diff(value[order], prepend=~value[order[:1]]) != 0
-    leader = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
-    again = np.zeros(len(order), dtype=bool)
-    again[order] = (doc[order] != doc[leader]) | (start[order] != start[leader])
-    places = np.flatnonzero(again)
-    if len(places):
-        breaks = np.flatnonzero((np.diff(places) != 1) | (np.diff(owner[places]) != 0)) + 1
-        for run in np.split(places, breaks):
-            yield int(doc[run[0]]), int(start[run[0]]), int(start[run[-1]]) + length
+class _Earliest:
+    """Finds repeats among the rows that a task sees.
 
+    Of the rows with one ``(anchor, value)`` the one with the smallest ``(doc_id, start)`` is the
+    first.  A table of fixed size remembers first rows.  Its last entry is always the last key seen,
+    so if rows come in the order of all four columns, every repeat is found.
+    """
 
-def _repeated_spans(length: int):
-    """Takes ``(anchor, stretch, doc_id, start)`` in this order, all of an anchor in one partition."""
+    def __init__(self) -> None:
+        self._seen = np.full((4, _SLOTS), np.iinfo(np.int64).max)
+
+    def split(self, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(firsts, repeats)``: row numbers.  Rows at the place of a first one are in neither."""
+        order = np.lexsort(columns[::-1])
+        rows = np.stack([c[order] for c in columns])
+        fresh = np.ones(len(order), dtype=bool)
+        fresh[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+        leader = rows[2:, np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+        slot = (rows[0] ^ rows[1]) & (_SLOTS - 1)
+        seen = self._seen[:, slot]
+        earlier = (seen[2] < leader[0]) | ((seen[2] == leader[0]) & (seen[3] <= leader[1]))
+        known = (seen[:2] == rows[:2]).all(axis=0) & earlier
+        again = (rows[2:] != np.where(known, seen[2:], leader)).any(axis=0)
+        first = fresh & ~known
+        self._seen[:, slot[first]] = rows[:, first]
+        return order[first], order[again]
+
+
+def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans with those that touch or overlap made one."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    shift = np.cumsum(np.diff(doc, prepend=doc[:1]) != 0) << 40
+    reach = np.maximum.accumulate(end + shift)
+    fresh = np.ones(len(doc), dtype=bool)
+    fresh[1:] = (start + shift)[1:] > reach[:-1]
+    fresh[1:] |= doc[1:] != doc[:-1]
+    last = np.append(np.flatnonzero(fresh)[1:], len(doc)) - 1
+    return doc[fresh], start[fresh], (reach - shift)[last] if len(doc) else end
+
+
+def _meeting(anchor, value, doc, start, end, settled: bool, stretch: list | None = None) -> pa.RecordBatch:
+    arrays = [pa.array(c, pa.int64()) for c in (anchor, value, doc, start, end)] + [pa.array(np.full(len(doc), settled))]
+    names = ["anchor", "value", "doc_id", "start", "end", "settled"]
+    if stretch is not None:
+        arrays, names = [*arrays, pa.array(stretch, pa.binary())], [*names, "stretch"]
+    return pa.RecordBatch.from_arrays(arrays, names)
+
+
+def _spread(doc: np.ndarray, start: np.ndarray, end: np.ndarray, stretch: bool = False) -> pa.RecordBatch:
+    """Settled spans, under keys that spread them over all tasks."""
+    doc, start, end = _joined(doc, start, end)
+    return _meeting(mixed((doc ^ start).view(np.uint64)).view(np.int64), start, doc, start, end, True, [None] * len(doc) if stretch else None)
+
+
+def _open_rows(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """``(columns of settled spans, columns of the other rows, row numbers of these)``."""
+    columns = [batch.column(k).to_numpy() for k in range(5)]
+    settled = batch.column(5).to_numpy(zero_copy_only=False)
+    rows = np.flatnonzero(~settled)
+    return [c[settled] for c in columns[2:]], [c[rows] for c in columns], rows
+
+
+def _repeated_stretches(length: int):
+    """Settles equal stretches; gives the strings of the first ones whose anchor has others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, strings, before, out = [], 0, (None, None, None, None), []
-
-        def batch_of(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
-            columns = list(zip(*spans)) or [[]] * 3
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
-
+        stretches, strings = _Earliest(), _Earliest()
         for batch in batches:
-            for anchor, stretch, doc_id, start in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != before[0] and strings > _TOGETHER:
-                    out.extend(_compared(waiting, length))
-                    waiting, strings = [], 0
-                if (anchor, stretch) != before[:2]:
-                    before = (anchor, stretch, doc_id, start)
-                    waiting.append((doc_id, start, stretch))
-                    strings += len(stretch) - length + 1
-                elif (doc_id, start) != before[2:]:
-                    out.append((doc_id, start, start + len(stretch)))
-            yield batch_of(out)
-            out = []
-        yield batch_of(list(_compared(waiting, length)) if waiting else [])
+            spans, (anchor, value, doc, start, end), rows = _open_rows(batch)
+            first, again = stretches.split(anchor, value, doc, start)
+            done = [[a, b[again]] for a, b in zip(spans, (doc, start, end))]
+            texts = batch.column(6).take(pa.array(rows[first])).to_pylist()
+            held = np.array([t is not None for t in texts], dtype=bool)
+            if held.any():
+                first, data = first[held], np.frombuffer(b"".join(t for t in texts if t is not None), dtype=np.uint8)
+                sizes = (end - start)[first] - length + 1
+                owner = np.repeat(first, sizes)
+                inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                skipped = np.repeat(np.arange(len(first)) * (length - 1), sizes)
+                hashes = span_hashes(byte_sums(data), length)[np.arange(len(owner)) + skipped].view(np.int64)
+                columns = anchor[owner], hashes, doc[owner], start[owner] + inside
+                one, more = strings.split(*columns)
+                yield _meeting(*(c[one] for c in columns), columns[3][one] + length, False)
+                for part, column in zip(done, (columns[2], columns[3], columns[3] + length)):
+                    part.append(column[more])
+            yield _spread(*(np.concatenate(part) for part in done))
 
     return run
 
 
-def _crowded_spans(found: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, start, end)`` of what occurs earlier, among the stretches of crowded anchors.
-
-    The first place of each stretch and string is a minimum that tasks work out in part before they
-    exchange rows.  Whatever stands elsewhere is a repeat; places differ, so no key is common.
-    """
-    found = stored(found.withColumn("same", F.xxhash64("stretch")), "crowded-stretches")
-    first = F.min(F.struct("doc_id", "start", "stretch")).alias("first")
-    firsts = stored(found.groupBy("anchor", "same").agg(first).select("anchor", "same", "first.*"), "first-stretches")
-    copies = found.join(firsts, ["doc_id", "start", "anchor", "same"], "left_anti").select(
-        "doc_id", "start", (F.col("start") + F.octet_length("stretch")).alias("end")
+def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    strings = _Earliest()
+    for batch in batches:
+        spans, (anchor, value, doc, start, end), _ = _open_rows(batch)
+        _, again = strings.split(anchor, value, doc, start)
+        found = _joined(*(np.concatenate([a, b[again]]) for a, b in zip(spans, (doc, start, end))))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["doc_id", "start", "end"])
+
+
+def _spans_of_documents(spans: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, parts)``: single strings as bits, one number for 63 places, so that the list of a
+    very long document stays short."""
+    single = F.col("end") - F.col("start") == length
+    bit = F.expr("shiftleft(1L, cast(start % 63 as int))")
+    parts = spans.groupBy("doc_id", F.expr("start div 63").alias("part")).agg(
+        F.bit_or(F.when(single, bit)).alias("bits"), F.collect_set(F.when(~single, F.struct("start", "end"))).alias("spans")
     )
+    return parts.groupBy("doc_id").agg(F.collect_list(F.struct("part", "bits", "spans")).alias("parts"))
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _removed(parts: list[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(starts, ends)`` of the maximal runs that ``parts`` cover."""
+    pairs = np.array([(s["start"], s["end"]) for p in parts for s in p["spans"]], dtype=np.int64).reshape(-1, 2)
+    base = np.array([p["part"] * 63 for p in parts], dtype=np.int64)
+    bits = np.array([p["bits"] or 0 for p in parts], dtype="<i8")
+    row, place = np.nonzero(np.unpackbits(bits.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    start = np.concatenate([pairs[:, 0], base[row] + place])
+    end = np.concatenate([pairs[:, 1], base[row] + place + length])
+    return _joined(np.zeros(len(start), dtype=np.int64), start, end)[1:]
+
+
+def _cut(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                value, doc, start, _ = _strings(list(zip(*(c.to_pylist() for c in batch.columns))), length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(value.view(np.int64)), pa.array(doc), pa.array(start)], ["string", "doc_id", "start"]
-                )
-
-    placed = firsts.select("doc_id", "start", "stretch").mapInArrow(strings, "string long, doc_id long, start long")
-    leaders = placed.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("string", "first.*")
-    again = placed.join(leaders, ["string", "doc_id", "start"], "left_anti")
-    run = F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))
-    runs = again.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), (F.max("start") + length).alias("end")
-    )
-    return copies.union(runs.select("doc_id", "start", "end"))
+            out = []
+            for doc_id, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
+                data, kept, at, removed = (text or "").encode(), [], 0, 0
+                starts, ends = _removed(parts or [], length)
+                for start, end in zip(starts.tolist(), ends.tolist()):
+                    kept.append(data[at:start])
+                    removed += end - start
+                    at = end
+                kept = b"".join([*kept, data[at:]])
+                out.append((doc_id, len(data), removed, len(starts), hashlib.sha256(kept).hexdigest(), kept))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+            columns = list(zip(*out)) or [[]] * 6
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
+    return run
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            data, kept, at, removed, runs = (text or "").encode(), [], 0, 0, 0
-            end = -1
-            for span in sorted((s["start"], s["end"]) for s in spans or []):
-                if span[0] > end:
-                    runs += 1
-                    kept.append(data[at : span[0]])
-                    end = span[0]
-                removed += max(0, span[1] - end)
-                at = end = max(end, span[1])
-            kept = b"".join([*kept, data[at:]])
-            out.append((doc_id, len(data), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-        columns = list(zip(*out)) or [[]] * 6
-        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-
-def remove_repeats(docs: DataFrame, length: int = 100, crowded: int = 4096) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept)`` per row of ``docs(doc_id, text)``.
 
     Documents are in the order of their ids, and texts are UTF-8 bytes.  ``kept`` is what is left
     once every byte is gone that is covered by a string of ``length`` bytes which also starts
     earlier; a cut may fall inside a character.  Strings are judged on the input and never cross
-    documents.  Null is empty.  Rows repeated under one id don't count as earlier text for each
-    other.  Rows without an id are left out.  Anchors with over ``crowded`` stretches are shared by
-    many tasks; the result is the same.
+    documents.  Null is empty, and an empty table gives an empty one.  Rows repeated under one id
+    don't count as earlier text for each other.  Rows without an id are left out, and so are further
+    columns of ``docs``.  Strings are compared by two 64-bit hashes.
     """
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    anchors = _repeated_anchors(rows, length, crowded)
-    shared = docs.sparkSession.sparkContext.broadcast(anchors)
+    anchors = docs.sparkSession.sparkContext.broadcast(_shared_anchors(rows, length))
 
-    def candidates(batches: Iterator[pa.RecordBatch], many: bool = False) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = _Earliest()
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for data, keys, text, offset, start, end in _stretches(batch.column(1), length):
-                signed = keys.view(np.int64)
-                repeated, full = (shared.value[:, signed % _MAP_WORDS] >> ((signed >> 32) % 63)) & 1 == 1
-                held = repeated & (full == many)
+            for data, *columns in _stretches(batch.column(1), length):
+                word, bit = columns[0] % _MAP_WORDS, (columns[0] >> 32) % 63
+                held = (anchors.value[0, word] >> bit) & 1 == 1
+                anchor, value, text, offset, start, end = (c[held] for c in columns)
+                differ = (anchors.value[1, word[held]] >> bit[held]) & 1 == 1
+                doc = ids[text]
+                first, again = earliest.split(anchor, value, doc, offset)
                 bytes_ = data.tobytes()
-                stretches = [bytes_[a:b] for a, b in zip(start[held].tolist(), end[held].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed[held]), pa.array(stretches, pa.binary()), pa.array(ids[text[held]]), pa.array(offset[held])],
-                    ["anchor", "stretch", "doc_id", "start"],
-                )
-
-    order = ["anchor", "stretch", "doc_id", "start"]
-    columns = "anchor long, stretch binary, doc_id long, start long"
-    found = rows.mapInArrow(candidates, columns)
-    spans = found.repartition("anchor").sortWithinPartitions(*order).mapInArrow(
-        _repeated_spans(length), "doc_id long, start long, end long"
-    )
-    if anchors[1].any():
-        spans = spans.union(_crowded_spans(rows.mapInArrow(lambda batches: candidates(batches, many=True), columns), length))
-    cuts = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
-    return rows.join(cuts, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+                stretches = [bytes_[a:b] if d else None for a, b, d in zip(*(c[first].tolist() for c in (start, end, differ)))]
+                stop = offset + end - start
+                yield _meeting(*(c[first] for c in (anchor, value, doc, offset, stop)), False, stretches)
+                yield _spread(doc[again], offset[again], stop[again], True)
+
+    def met(found: DataFrame) -> DataFrame:
+        return found.repartition("anchor", "value").sortWithinPartitions("anchor", "value", "doc_id", "start")
+
+    stretches = met(rows.mapInArrow(candidates, f"{_MEETING}, stretch binary"))
+    strings = met(stretches.mapInArrow(_repeated_stretches(length), _MEETING))
+    spans = strings.mapInArrow(_repeated_strings, "doc_id long, start long, end long")
+    cuts = stored(_spans_of_documents(spans, length), "repeated-spans")
+    return rows.join(cuts, "doc_id", "left").select("doc_id", "text", "parts").mapInArrow(
+        _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
 

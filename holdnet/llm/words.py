@@ -88,11 +88,16 @@ def span_hashes(total: np.ndarray, length: int) -> np.ndarray:
     return mixed((total[length:] - total[:-length]) * _Powers.down[: len(total) - length])
 
 
+def spans_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans from ``starts`` to ``ends``."""
+    return mixed((total[ends] - total[starts]) * _Powers.down[starts])
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """``(hash of each word, word bounds of each text)``."""
     starts, ends, word_bounds = word_spans(data, bounds, gaps)
     total = byte_sums(_LOWER[data])
-    return mixed((total[ends] - total[starts]) * _Powers.down[starts]), word_bounds
+    return spans_hashes(total, starts, ends), word_bounds
 
 
 def joined_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -6,9 +6,10 @@ smallest hash (winnowing; Schleimer, Wilkerson and Aiken, 2003).  Equal strings
 Neighbouring strings mostly share theirs, and such a stretch is one row.
 
 1. Bit maps of fixed size tell which anchors have several stretches, and which have different ones.
-2. Equal stretches meet by their hash.  All but the first are repeats.  First stretches are taken
-   apart where others with their anchor differ, and their strings meet by hash in the same way.
-3. The repeated spans of each document are cut out of its text.
+2. Equal stretches meet by their hash.  All but the first are repeats.
+3. First stretches are taken apart where others with their anchor differ.  Their strings get longer
+   anchors in the same way, and those whose anchor is shared meet by hash.
+4. The repeated spans of each document are cut out of its text.
 
 Where rows meet, only the earliest goes on, and tasks settle what they can before they send rows.
 So a passage that very many documents share costs each task a few rows.
@@ -21,18 +22,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.llm.storage import read_table, stored
 from holdnet.llm.words import byte_sums, mixed, span_hashes, spans_hashes, text_blocks
 
 _GRAM = 48
+_LONG_REACH = 8  # long anchors are this much shorter than strings, less one
 _PIECE = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
 _MAP_WORDS = 1 << 21  # of 63 bits
 _SLOTS = 1 << 16  # places that a task remembers
-_MEETING = "anchor long, value long, doc_id long, start long, end long, settled boolean"
+_PLACES = "anchor value doc_id start end"
+
+
+def _least_places(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """Where the smallest of every ``reach`` neighbouring hashes stands."""
+    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
+    width = 1
+    while width < reach:
+        step = min(width, reach - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return (least & _PLACE).astype(np.int64)
 
 
 def _stretches(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -46,13 +60,7 @@ def _stretches(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]
                 continue
             sums = byte_sums(part)
             grams = span_hashes(sums, _GRAM)
-            least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
-            width = 1
-            while width < reach:
-                step = min(width, reach - width)
-                least = np.minimum(least[:-step], least[step:])
-                width += step
-            place = (least & _PLACE).astype(np.int64)
+            place = _least_places(grams, reach)
             at = np.arange(len(place)) + begin
             text = np.searchsorted(bounds, at, "right") - 1
             whole = at + length <= bounds[text + 1]
@@ -78,16 +86,27 @@ def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
     found = docs.mapInArrow(anchors, "anchor long, value long").groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
     )
+    return _bit_maps(found.where("n > 1"), [F.lit(True), F.col("low") < F.col("high")])
+
+
+def _bit_maps(anchors: DataFrame, tests: list[Column]) -> np.ndarray:
+    """For each test a bit map of the anchors that pass it."""
     bit = F.expr("shiftleft(1L, cast(pmod(shiftright(anchor, 32), 63) as int))")
-    words = found.where("n > 1").groupBy(F.pmod("anchor", F.lit(_MAP_WORDS)).alias("word")).agg(
-        F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("low") < F.col("high"), bit).otherwise(F.lit(0).cast("long"))).alias("differ")
+    none = F.lit(0).cast("long")
+    words = anchors.groupBy(F.pmod("anchor", F.lit(_MAP_WORDS)).alias("word")).agg(
+        *[F.bit_or(F.when(test, bit).otherwise(none)).alias(f"map{k}") for k, test in enumerate(tests)]
     )
-    table = np.zeros((2, _MAP_WORDS), dtype=np.int64)
+    table = np.zeros((len(tests), _MAP_WORDS), dtype=np.int64)
     rows = words.toArrow()
-    table[:, rows["word"].to_numpy()] = rows["shared"].to_numpy(), rows["differ"].to_numpy()
+    for k in range(len(tests)):
+        table[k, rows["word"].to_numpy()] = rows[f"map{k}"].to_numpy()
     return table
 
 
+def _marked(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    return (table[anchors % _MAP_WORDS] >> ((anchors >> 32) % 63)) & 1 == 1
+
+
 class _Earliest:
     """Finds repeats among the rows that a task sees.
 
@@ -129,63 +148,95 @@ def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return doc[fresh], start[fresh], (reach - shift)[last] if len(doc) else end
 
 
-def _meeting(anchor, value, doc, start, end, settled: bool, stretch: list | None = None) -> pa.RecordBatch:
-    arrays = [pa.array(c, pa.int64()) for c in (anchor, value, doc, start, end)] + [pa.array(np.full(len(doc), settled))]
-    names = ["anchor", "value", "doc_id", "start", "end", "settled"]
-    if stretch is not None:
-        arrays, names = [*arrays, pa.array(stretch, pa.binary())], [*names, "stretch"]
-    return pa.RecordBatch.from_arrays(arrays, names)
+def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names.split())
 
 
-def _spread(doc: np.ndarray, start: np.ndarray, end: np.ndarray, stretch: bool = False) -> pa.RecordBatch:
-    """Settled spans, under keys that spread them over all tasks."""
-    doc, start, end = _joined(doc, start, end)
-    return _meeting(mixed((doc ^ start).view(np.uint64)).view(np.int64), start, doc, start, end, True, [None] * len(doc) if stretch else None)
+def _with_stretch(rows: pa.RecordBatch, settled: bool, stretches: pa.Array | None = None) -> pa.RecordBatch:
+    more = [pa.array(np.full(len(rows), settled)), pa.nulls(len(rows), pa.binary()) if stretches is None else stretches]
+    return pa.RecordBatch.from_arrays([*rows.columns, *more], [*rows.schema.names, "settled", "stretch"])
 
 
-def _open_rows(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """``(columns of settled spans, columns of the other rows, row numbers of these)``."""
-    columns = [batch.column(k).to_numpy() for k in range(5)]
-    settled = batch.column(5).to_numpy(zero_copy_only=False)
-    rows = np.flatnonzero(~settled)
-    return [c[settled] for c in columns[2:]], [c[rows] for c in columns], rows
+def _settled(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """Repeated spans, under keys that spread them over all tasks."""
+    doc, start, end = _joined(doc, start, end)
+    key = mixed((doc ^ start).view(np.uint64)).view(np.int64)
+    return _with_stretch(_batch(_PLACES, key, start, doc, start, end), True)
 
 
-def _repeated_stretches(length: int):
-    """Settles equal stretches; gives the strings of the first ones whose anchor has others."""
+def _repeated_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settles equal stretches and keeps the first ones that have to be taken apart."""
+    earliest = _Earliest()
+    for batch in batches:
+        settled = batch.column(5).to_numpy(zero_copy_only=False)
+        rows = np.flatnonzero(~settled)
+        columns = [batch.column(k).to_numpy() for k in range(5)]
+        first, again = earliest.split(*(c[rows] for c in columns[:4]))
+        done = np.concatenate([np.flatnonzero(settled), rows[again]])
+        yield _settled(*(c[done] for c in columns[2:]))
+        kept = batch.take(pa.array(rows[first]))
+        yield kept.filter(kept.column(6).is_valid())
+
+
+def _strings(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """``(long anchors, hashes, doc_ids, starts, places of the anchors)`` of all strings in the stretches."""
+    doc, start, stretch = (batch.column(k) for k in range(3))
+    data = np.frombuffer(b"".join(stretch.to_pylist()), dtype=np.uint8)
+    sizes = pc.binary_length(stretch).to_numpy().astype(np.int64) - length + 1
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(owner)) + owner * (length - 1)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    sums = byte_sums(data)
+    grams = span_hashes(sums, length - _LONG_REACH + 1)
+    place = _least_places(grams, _LONG_REACH)[at]
+    hashes = span_hashes(sums, length)[at].view(np.int64)
+    return grams[place].view(np.int64), hashes, doc.to_numpy()[owner], start.to_numpy()[owner] + inside, place
+
+
+def _repeated_strings(stretches: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, start, end)`` of the strings in ``stretches(doc_id, start, stretch)`` that occur earlier there."""
+
+    def long_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                anchors, *_, place = _strings(batch, length)
+                yield _batch("anchor", anchors[np.diff(place, prepend=-1) != 0])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches, strings = _Earliest(), _Earliest()
+    counts = stretches.mapInArrow(long_anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    shared = stretches.sparkSession.sparkContext.broadcast(_bit_maps(counts.where("n > 1"), [F.lit(True)]))
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = _Earliest()
+        for batch in batches:
+            if batch.num_rows:
+                *columns, _ = _strings(batch, length)
+                held = _marked(shared.value[0], columns[0])
+                columns = [c[held] for c in columns]
+                first, again = earliest.split(*columns)
+                names = "anchor value doc_id start again"
+                yield _batch(names, *(c[first] for c in columns), np.zeros(len(first), dtype=np.int64))
+                # Repeats have nobody left to meet, so they are dealt out by their places.
+                doc, start = columns[2][again], columns[3][again]
+                yield _batch(names, mixed((doc ^ start).view(np.uint64)).view(np.int64), start, doc, start, np.ones(len(doc), dtype=np.int64))
+
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = _Earliest()
         for batch in batches:
-            spans, (anchor, value, doc, start, end), rows = _open_rows(batch)
-            first, again = stretches.split(anchor, value, doc, start)
-            done = [[a, b[again]] for a, b in zip(spans, (doc, start, end))]
-            texts = batch.column(6).take(pa.array(rows[first])).to_pylist()
-            held = np.array([t is not None for t in texts], dtype=bool)
-            if held.any():
-                first, data = first[held], np.frombuffer(b"".join(t for t in texts if t is not None), dtype=np.uint8)
-                sizes = (end - start)[first] - length + 1
-                owner = np.repeat(first, sizes)
-                inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                skipped = np.repeat(np.arange(len(first)) * (length - 1), sizes)
-                hashes = span_hashes(byte_sums(data), length)[np.arange(len(owner)) + skipped].view(np.int64)
-                columns = anchor[owner], hashes, doc[owner], start[owner] + inside
-                one, more = strings.split(*columns)
-                yield _meeting(*(c[one] for c in columns), columns[3][one] + length, False)
-                for part, column in zip(done, (columns[2], columns[3], columns[3] + length)):
-                    part.append(column[more])
-            yield _spread(*(np.concatenate(part) for part in done))
+            columns = [c.to_numpy() for c in batch.columns]
+            known = columns[4] == 1
+            rows = np.flatnonzero(~known)
+            _, again = earliest.split(*(c[rows] for c in columns[:4]))
+            found = np.concatenate([np.flatnonzero(known), rows[again]])
+            doc, start = columns[2][found], columns[3][found]
+            yield _batch("doc_id start end", *_joined(doc, start, start + length))
 
-    return run
+    placed = stretches.mapInArrow(strings, "anchor long, value long, doc_id long, start long, again long")
+    return _met(placed).mapInArrow(repeats, "doc_id long, start long, end long")
 
 
-def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    strings = _Earliest()
-    for batch in batches:
-        spans, (anchor, value, doc, start, end), _ = _open_rows(batch)
-        _, again = strings.split(anchor, value, doc, start)
-        found = _joined(*(np.concatenate([a, b[again]]) for a, b in zip(spans, (doc, start, end))))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["doc_id", "start", "end"])
+def _met(rows: DataFrame) -> DataFrame:
+    """Rows with equal keys together, the earliest first."""
+    return rows.repartition("anchor", "value").sortWithinPartitions("anchor", "value", "doc_id", "start")
 
 
 def _spans_of_documents(spans: DataFrame, length: int) -> DataFrame:
@@ -249,24 +300,23 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for data, *columns in _stretches(batch.column(1), length):
-                word, bit = columns[0] % _MAP_WORDS, (columns[0] >> 32) % 63
-                held = (anchors.value[0, word] >> bit) & 1 == 1
+                held = _marked(anchors.value[0], columns[0])
                 anchor, value, text, offset, start, end = (c[held] for c in columns)
-                differ = (anchors.value[1, word[held]] >> bit[held]) & 1 == 1
+                differ = _marked(anchors.value[1], anchor)
                 doc = ids[text]
                 first, again = earliest.split(anchor, value, doc, offset)
                 bytes_ = data.tobytes()
                 stretches = [bytes_[a:b] if d else None for a, b, d in zip(*(c[first].tolist() for c in (start, end, differ)))]
                 stop = offset + end - start
-                yield _meeting(*(c[first] for c in (anchor, value, doc, offset, stop)), False, stretches)
-                yield _spread(doc[again], offset[again], stop[again], True)
-
-    def met(found: DataFrame) -> DataFrame:
-        return found.repartition("anchor", "value").sortWithinPartitions("anchor", "value", "doc_id", "start")
-
-    stretches = met(rows.mapInArrow(candidates, f"{_MEETING}, stretch binary"))
-    strings = met(stretches.mapInArrow(_repeated_stretches(length), _MEETING))
-    spans = strings.mapInArrow(_repeated_strings, "doc_id long, start long, end long")
+                kept = _batch(_PLACES, *(c[first] for c in (anchor, value, doc, offset, stop)))
+                yield _with_stretch(kept, False, pa.array(stretches, pa.binary()))
+                yield _settled(doc[again], offset[again], stop[again])
+
+    columns = "anchor long, value long, doc_id long, start long, end long, settled boolean, stretch binary"
+    stretches = _met(rows.mapInArrow(candidates, columns)).mapInArrow(_repeated_stretches, columns)
+    stretches = stored(stretches.select("doc_id", "start", "end", "settled", "stretch"), "stretches")
+    strings = _repeated_strings(stretches.where("not settled").select("doc_id", "start", "stretch"), length)
+    spans = stretches.where("settled").select("doc_id", "start", "end").union(strings)
     cuts = stored(_spans_of_documents(spans, length), "repeated-spans")
     return rows.join(cuts, "doc_id", "left").select("doc_id", "text", "parts").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"

@@ -25,6 +25,7 @@ from holdnet.llm.storage import read_table
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _SILENT = set("script style head title template noscript iframe svg object".split())
+_IN_HEAD = _SILENT | {"base", "link", "meta"}
 _BLOCKS = set(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3"
     " h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -69,7 +70,14 @@ class Page(HTMLParser):
         elif tag == "a":
             self._inside["link"] += step
 
+    def _leave_head(self) -> None:
+        """The end tag of ``head`` may be left out; whatever can't stand there ends it."""
+        if self._open[-1][0] == "head":
+            self._close(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._leave_head()
         if tag == "br":
             self._run.append(" ")
         if tag in _BLOCKS:
@@ -102,6 +110,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if not self._inside["silent"]:
             self._run.append(data)
             node, size = self._open[-1][1], len(data.strip())

@@ -197,7 +197,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + ISSUER_RU
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + ISSUER_RULES) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``[secret]``; other rows stay as they are."""
+    """``docs`` with every secret in ``text`` replaced by ``[secret]``.
+
+    Rows without secrets stay as they are, as do all other columns, whatever their names.
+    """
     spans = find_secrets(docs, rules).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     spans = spans.withColumnRenamed("doc_id", "secret_id")
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
@@ -212,9 +215,9 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + ISSUER_
     def tail(done: Column) -> Column:
         return F.concat(done["text"], F.substring("text", (done["at"] + 1).cast("int"), F.length("text")))
 
-    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", start, cut, tail))
+    clean = F.when(spans["spans"].isNull(), docs["text"]).otherwise(F.aggregate(spans["spans"], start, cut, tail))
     joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["secret_id"]), "left")
-    return joined.withColumn("text", clean).select(*docs.columns)
+    return joined.select(*[clean.alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 
 def secrets_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates, and one row of each id.
+
+    Rows without an id can't be compared, so they all stay.
+    """
+    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    known = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return known.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +45,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words the training mix takes from each document."""
-    return mix_sources(docs)[0]
+    """The documents' texts with the number of words that the training mix takes of each.
+
+    Rows without an id count in the mix, but their text can't be told from others and is null.
+    """
+    texts = docs.where("doc_id is not null").select("doc_id", "source", "text")
+    return mix_sources(docs)[0].join(texts, "doc_id", "left")
 
 
 STAGES = [

@@ -1,11 +1,12 @@
 """License scan: an exact set-similarity join of text blocks with license notices.
 
-Blocks and notices are sets of words.  A block holds a notice when it has at least 90% of the
-notice's words.  To find all such pairs without comparing each block with each notice, words are
-ordered by how many documents have them, rarest first (Chaudhuri et al., 2006; Xiao et al.,
+A notice is compared with blocks about as long as itself, so words that are strewn over a page make
+no notice.  Blocks and notices are sets of words, and a block holds a notice when it has at least
+90% of the notice's words.  To find all such pairs without comparing each block with each notice,
+words are ordered by how many documents have them, rarest first (Chaudhuri et al., 2006; Xiao et al.,
 "PPJoin", 2008):
 
-* prefix: a block that holds a notice has one of the notice's few rarest words
+* prefix: a block that holds a notice has one of the notice's few rarest words; others aren't built
 * length: it has at least as many notice words as are needed
 * position: enough words are left after the first shared one
 
@@ -15,13 +16,16 @@ The remaining pairs are checked on full sets.  All steps are DataFrame expressio
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdnet.llm.notices import NOTICES
 from holdnet.llm.storage import read_table
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_TEXT = 1 << 32  # more words than a text can have
 
 # Phrases that name a license by themselves.
 PHRASES = {
@@ -29,16 +33,6 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Usual notices of the licenses.
-NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "all rights reserved": "all-rights-reserved",
-}
 
 
 def spaced_words(text: Column) -> Column:
@@ -72,55 +66,72 @@ def _rows(spark: SparkSession, items: list[Column]) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*items)).alias("r")).select("r.*")
 
 
+def _list(items: list) -> Column:
+    return F.array(*[F.lit(x) for x in items])
+
+
 def find_notices(docs: DataFrame, containment: float = 0.9) -> DataFrame:
     """``(doc_id, label, containment)``: the notices that some block of a document holds.
 
-    Blocks are stretches of 100 words that overlap by half.  They run across line breaks, as notices
-    are often wrapped.  ``docs`` has ``doc_id, text``.  A document may hold several notices; one without text
+    The blocks for a notice are up to a quarter longer than it, and start an eighth of its length
+    apart, for short notices at every word.  They run across line breaks, as notices are often
+    wrapped.  ``docs`` has ``doc_id, text``.  A document may hold several notices; one without text
     holds none, and rows repeated under one id count as one document.
     """
-    spark = docs.sparkSession
-    vocabulary = sorted({w for notice in NOTICES for w in notice.split()})
-    known = F.array(*[F.lit(w) for w in vocabulary])
-    words = docs.select("doc_id", F.array_intersect(F.split(spaced_words(F.col("text")), " "), known).alias("held"))
-    counts = dict(words.select(F.explode("held").alias("word")).groupBy("word").count().collect())
+    notices = [(re.sub(_BETWEEN_WORDS, " ", text.lower()).split(), label) for text, label in NOTICES.items()]
+    vocabulary = sorted({w for notice, _ in notices for w in notice})
+    texts = docs.select("doc_id", F.split(spaced_words(F.col("text")), " ").alias("words"))
+    held = texts.select(F.explode(F.array_intersect("words", _list(vocabulary))).alias("word"))
+    counts = dict(held.groupBy("word").count().collect())
     ordered = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-    rank = {w: k for k, w in enumerate(ordered)}
-
-    probes, notices = [], []
-    for number, (notice, label) in enumerate(NOTICES.items()):
-        ranks = sorted({rank[w] for w in notice.split()})
-        need = math.ceil(containment * len(ranks) - 1e-9)
-        for at, r in enumerate(ranks[: len(ranks) - need + 1]):
-            fields = {"rank": r, "notice": number, "left": len(ranks) - at, "need": need}
-            probes.append(F.struct(*[F.lit(v).alias(k) for k, v in fields.items()]))
-        full = F.array(*[F.lit(r) for r in ranks])
-        notices.append(F.struct(F.lit(number).alias("notice"), F.lit(label).alias("label"), full.alias("ranks")))
-
-    rare = "|".join(sorted({ordered[r] for notice in NOTICES for r in _prefix(notice, rank, containment)}))
-    texts = docs.where(F.lower("text").rlike(rare)).select("doc_id", F.split(spaced_words(F.col("text")), " ").alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 50), F.lit(50))
-    order = F.array(*[F.lit(w) for w in ordered])
-    held = F.transform(starts, lambda start: F.array_intersect(order, F.slice("words", start, 100)))
-    blocks = texts.select("doc_id", F.explode(held).alias("held")).select(
-        "doc_id", F.transform("held", lambda w: (F.array_position(order, w) - 1).cast("int")).alias("block")
+
+    known, lengths, probes = [], [], {}
+    for number, (notice, label) in enumerate(notices):
+        distinct = sorted(set(notice), key=ordered.index)
+        need = math.ceil(containment * len(distinct) - 1e-9)
+        prefix = distinct[: len(distinct) - need + 1]
+        fields = {"notice": F.lit(number), "label": F.lit(label), "all": _list(distinct), "prefix": _list(prefix), "need": F.lit(need)}
+        known.append(F.struct(*[v.alias(k) for k, v in fields.items()]))
+        step = max(1, len(notice) // 8)
+        lengths.append(len(notice) + len(notice) // 8 + step - 1)
+        for word in prefix:
+            probes.setdefault(word, []).append({"notice": number, "step": step, "length": lengths[-1]})
+
+    rare, order = _list(list(probes)), _list(ordered)
+    asked = F.array(*[F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in p.items()]) for p in found]) for found in probes.values()])
+
+    def blocks_around(place: Column) -> Column:
+        """The blocks that a rare word stands in, each as notice number and first word in one number."""
+
+        def of_notice(probe: Column) -> Column:
+            first = F.floor(F.greatest(F.lit(0), place["at"] - probe["length"] + probe["step"]) / probe["step"])
+            last = F.floor(place["at"] / probe["step"])
+            return F.transform(F.sequence(first, last), lambda k: probe["notice"] * F.lit(_TEXT) + k * probe["step"])
+
+        return F.flatten(F.transform(F.element_at(asked, place["rare"]), of_notice))
+
+    def build(block: Column) -> Column:
+        number, start = F.floor(block / _TEXT).cast("int"), (block % _TEXT + 1).cast("int")
+        words = F.slice("words", start, F.element_at(_list(lengths), number + 1))
+        return F.struct(number.alias("notice"), F.array_intersect(order, words).alias("held"))
+
+    places = F.filter(
+        F.transform("words", lambda w, at: F.struct(at.alias("at"), F.array_position(rare, w).cast("int").alias("rare"))),
+        lambda place: place["rare"] > 0,
     )
+    blocks = texts.where(F.arrays_overlap("words", rare)).select(
+        "doc_id", F.explode(F.transform(F.array_distinct(F.flatten(F.transform(places, blocks_around))), build)).alias("block")
+    )
+    before = F.array_position("held", F.element_at(F.array_intersect("held", "prefix"), 1)) - 1
     pairs = (
-        blocks.select("doc_id", "block", F.posexplode("block").alias("at", "rank"))
-        .join(F.broadcast(_rows(spark, probes)), "rank")
-        .where(F.size("block") >= F.col("need"))
-        .where(F.least(F.size("block") - F.col("at"), "left") >= F.col("need"))
-        .join(F.broadcast(_rows(spark, notices)), "notice")
-        .withColumn("shared", F.size(F.array_intersect("block", "ranks")))
+        blocks.select("doc_id", "block.*")
+        .where(F.size("held") > 0)
+        .join(F.broadcast(_rows(docs.sparkSession, known)), "notice")
+        .where(F.size("held") - before >= F.col("need"))
+        .withColumn("shared", F.size(F.array_intersect("held", "all")))
         .where(F.col("shared") >= F.col("need"))
     )
-    return pairs.groupBy("doc_id", "label").agg(F.max(F.col("shared") / F.size("ranks")).alias("containment"))
-
-
-def _prefix(notice: str, rank: dict[str, int], containment: float) -> list[int]:
-    """The rarest words of a notice, of which every block that holds it has at least one."""
-    ranks = sorted({rank[w] for w in notice.split()})
-    return ranks[: len(ranks) - math.ceil(containment * len(ranks) - 1e-9) + 1]
+    return pairs.groupBy("doc_id", "label").agg(F.max(F.col("shared") / F.size("all")).alias("containment"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ long or short, is close to the target weights.  The stretches are set so that ea
 the slots that its target needs.
 
 Each source's documents, in a shuffled order, form one stream of words that starts over at its end.
-The source's slots take it piece by piece.  All are of equal length but the last, which takes what
-is left of the target, so that small sources meet theirs to the word too.
+The stream is cut into blocks of equal length, and the source's slot of rank ``r`` joins its block
+``r``.  The last slot takes what is left of the target, so that small sources meet theirs to the word too.
 """
 
 from __future__ import annotations
@@ -104,17 +104,20 @@ def slot_schedule(spark: SparkSession, counts: Sequence[int]) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_passes: int = 3, block: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """``(documents, schedule)`` of a mix as long as all documents together.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(documents, schedule, pieces)`` of a mix as long as all documents together.
 
     The sources, by code point and null last, get ``weights`` in turn.  ``documents`` has
     ``doc_id, size, source_size, target, taken``: words of the document and of its source, the
     words the source should give, and the words the mix takes of the document, repeats counted.
     No document is taken more than ``most_passes`` times.  ``schedule`` has ``slot, number, start,
     words``: the slot takes so many words of its source's stream, from ``start`` on, counted through
-    all passes.  Each source gives its target, rounded to whole words.  Empty and null texts have
-    size 0 and nothing is taken; rows repeated under one id are documents of their own.  Equal input
-    gives an equal mix.
+    all passes.  ``pieces`` has ``slot, at, doc_id, first, words``: the mix itself.  From word ``at``
+    of the slot on stand so many words of the document, beginning with its word ``first``.
+
+    Each source gives its target, rounded to whole words.  Empty and null texts have size 0 and
+    nothing is taken; rows repeated under one id are documents of their own.  Equal input gives an
+    equal mix, and an empty table an empty one.
 
     ``block`` is the slot length in words, by default a 16,384th of the mix but 1 to 1,024.
     One row per source comes to the driver.
@@ -126,9 +129,10 @@ def mix_sources(
     sizes = [r["size"] for r in sources]
     targets = capped_targets(sizes, [weights[k % len(weights)] for k in range(len(sizes))], most_passes)
     block = block or min(1024, max(1, sum(sizes) // 16384))
+    words = [round(t) for t in targets]
     table = spark.createDataFrame(
-        [(r["source"], k, r["size"], t) for k, (r, t) in enumerate(zip(sources, targets))],
-        "name string, number long, source_size long, target double",
+        [(r["source"], k, r["size"], t, n) for k, (r, t, n) in enumerate(zip(sources, targets, words))],
+        "name string, number long, source_size long, target double, due long",
     )
 
     order = F.xxhash64(F.lit("mix"), "doc_id")
@@ -136,7 +140,7 @@ def mix_sources(
         sized.join(table, sized["source"].eqNullSafe(table["name"]))
         .withColumn("order", order)
         .withColumn("shard", F.pmod(F.shiftright("order", 20), F.lit(_SHARDS)))
-        .select("doc_id", "size", "number", "source_size", "target", "order", "shard"),
+        .select("doc_id", "size", "number", "source_size", "target", "due", "order", "shard"),
         "shuffled",
     )
     before = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -144,25 +148,52 @@ def mix_sources(
         "number", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start")
     )
     inside = Window.partitionBy("number", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    stream = known.withColumn("ahead", F.sum("size").over(inside) - F.col("size")).join(shards, ["number", "shard"])
-    stream = stream.withColumn("start", F.col("shard_start") + F.col("ahead")).withColumn("end", F.col("start") + F.col("size"))
+    stream = (
+        known.where("size > 0")
+        .withColumn("ahead", F.sum("size").over(inside) - F.col("size"))
+        .join(shards, ["number", "shard"])
+        .withColumn("start", F.col("shard_start") + F.col("ahead"))
+    )
 
-    words = [round(t) for t in targets]
-    due = spark.createDataFrame(list(enumerate(words)), "number long, due long")
     begin = F.col("rank") * block
     schedule = stored(
-        slot_schedule(spark, [-(-n // block) for n in words]).join(F.broadcast(due), "number").select(
+        slot_schedule(spark, [-(-n // block) for n in words]).join(F.broadcast(table), "number").select(
             "slot", "number", begin.alias("start"), F.least(F.lit(block), F.col("due") - begin).cast("long").alias("words")
         ),
         "schedule",
     )
-    given = schedule.groupBy("number").agg(F.sum("words").alias("given"))
-    passes = F.expr("given div nullif(source_size, 0)")
-    rest = F.col("given") - passes * F.col("source_size")
-    again = F.greatest(F.lit(0), F.least("end", rest) - F.col("start"))
-    taken = F.when(F.col("size") > 0, F.coalesce(passes * F.col("size") + again, F.lit(0))).otherwise(0).cast("long")
-    documents = stream.join(F.broadcast(given), "number", "left").withColumn("taken", taken)
-    return documents.select("doc_id", "size", "source_size", "target", "taken"), schedule
+    placed = stored(_placed(stream, schedule, block), "placed")
+    result = ["doc_id", "size", "source_size", "target"]
+    taken = placed.groupBy("number", "start", *result).agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken"))
+    documents = taken.select(*result, "taken").union(known.where("size = 0").select(*result, F.lit(0).cast("long")))
+    return documents, schedule, placed.where("slot is not null").select("slot", "at", "doc_id", "first", "words")
+
+
+def _placed(stream: DataFrame, schedule: DataFrame, block: int) -> DataFrame:
+    """The rows of ``stream`` once for each block they reach into, with the slot that takes the block.
+
+    A document stands in its source's stream once in each pass.  ``slot`` is null where no slot
+    takes a block.
+    """
+    passes = F.greatest(F.lit(1), F.ceil(F.col("due") / F.col("source_size")))
+    again = stream.withColumn("pass", F.explode(F.sequence(F.lit(0), passes - 1)))
+    again = again.withColumn("begin", F.col("start") + F.col("pass") * F.col("source_size"))
+    reached = F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("begin") + F.col("size") - 1) / block))
+    parts = again.withColumn("block", F.explode(reached))
+    slots = schedule.select(
+        "slot", "number", F.floor(F.col("start") / block).alias("block"), F.col("start").alias("from"), F.col("words").alias("room")
+    )
+    first = F.greatest("begin", "from")
+    words = F.least(F.col("begin") + F.col("size"), F.col("from") + F.col("room")) - first
+    return (
+        parts.join(slots, ["number", "block"], "left")
+        .withColumn("words", F.when(F.col("slot").isNotNull() & (words > 0), words))
+        .withColumn("slot", F.when(F.col("words").isNotNull(), F.col("slot")))
+        .select(
+            "number", "start", "doc_id", "size", "source_size", "target",
+            "slot", (first - F.col("from")).alias("at"), (first - F.col("begin")).alias("first"), "words",
+        )
+    )
 
 
 def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,31 +144,26 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def _bags(most_passages: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bags = []
-            for features, first in passage_features(batch.column(2)):
-                for start, stop in zip(first[:-1], first[1:]):
-                    chosen = np.unique(np.linspace(start, stop - 1, min(stop - start, most_passages)).astype(int))
-                    bags.append(features[chosen].tobytes())
-            columns = [batch.column(0), batch.column(1), pa.array(bags, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "bag"])
-
-    return run
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bags = []
+        for features, first in passage_features(batch.column(2)):
+            bags += [features[start:stop].tobytes() for start, stop in zip(first[:-1], first[1:])]
+        columns = [batch.column(0), batch.column(1), pa.array(bags, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "bag"])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, most_passages: int = 64) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> QualityModel:
     """Learn from at most ``sample`` labelled documents outside the held-out fifth.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; other values are skipped).  The sample is
-    drawn by a hash of the id, so reruns agree, and a document gives at most ``most_passages``
-    evenly spaced passages to learn from.
+    drawn by a hash of the id, so reruns agree.  All passages of these documents are learned from.
+    Without any, every score is 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.min("quality").alias("label"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("label").cast("int"), "text")
-    rows = texts.mapInArrow(_bags(most_passages), "doc_id long, label int, bag binary").collect()
+    rows = texts.mapInArrow(_bags, "doc_id long, label int, bag binary").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["bag"]))
     bags = [np.frombuffer(r["bag"], dtype=np.float32).reshape(-1, N_FEATURES) for r in rows]
     return QualityModel.fit(bags, np.array([r["label"] for r in rows], dtype=np.float32))

@@ -9,10 +9,11 @@ The number of rounds grows with the logarithm of the component size, not its
 diameter, and a hub costs one grouped minimum (combined map-side), not a
 long walk.
 
-The loop stops once the edges form one star per component (no vertex with
-two edges, no edge whose smaller end has a smaller neighbour); that is the
-fixpoint of both steps.  Each round is written to a ``RoundStore``, so the job
-resumes after a stop.
+A vertex that has one edge left, to a smaller vertex, and no larger neighbour is
+settled: it belongs wherever that vertex belongs.  Most vertices settle in the
+first rounds, and later ones only take up the edges of the others.  Once none is
+left, settled vertices get their component from the last round back to the first.
+Each round is written to a ``RoundStore``, so the job resumes after a stop.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdnet.sources.storage import RoundStore
+from holdnet.sources.storage import RoundStore, stored
 
 
 def computed_key(name: str) -> Column:
@@ -43,56 +44,43 @@ def canonical_edges(edges: DataFrame) -> DataFrame:
 
 
 def star_round(e: DataFrame) -> DataFrame:
-    """One large-star then small-star pass."""
+    """One large-star then small-star pass: ``(x, y, settled)``, with ``settled`` where ``x`` has no other edge."""
     mins = e.groupBy("x").agg(F.min("y").alias("my"))
     linked = e.join(mins.select(computed_key("x").alias("y"), "my"), "y", "left")
     large = linked.select("x", F.coalesce("my", "y").alias("y")).distinct()
     m2 = large.groupBy("x").agg(F.min("y").alias("m"))
     leaves = large.join(m2.select(computed_key("x").alias("x"), "m"), "x").select(F.col("y").alias("x"), F.col("m").alias("y"))
-    small = leaves.where(F.col("x") != F.col("y")).unionByName(m2.select("x", F.col("m").alias("y")))
-    return small.distinct()
-
-
-def is_star_forest(e: DataFrame) -> bool:
-    """True when every vertex has one edge and every edge's smaller end is a root."""
-    deg = e.groupBy("x").agg(F.count(F.lit(1)).alias("d"))
-    multi = deg.where(F.col("d") > 1).select(F.col("x").alias("k"))
-    nonroot = e.join(deg.select(computed_key("x").alias("y")), "y", "left_semi").select(F.col("x").alias("k"))
-    return multi.unionByName(nonroot).limit(1).count() == 0
+    inner = large.select(F.col("y").alias("x")).distinct().withColumn("inner", F.lit(True))
+    own = m2.join(inner, "x", "left").select("x", F.col("m").alias("y"), F.col("inner").isNull().alias("settled"))
+    return leaves.where(F.col("x") != F.col("y")).withColumn("settled", F.lit(False)).unionByName(own).distinct()
 
 
 def connected_components(edges: DataFrame, store: RoundStore, max_iter: int = 64) -> DataFrame:
     """``(id, component_id)`` for every end of ``edges`` (``src``, ``dst``), the component
     named by its smallest id.  A vertex with only self-loops is its own component.
-    Raises ``RuntimeError`` if ``max_iter`` rounds do not reach the fixpoint.
-
-    The star test runs only once a round stops shrinking the edge set, so a
-    converging job pays for it once or twice rather than every round.
+    Raises ``RuntimeError`` if ``max_iter`` rounds do not settle all vertices.
     """
-    last = store.last_completed()
-    if last is None:
-        k, current, n_edges = 0, canonical_edges(edges), None
-    else:
-        k = last
-        current = store.load(k, "edges")
-        n_edges = current.count()
-    while n_edges != 0:
-        if n_edges is not None and is_star_forest(current):
-            break
+    k = store.last_completed() or 0
+    current = store.load(k, "edges").where("not settled").select("x", "y") if k else canonical_edges(edges)
+    while k == 0 or not current.isEmpty():
         if k >= max_iter:
             raise RuntimeError(f"connected components did not converge within {max_iter} rounds")
-        previous_n = n_edges
-        while True:
-            k += 1
-            current = store.save(k, edges=star_round(current))["edges"]
-            n_edges = current.count()
-            if n_edges == previous_n or n_edges == 0:
-                break
-            if k >= max_iter:
-                raise RuntimeError(f"connected components did not converge within {max_iter} rounds")
-            previous_n = n_edges
-    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    star = current.select(F.col("x").alias("id"), F.col("y").alias("component_id"))
-    return ids.join(star, "id", "left").select(
-        "id", F.coalesce("component_id", "id").alias("component_id")
-    )
+        k += 1
+        current = store.save(k, edges=star_round(current))["edges"].where("not settled").select("x", "y")
+    found = _settled(store, k)
+    for earlier in range(k - 1, 0, -1):
+        later = stored(found, "settled")
+        onward = later.select(F.col("id").alias("component_id"), F.col("component_id").alias("further"))
+        found = later.unionByName(
+            _settled(store, earlier)
+            .join(onward, "component_id", "left")
+            .select("id", F.coalesce("further", "component_id").alias("component_id"))
+        )
+    # Smallest ids and vertices with only self-loops have not been settled; they name themselves.
+    named = found.select(F.explode(F.array(F.struct("id", "component_id"), F.struct(F.col("component_id").alias("id"), "component_id"))).alias("v"))
+    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"), F.col("src").alias("component_id"))
+    return named.select("v.*").unionByName(loops).groupBy("id").agg(F.min("component_id").alias("component_id"))
+
+
+def _settled(store: RoundStore, k: int) -> DataFrame:
+    return store.load(k, "edges").where("settled").select(F.col("x").alias("id"), F.col("y").alias("component_id"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from holdnet.operators.components import star_round
+from holdnet.operators.components import connected_components, star_round
 from holdnet.plans.factions import component_table
 from holdnet.session import new_work_dir
 from holdnet.sources.storage import RoundStore
@@ -39,3 +39,15 @@ def test_dominant_component_is_split(spark, no_broadcast):
     assert "SortMergeJoin(skew=true)" in final_plan(star_round(star))
     ids = star.select(F.col("x").alias("id"), F.col("y").alias("component_id"))
     assert "SortMergeJoin(skew=true)" in final_plan(component_table(ids))
+
+
+def test_settled_vertices_leave_the_rounds(spark):
+    # Chains and stars of 20 vertices with scattered ids: most vertices settle early, each of them once.
+    rows = [(k * 7919 % 4001, (k - (1 if k % 40 < 20 else k % 20)) * 7919 % 4001) for k in range(4000) if k % 20]
+    store = RoundStore(spark, new_work_dir(spark, "settled"))
+    found = dict(map(tuple, connected_components(spark.createDataFrame(rows, "src long, dst long"), store).collect()))
+    groups = [[k * 7919 % 4001 for k in range(g, g + 20)] for g in range(0, 4000, 20)]
+    assert found == {i: min(group) for group in groups for i in group}
+    rounds = [store.load(k, "edges") for k in sorted(store.completed())]
+    assert len(rounds) > 2 and sum(r.where("settled").count() for r in rounds) == 3800
+    assert sum(r.count() for r in rounds) < 3 * len(rows)

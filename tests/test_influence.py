@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from holdnet.operators.blocks import strong_blocks
+from holdnet.plans import influence
 from holdnet.plans.influence import beneficial_owners, cross_holding_blocks, holder_shares, majority_control
 
 STAKES = "src long, dst long, weight double"
@@ -74,6 +75,23 @@ def test_small_holdings_to_follow_are_not_lost(case):
     assert coarse.keys() == fine.keys() and all(abs(coarse[k] - fine[k]) < 3e-4 for k in fine)
 
 
+def test_finished_companies_are_not_walked_again(spark, monkeypatch):
+    # Two companies that hold nearly all of each other take many rounds, 300 others none.
+    rows = [(1000, c, 1.0) for c in range(10, 310)] + [(1, 2, 0.999), (2, 1, 0.999), (1000, 1, 0.001), (1001, 2, 0.001)]
+    nodes = spark.createDataFrame([(c, 100) for c in [1, 2, *range(10, 310)]] + [(1000, 101), (1001, 101)], "id long, type_code int")
+    shares, sizes, store = holder_shares(spark.createDataFrame(rows, STAKES)), [], influence.stored
+
+    def counted(df, name):
+        out = store(df, name)
+        sizes.extend([out.count()] if name == "walks" else [])
+        return out
+
+    monkeypatch.setattr(influence, "stored", counted)
+    found = {tuple(r)[:2]: r["share"] for r in beneficial_owners(nodes, shares).collect()}
+    assert len(found) == 304 and abs(found[1, 1000] - 0.5) < 0.001
+    assert sizes[0] == 304 and len(sizes) > 5 and max(sizes[1:]) < 10
+
+
 def test_majorities_match_plain_version(case):
     _, shares, _, plain = case
     expected = {}

@@ -44,12 +44,20 @@ def _features(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(_FEATURES - 1)).astype(np.int64)
 
 
-def _summed(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
-    """Rows of ``values`` added up by the sorted ``groups``."""
-    out = np.zeros((n, values.shape[1]), dtype=np.float32)
-    begins = np.flatnonzero(np.diff(groups, prepend=-1))
-    if len(begins):
-        out[groups[begins]] = np.add.reduceat(values, begins, axis=0)
+def _by_place(features: np.ndarray, passage: np.ndarray, n: int) -> np.ndarray:
+    """``features`` with one row per passage and one column per place, ``_FEATURES`` where a passage is shorter."""
+    out = np.full((n, _PASSAGE), _FEATURES, dtype=np.uint16)
+    begins = np.searchsorted(passage, np.arange(n))
+    out[passage, np.arange(len(passage)) - begins[passage]] = features
+    return out
+
+
+def _passage_sums(vectors: np.ndarray, features: np.ndarray, passage: np.ndarray, n: int) -> np.ndarray:
+    """The ``vectors`` of all words added up per passage."""
+    vectors = np.concatenate([vectors, np.zeros((1, _DIRECTIONS), dtype=np.float32)])
+    out = np.zeros((n, _DIRECTIONS), dtype=np.float32)
+    for place in _by_place(features, passage, n).T:
+        out += vectors[place]
     return out
 
 
@@ -57,8 +65,9 @@ def _passage_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts, total = np.zeros(_FEATURES, dtype=np.int64), 0
     for batch in batches:
         for _, hashes, _, passage, first in _passages(batch.column(0)):
-            held = np.unique(passage * _FEATURES + _features(hashes))
-            counts += np.bincount(held % _FEATURES, minlength=_FEATURES)
+            held = np.sort(_by_place(_features(hashes), passage, int(first[-1])), axis=1)
+            held[:, 1:][held[:, 1:] == held[:, :-1]] = _FEATURES
+            counts += np.bincount(held.ravel(), minlength=_FEATURES + 1)[:_FEATURES]
             total += int(first[-1])
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays(
@@ -81,14 +90,14 @@ def latent_directions(texts: DataFrame, idf: np.ndarray, seed: int = 5) -> np.nd
     probe = (random * idf[:, None]).astype(np.float32)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((_FEATURES, _DIRECTIONS), dtype=np.float32)
+        total = np.zeros((_DIRECTIONS, _FEATURES))
         for batch in batches:
             for _, hashes, _, passage, first in _passages(batch.column(0)):
                 feature = _features(hashes)
-                seen = _summed(probe[feature], passage, int(first[-1]))
-                order = np.argsort(feature, kind="stable")
-                total += _summed(seen[passage[order]], feature[order], _FEATURES)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+                seen = _passage_sums(probe, feature, passage, int(first[-1])).T.astype(np.float64)
+                for k, direction in enumerate(seen):
+                    total[k] += np.bincount(feature, direction[passage], minlength=_FEATURES)
+        yield pa.RecordBatch.from_arrays([pa.array([total.T.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_FEATURES * _DIRECTIONS, dtype=np.float32)
@@ -143,7 +152,6 @@ def find_leaks(
     similarity: float = 0.6,
     overlap: float = 0.75,
     with_answer: float = 0.6,
-    fit_documents: int = 10_000,
     items_at_once: int = 5_000,
 ) -> DataFrame:
     """``(doc_id, item_id, overlap, word)``: the benchmark items that a document leaks.
@@ -153,15 +161,12 @@ def find_leaks(
     together with 80% of the item's last sentence.  Items of under 8 words must occur word for word,
     which very short ones also do by chance; null and empty texts leak nothing.  Rows repeated under one id count once.
 
-    Word counts cover all documents.  The latent directions are fitted on ``fit_documents`` of
-    them, drawn by a hash of the id, and then every passage is searched.  The benchmark is taken in
-    parts of ``items_at_once`` items, so the driver and the tasks hold no more than that.
+    Word counts and latent directions cover all documents.  The benchmark is taken in parts of
+    ``items_at_once`` items, so the driver and the tasks hold no more than that.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     idf = inverse_frequencies(texts)
-    drawn = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents)
-    fitted = docs.join(F.broadcast(drawn), "doc_id", "left_semi").select("text")
-    space = word_vectors(latent_directions(fitted, idf), idf)
+    space = word_vectors(latent_directions(texts, idf), idf)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     hits = docs.sparkSession.createDataFrame([], _HITS)
     known = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct().toLocalIterator()
@@ -197,7 +202,7 @@ def _search(
         for batch in batches:
             ids, found = batch.column(0), []
             for row, hashes, at, passage, first in _passages(batch.column(1)):
-                latent = _summed(space[_features(hashes)], passage, int(first[-1]))
+                latent = _passage_sums(space, _features(hashes), passage, int(first[-1]))
                 text = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 for n, keys in short.items():
                     for t, word, key in _exact(hashes, at, n, keys):

@@ -3,7 +3,7 @@
 Each micro-batch upserts into a *change layer*: the winning change per
 ``(src, dst)`` (latest ``changed_at``, ties to the larger ``change_id``).  A
 batch writes only its own winners, so its cost follows the batch, not the
-table; every ``compact_every`` batches the layer is folded into a snapshot.
+table; once the batches have outgrown the last snapshot, the layer is folded into a new one.
 The layer as of now is the snapshot plus the later batch files, reduced to one
 winner per pair.  The current stake table is the base stakes with that layer
 applied; if a table is named, every batch publishes it there as a new version, so
@@ -31,6 +31,7 @@ from holdnet.sources.storage import (
     list_children,
     read_current,
     stream_source,
+    total_bytes,
     write_version,
 )
 from holdnet.sources.tables import read_table, table_path
@@ -38,6 +39,7 @@ from holdnet.sources.tables import read_table, table_path
 CHANGE_SCHEMA = (
     "change_id long, src long, dst long, op string, weight double, changed_at timestamp, received_at timestamp"
 )
+_BATCHES = 4  # a batch takes this part of the stake table and its feed
 LAYER_COLUMNS = ["src", "dst", "op", "weight", "changed_at", "change_id"]
 
 
@@ -64,6 +66,16 @@ def change_layer(spark: SparkSession, layer_root: str) -> DataFrame | None:
     return winning_changes(spark.read.parquet(*paths)).select(*LAYER_COLUMNS)
 
 
+def _outgrown(spark: SparkSession, layer_root: str) -> bool:
+    """Whether the batches after the newest snapshot take up as much room as the snapshot.
+
+    Folding them in then costs no more, over time, than writing them did.
+    """
+    snaps = _committed(spark, f"{layer_root}/snapshots", "u")
+    upto, size = (snaps[-1][0], total_bytes(spark, snaps[-1][1])) if snaps else (-1, 0)
+    return size <= sum(total_bytes(spark, path) for b, path in _committed(spark, f"{layer_root}/batches", "b") if b > upto)
+
+
 def fold_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -72,14 +84,17 @@ def fold_batch(
     batch_id: int,
     compact_every: int = 20,
 ) -> None:
-    """Upsert one micro-batch into the change layer and record its bad rows."""
+    """Upsert one micro-batch into the change layer and record its bad rows.
+
+    Every ``compact_every`` batches the layer is folded into a snapshot, if it has grown enough for that.
+    """
     attempt = uuid.uuid4().hex[:8]
     tagged = unique_changes(batch).withColumn("reason", bad_change_reason(F.col("op"), F.col("weight")))
     bad = tagged.where(F.col("reason").isNotNull()).select("change_id", "op", "reason")
     bad.write.parquet(f"{quarantine_root}/b{batch_id:010d}-{attempt}")
     good = tagged.where(F.col("reason").isNull()).select(*LAYER_COLUMNS)
     winning_changes(good).select(*LAYER_COLUMNS).write.parquet(f"{layer_root}/batches/b{batch_id:010d}-{attempt}")
-    if compact_every and (batch_id + 1) % compact_every == 0:
+    if compact_every and (batch_id + 1) % compact_every == 0 and _outgrown(spark, layer_root):
         layer = change_layer(spark, layer_root)
         if layer is not None:
             layer.write.parquet(f"{layer_root}/snapshots/u{batch_id:010d}-{attempt}")
@@ -97,12 +112,13 @@ def start_stake_feed(
     compact_every: int = 20,
     base_stakes: DataFrame | None = None,
     table_root: str | None = None,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over the Parquet change files at ``source_path``.
 
     With ``base_stakes``, the shareholdings before the first change, and ``table_root``, the merged
     shareholdings are published there after every batch.  That writes the whole table, so a busy feed
-    should take many files per batch.
+    should take many files per batch: ``bytes_per_batch`` replaces ``files_per_batch`` by a size.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -110,9 +126,10 @@ def start_stake_feed(
         if table_root is not None:
             write_version(current_stakes(spark, base_stakes, layer_root), table_root)
 
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
     stream = (
         spark.readStream.schema(CHANGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("pathGlobFilter", file_glob)
         .parquet(source_path)
     )
@@ -143,10 +160,15 @@ def stream_stake_changes(
     spark: SparkSession, stakes: DataFrame, source_dir: str, work_dir: str, file_glob: str = "*.parquet"
 ) -> DataFrame:
     """Run the stream over the change files in ``source_dir`` that ``work_dir`` has no record of yet; return
-    the stake table ``work_dir/stakes``, which every batch brings up to date."""
+    the stake table ``work_dir/stakes``, which every batch brings up to date.
+
+    Every batch writes the table anew, so each takes a fixed part of what the table and the feed hold
+    together.  However many files arrive, the table is then written a few times only.
+    """
     table = f"{work_dir}/stakes"
     if current_version(spark, table) is None:
         write_version(stakes.select("src", "dst", "weight"), table)
+    held = total_bytes(spark, current_version(spark, table)) + total_bytes(spark, f"{source_dir}/{file_glob}")
     query = start_stake_feed(
         spark,
         source_dir,
@@ -156,6 +178,7 @@ def stream_stake_changes(
         file_glob=file_glob,
         base_stakes=stakes,
         table_root=table,
+        bytes_per_batch=max(1, held // _BATCHES),
     )
     query.awaitTermination()
     return read_current(spark, table)

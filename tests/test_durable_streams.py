@@ -5,12 +5,12 @@ import shutil
 import duckdb
 
 from comparison import norm
-from holdnet.plans.changes import apply_stake_changes_query
+from holdnet.plans.changes import apply_stake_changes, apply_stake_changes_query
 from holdnet.plans.registry import investment_edges_query
 from holdnet.sources.storage import list_children, read_current
 from holdnet.sources.tables import read_table
 from holdnet.streaming.investment_feed import stream_investment_edges_query
-from holdnet.streaming.stake_feed import start_stake_feed, stream_stake_changes_query
+from holdnet.streaming.stake_feed import start_stake_feed, stream_stake_changes, stream_stake_changes_query
 
 
 def delivered(data_root, tmp_path):
@@ -53,3 +53,13 @@ def test_each_batch_publishes_the_stake_table(spark, data_root, tmp_path):
     ).awaitTermination()
     assert len(list_children(spark, table)) == 2
     assert norm(read_current(spark, table).collect()) == norm(apply_stake_changes_query(spark, str(data)).collect())
+
+
+def test_table_is_written_a_few_times_however_many_files_arrive(spark, data_root, tmp_path):
+    stakes = spark.read.parquet(f"{data_root}/odd/stakes.parquet")
+    changes = spark.read.parquet(f"{data_root}/odd/stake_changes.parquet")
+    feed = f"{tmp_path}/feed"
+    changes.repartition(12).write.parquet(feed)
+    got = stream_stake_changes(spark, stakes, feed, f"{tmp_path}/work")
+    assert norm(got.collect()) == norm(apply_stake_changes(stakes, changes).collect())
+    assert 2 < len(list_children(spark, f"{tmp_path}/work/stakes")) <= 6

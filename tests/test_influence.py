@@ -145,3 +145,22 @@ def test_chained_and_nested_rings(spark):
     table = spark.createDataFrame(sorted(edges), "src long, dst long")
     assert {tuple(r) for r in strong_blocks(table).collect()} == mutual(edges)
     assert strong_blocks(table.limit(0)).count() == 0
+
+
+def test_holders_that_gain_nothing_leave_the_rounds(spark, monkeypatch):
+    from holdnet.plans import influence
+
+    votes = []
+
+    def recorded(df, name):
+        table = stored(df, name)
+        if name == "votes":
+            votes.append({r["holder"] for r in table.select("holder").collect()})
+        return table
+
+    stored = influence.stored
+    monkeypatch.setattr(influence, "stored", recorded)
+    shares = spark.createDataFrame([(1, 2, 0.9), (2, 3, 0.8), (3, 4, 0.7), (9, 8, 1.0)], "src long, dst long, share double")
+    got = {(r["controller_id"], r["company_id"]) for r in influence.majority_control(shares).collect()}
+    assert got == {(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (9, 8)}
+    assert votes == [{1, 2, 3, 9}, {1, 2}, {1}]

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdnet.functions.codes import CONTROL, MINORITY
+from holdnet.operators.components import computed_key
 from holdnet.sources.storage import stored
 
 
 def corporate_holdings(valid_stakes: DataFrame, companies: DataFrame) -> DataFrame:
-    """Valid stakes whose holder is a company; every input row is kept."""
-    return valid_stakes.join(companies.select(F.col("id").alias("src")), "src", "left_semi").select(
+    """Valid stakes whose holder is a company; every input row is kept.  One fund may hold a tenth of all stakes."""
+    return valid_stakes.join(companies.select(computed_key("id").alias("src")), "src", "left_semi").select(
         "src", "dst", "weight"
     )
 
@@ -35,8 +36,12 @@ def best_holders(corporate: DataFrame) -> DataFrame:
 
 def top_corporate_holder(corporate: DataFrame) -> DataFrame:
     """Best holder per company with the number of distinct corporate holders and whether
-    another holder ties at the top weight."""
-    pairs = corporate.groupBy("dst", "src").agg(F.max("weight").alias("pw"))
+    another holder ties at the top weight.
+
+    The stakes are stored first: a task that joins those of a large fund then only sorts them, and the
+    tasks that start to count get even parts.
+    """
+    pairs = stored(corporate, "corporate-stakes").groupBy("dst", "src").agg(F.max("weight").alias("pw"))
     per_weight = pairs.groupBy("dst", "pw").agg(F.min("src").alias("src"), F.count(F.lit(1)).alias("n"))
     per_dst = per_weight.groupBy("dst").agg(
         F.min(F.struct((-F.col("pw")).alias("nw"), "src", "n")).alias("k"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from holdnet.operators.climb import climb, product
+from holdnet.operators.components import computed_key
 from holdnet.operators.holders import best_holders, corporate_holdings, top_corporate_holder
 from holdnet.operators.ranking import global_positions
 from holdnet.operators.vertices import company_ids, vertex_kinds
@@ -196,13 +197,17 @@ def overallocated_companies(stakes: DataFrame, limit: float = 1.000001) -> DataF
 
 
 def person_controlled_companies(nodes: DataFrame, stakes: DataFrame) -> DataFrame:
-    """Companies whose largest shareholder (any kind) includes a natural person."""
+    """Companies whose largest shareholder (any kind) includes a natural person.
+
+    Stakes are stored once their holders' kinds are known, so that the tasks which start to group them get
+    even parts, however many stakes one holder has.
+    """
     kinds = vertex_kinds(nodes)
     into_companies = split_stakes(stakes).good.join(
         kinds.where(F.col("kind") == "company").select(F.col("id").alias("dst")), "dst", "left_semi"
     )
-    holders = into_companies.join(kinds.select(F.col("id").alias("src"), F.col("kind").alias("src_kind")), "src", "left")
-    per_weight = holders.groupBy("dst", "weight").agg(
+    holders = into_companies.join(kinds.select(computed_key("id").alias("src"), F.col("kind").alias("src_kind")), "src", "left")
+    per_weight = stored(holders, "typed-stakes").groupBy("dst", "weight").agg(
         F.min(F.when(F.col("src_kind") == "person", F.col("src"))).alias("person_id"),
         F.count_distinct("src").alias("n_top"),
     )

@@ -125,3 +125,18 @@ def test_mutual_and_overallocated(spark):
     assert [tuple(r) for r in own.mutual_holdings(stakes).collect()] == [(1, 2, 0.7, 0.3)]
     over = {r.company_id: (r.total_weight, r.n_holders) for r in own.overallocated_companies(stakes).collect()}
     assert over == {2: (pytest.approx(1.3), 1), 5: (pytest.approx(1.8), 2)}
+
+
+def test_stakes_are_grouped_apart_from_the_join_with_their_holders(spark):
+    """A task that joins the stakes of a large fund must not hold their groups as well."""
+    from holdnet.operators.holders import corporate_holdings, top_corporate_holder
+    from holdnet.plans.ownership import person_controlled_companies
+
+    nodes = spark.createDataFrame([(1, 100), (2, 100), (3, 101)], "id long, type_code int")
+    stakes = spark.createDataFrame([(1, 2, 0.4), (1, 2, 0.4), (3, 2, 0.6), (2, 1, 0.1)], "src long, dst long, weight double")
+    top = top_corporate_holder(corporate_holdings(stakes, nodes.where("type_code = 100")))
+    by_person = person_controlled_companies(nodes, stakes)
+    assert sorted(map(tuple, top.collect())) == [(1, 2, 0.1, 1, False), (2, 1, 0.4, 1, False)]
+    assert [tuple(r) for r in by_person.collect()] == [(2, 3, 0.6, False)]
+    for table in (top, by_person):
+        assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString()

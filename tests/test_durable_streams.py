@@ -55,9 +55,12 @@ def test_each_batch_publishes_the_stake_table(spark, data_root, tmp_path):
     assert norm(read_current(spark, table).collect()) == norm(apply_stake_changes_query(spark, str(data)).collect())
 
 
-def test_table_is_written_a_few_times_however_many_files_arrive(spark, data_root, tmp_path):
-    stakes = spark.read.parquet(f"{data_root}/odd/stakes.parquet")
-    changes = spark.read.parquet(f"{data_root}/odd/stake_changes.parquet")
+def test_table_is_written_a_few_times_however_many_files_arrive(spark, tmp_path):
+    stakes = spark.range(500).selectExpr("id AS src", "id % 50 AS dst", "0.1D AS weight")
+    changes = spark.range(2000).selectExpr(
+        "id AS change_id", "id % 700 AS src", "id % 50 AS dst", "IF(id % 3 = 0, 'D', 'U') AS op", "id % 10 / 10D AS weight",
+        "timestamp_seconds(id * 7919 % 2003) AS changed_at", "timestamp_seconds(id + 3000) AS received_at",
+    )
     feed = f"{tmp_path}/feed"
     changes.repartition(12).write.parquet(feed)
     got = stream_stake_changes(spark, stakes, feed, f"{tmp_path}/work")

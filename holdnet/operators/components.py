@@ -1,23 +1,19 @@
-"""Weakly connected components with the large-star / small-star method.
-
-Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
-Edges are kept as ``(x, y)`` with ``x > y``.  Large-star links every larger
-neighbour of a vertex to its smallest neighbour; small-star links a vertex and
-its smaller neighbours to the smallest of them.  Both keep connectivity and
-shrink the edge set toward one star per component, centred on its smallest id.
-The number of rounds grows with the logarithm of the component size, not its
-diameter, and a hub costs one grouped minimum (combined map-side), not a
-long walk.
-
-A vertex that has one edge left, to a smaller vertex, and no larger neighbour is
-settled: it belongs wherever that vertex belongs.  Most vertices settle in the
-first rounds, and later ones only take up the edges of the others.  Once none is
-left, settled vertices get their component from the last round back to the first.
+"""Weakly connected components by contraction.
+
+In each round every vertex picks the first of its neighbours and itself, in an order of the ids that changes
+from round to round.  A vertex that nobody picked hands its edges to the one it picked and is settled: it
+belongs wherever that vertex belongs.  At least about half of the vertices settle in a round, whatever the
+shape of the component, so the number of rounds grows with the logarithm of its size, not its diameter, and
+all rounds together handle little more than the first.  A hub costs one grouped minimum (combined map-side).
+
+Once no edge is left, settled vertices get their component from the last round back to the first.
 Each round is written to a ``RoundStore``, so the job resumes after a stop.
 """
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,24 +31,24 @@ def computed_key(name: str) -> Column:
 
 
 def canonical_edges(edges: DataFrame) -> DataFrame:
-    """Undirected ``(x, y)`` with ``x > y``, self-loops dropped, each pair once."""
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("x"), F.least("src", "dst").alias("y"))
-        .distinct()
-    )
+    """Undirected ``(x, y)`` with ``x > y``, self-loops dropped; pairs may repeat."""
+    return edges.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("x"), F.least("src", "dst").alias("y"))
 
 
-def star_round(e: DataFrame) -> DataFrame:
-    """One large-star then small-star pass: ``(x, y, settled)``, with ``settled`` where ``x`` has no other edge."""
-    mins = e.groupBy("x").agg(F.min("y").alias("my"))
-    linked = e.join(mins.select(computed_key("x").alias("y"), "my"), "y", "left")
-    large = linked.select("x", F.coalesce("my", "y").alias("y")).distinct()
-    m2 = large.groupBy("x").agg(F.min("y").alias("m"))
-    leaves = large.join(m2.select(computed_key("x").alias("x"), "m"), "x").select(F.col("y").alias("x"), F.col("m").alias("y"))
-    inner = large.select(F.col("y").alias("x")).distinct().withColumn("inner", F.lit(True))
-    own = m2.join(inner, "x", "left").select("x", F.col("m").alias("y"), F.col("inner").isNull().alias("settled"))
-    return leaves.where(F.col("x") != F.col("y")).withColumn("settled", F.lit(False)).unionByName(own).distinct()
+def star_round(e: DataFrame, order: int = -1) -> DataFrame:
+    """One contraction of ``e``: the edges that are left, and with ``settled`` the vertices ``x`` that now belong to ``y``.
+
+    Vertices are picked in ascending order of their ids, after the bits set in ``order`` are flipped in them:
+    0 picks the smallest id first, -1 the largest.
+    """
+    flip = F.lit(order).cast("long")
+    first = F.least(F.col("x").bitwiseXOR(flip), F.col("y").bitwiseXOR(flip)).alias("first")
+    picked = e.select(F.explode(F.array("x", "y")).alias("x"), first).groupBy("x").agg(F.min("first").bitwiseXOR(flip).alias("y"))
+    leaving = stored(picked.join(picked.select(F.col("y").alias("x")).distinct(), "x", "left_anti"), "leaving")
+    half = e.join(leaving.select(F.col("x").alias("y"), F.col("y").alias("to")), "y", "left").select("x", F.coalesce("to", "y").alias("y"))
+    moved = half.join(leaving.select("x", F.col("y").alias("to")), "x", "left").select(F.coalesce("to", "x").alias("x"), "y")
+    left = moved.where("x <> y").select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).distinct()
+    return left.withColumn("settled", F.lit(False)).unionByName(leaving.withColumn("settled", F.lit(True)))
 
 
 def connected_components(edges: DataFrame, store: RoundStore, max_iter: int = 64) -> DataFrame:
@@ -66,7 +62,8 @@ def connected_components(edges: DataFrame, store: RoundStore, max_iter: int = 64
         if k >= max_iter:
             raise RuntimeError(f"connected components did not converge within {max_iter} rounds")
         k += 1
-        current = store.save(k, edges=star_round(current))["edges"].where("not settled").select("x", "y")
+        order = Random(k).getrandbits(63)
+        current = store.save(k, edges=star_round(current, order))["edges"].where("not settled").select("x", "y")
     found = _settled(store, k)
     for earlier in range(k - 1, 0, -1):
         later = stored(found, "settled")
@@ -76,10 +73,18 @@ def connected_components(edges: DataFrame, store: RoundStore, max_iter: int = 64
             .join(onward, "component_id", "left")
             .select("id", F.coalesce("further", "component_id").alias("component_id"))
         )
-    # Smallest ids and vertices with only self-loops have not been settled; they name themselves.
-    named = found.select(F.explode(F.array(F.struct("id", "component_id"), F.struct(F.col("component_id").alias("id"), "component_id"))).alias("v"))
-    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"), F.col("src").alias("component_id"))
-    return named.select("v.*").unionByName(loops).groupBy("id").agg(F.min("component_id").alias("component_id"))
+    # The last vertex of a component has not been settled and need not be its smallest.
+    found = stored(found, "settled")
+    smallest = found.groupBy("component_id").agg(F.min("id").alias("least")).select(
+        computed_key("component_id").alias("component_id"), F.least("least", "component_id").alias("least")
+    )
+    smallest = stored(smallest, "smallest")
+    named = found.join(smallest, "component_id").select("id", F.col("least").alias("component_id"))
+    last = smallest.select(F.col("component_id").alias("id"), F.col("least").alias("component_id"))
+    linked = stored(named.unionByName(last), "components")
+    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id")).distinct()
+    alone = stored(loops.join(linked, "id", "left_anti").select("id", F.col("id").alias("component_id")), "components")
+    return linked.unionByName(alone)
 
 
 def _settled(store: RoundStore, k: int) -> DataFrame:

@@ -6,6 +6,7 @@ take on.  Combined by XOR over a subtree, the hash of an edge that stays inside
 while one that leads out remains.  So a subtree with nothing left hangs on its tree edge alone.  That
 two or more hashes cancel out by chance is possible but has odds of one in 2**64 per edge.
 
+Each step of the search compares its finds with the last two levels only: no edge leads further up.
 Subtrees are added up by doubling: each vertex hands its sum to the vertex 1, 2, 4, ... steps above.
 """
 
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdnet.operators.components import connected_components
-from holdnet.operators.reach import reach
 from holdnet.session import new_work_dir
 from holdnet.sources.storage import RoundStore, stored
 
@@ -26,23 +26,21 @@ def _tree(links: DataFrame) -> DataFrame:
     parts = connected_components(
         links.select(F.col("x").alias("src"), F.col("y").alias("dst")), RoundStore(spark, new_work_dir(spark, "parts"))
     )
-    parts = stored(parts, "part-ids")
     both = stored(
         links.select(F.col("x").alias("src"), F.col("y").alias("dst")).union(links.select("y", "x")), "both-ways"
     )
-    roots = parts.where("id = component_id").select(F.lit(0).alias("root"), "id")
-    found = reach(both, roots, RoundStore(spark, new_work_dir(spark, "depths"))).select("id", F.col("depth").alias("found"))
-    is_root = F.col("id") == F.col("component_id")
-    depths = stored(
-        parts.join(found, "id", "left").select("id", "component_id", F.when(is_root, 0).otherwise(F.col("found")).alias("depth")), "depths"
-    )
-    above = both.join(depths.select(F.col("id").alias("src"), F.col("depth").alias("src_depth")), "src").join(
-        depths.select(F.col("id").alias("dst"), F.col("depth").alias("dst_depth")), "dst"
-    )
-    parents = above.where("src_depth = dst_depth - 1").groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("up"))
-    return stored(
-        depths.join(stored(parents, "parents"), "id", "left").select("id", "up", F.col("component_id").alias("root")), "spanning-tree"
-    )
+    store = RoundStore(spark, new_work_dir(spark, "levels"))
+    roots = parts.where("id = component_id").select("id", F.lit(None).cast("long").alias("up"), F.col("id").alias("root"))
+    level = store.save(0, level=roots)["level"]
+    k, known = 0, level.select("id")
+    while not level.isEmpty():
+        # A neighbour of a level that is neither on it nor on the one before is new.
+        near = level.select(F.col("id").alias("src"), "root").join(both, "src")
+        found = near.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("up"), F.min("root").alias("root"))
+        before, k = level.select("id"), k + 1
+        level = store.save(k, level=found.join(known, "id", "left_anti"))["level"]
+        known = before.union(level.select("id"))
+    return store.load_all_from("level", 0, k, level.schema)
 
 
 def _subtree_sums(vertices: DataFrame) -> DataFrame:

@@ -35,20 +35,27 @@ def canonical_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("x"), F.least("src", "dst").alias("y"))
 
 
-def star_round(e: DataFrame, order: int = -1) -> DataFrame:
+def star_round(e: DataFrame, order: int = -1, merge: bool = True) -> DataFrame:
     """One contraction of ``e``: the edges that are left, and with ``settled`` the vertices ``x`` that now belong to ``y``.
 
     Vertices are picked in ascending order of their ids, after the bits set in ``order`` are flipped in them:
-    0 picks the smallest id first, -1 the largest.
+    0 picks the smallest id first, -1 the largest.  ``merge`` drops repeated edges from those that are left.
     """
     flip = F.lit(order).cast("long")
-    first = F.least(F.col("x").bitwiseXOR(flip), F.col("y").bitwiseXOR(flip)).alias("first")
-    picked = e.select(F.explode(F.array("x", "y")).alias("x"), first).groupBy("x").agg(F.min("first").bitwiseXOR(flip).alias("y"))
-    leaving = stored(picked.join(picked.select(F.col("y").alias("x")).distinct(), "x", "left_anti"), "leaving")
-    half = e.join(leaving.select(F.col("x").alias("y"), F.col("y").alias("to")), "y", "left").select("x", F.coalesce("to", "y").alias("y"))
-    moved = half.join(leaving.select("x", F.col("y").alias("to")), "x", "left").select(F.coalesce("to", "x").alias("x"), "y")
-    left = moved.where("x <> y").select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).distinct()
-    return left.withColumn("settled", F.lit(False)).unionByName(leaving.withColumn("settled", F.lit(True)))
+    ends = F.col("x").bitwiseXOR(flip), F.col("y").bitwiseXOR(flip)
+    e = e.select(F.greatest(*ends).alias("late"), F.least(*ends).alias("early"))
+    # A vertex that is never the later end picks itself, so it stays.
+    picked = e.groupBy("late").agg(F.min("early").alias("early"))
+    leaving = stored(picked.join(picked.select(F.col("early").alias("late")).distinct(), "late", "left_anti"), "leaving")
+    # Both joins take the same table, so Spark divides it once.  Each leaving vertex is the later end of the edge
+    # to the one it picked; that edge ends here, before the others are divided again by their earlier ends.
+    onward = leaving.select(F.col("late").alias("end"), F.col("early").alias("to"))
+    half = e.join(onward, F.col("late") == F.col("end"), "left").select(F.coalesce("to", "late").alias("x"), "early").where("x <> early")
+    moved = half.join(onward, F.col("early") == F.col("end"), "left").select("x", F.coalesce("to", "early").alias("y")).where("x <> y")
+    left = moved.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y"))
+    left = (left.distinct() if merge else left).withColumn("settled", F.lit(False))
+    both = left.unionByName(leaving.select(F.col("late").alias("x"), F.col("early").alias("y"), F.lit(True).alias("settled")))
+    return both.select(F.col("x").bitwiseXOR(flip).alias("x"), F.col("y").bitwiseXOR(flip).alias("y"), "settled")
 
 
 def connected_components(edges: DataFrame, store: RoundStore, max_iter: int = 64) -> DataFrame:
@@ -63,18 +70,16 @@ def connected_components(edges: DataFrame, store: RoundStore, max_iter: int = 64
             raise RuntimeError(f"connected components did not converge within {max_iter} rounds")
         k += 1
         order = Random(k).getrandbits(63)
-        current = store.save(k, edges=star_round(current, order))["edges"].where("not settled").select("x", "y")
+        # Few edges coincide after a single round, so repeated ones are dropped in every second.
+        current = store.save(k, edges=star_round(current, order, merge=k % 2 == 0))["edges"].where("not settled").select("x", "y")
     found = _settled(store, k)
     for earlier in range(k - 1, 0, -1):
-        later = stored(found, "settled")
-        onward = later.select(F.col("id").alias("component_id"), F.col("component_id").alias("further"))
-        found = later.unionByName(
-            _settled(store, earlier)
-            .join(onward, "component_id", "left")
-            .select("id", F.coalesce("further", "component_id").alias("component_id"))
-        )
+        onward = found.select(F.col("id").alias("component_id"), F.col("component_id").alias("further"))
+        joined = _settled(store, earlier).join(onward, "component_id", "left")
+        joined = joined.select("id", F.coalesce("further", "component_id").alias("component_id"))
+        # Late rounds are small and go into one table.  The first hold most vertices, which are written only once.
+        found = stored(found.unionByName(joined), "settled") if earlier > 3 else found.unionByName(stored(joined, "settled"))
     # The last vertex of a component has not been settled and need not be its smallest.
-    found = stored(found, "settled")
     smallest = found.groupBy("component_id").agg(F.min("id").alias("least")).select(
         computed_key("component_id").alias("component_id"), F.least("least", "component_id").alias("least")
     )
@@ -82,8 +87,10 @@ def connected_components(edges: DataFrame, store: RoundStore, max_iter: int = 64
     named = found.join(smallest, "component_id").select("id", F.col("least").alias("component_id"))
     last = smallest.select(F.col("component_id").alias("id"), F.col("least").alias("component_id"))
     linked = stored(named.unionByName(last), "components")
-    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id")).distinct()
-    alone = stored(loops.join(linked, "id", "left_anti").select("id", F.col("id").alias("component_id")), "components")
+    # Stored, so that Spark knows how few they mostly are and leaves the components where they lie.
+    loops = stored(edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id")).distinct(), "loops")
+    alone = loops.join(linked.join(loops, "id", "left_semi"), "id", "left_anti")
+    alone = stored(alone.select("id", F.col("id").alias("component_id")), "components")
     return linked.unionByName(alone)
 
 

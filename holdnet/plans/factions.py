@@ -50,11 +50,14 @@ def seed_neighbors(relations: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _seed_components(nbrs: DataFrame, comp: DataFrame):
-    """Split seed neighbours into (seed, component) pairs and neighbours outside all components."""
-    nc = nbrs.select("seed", "id").join(comp, "id", "left")
-    in_comp = nc.where(F.col("component_id").isNotNull()).select("seed", "component_id").distinct()
-    lone = nc.where(F.col("component_id").isNull()).select("id", "seed")
-    return in_comp, lone
+    """Split seed neighbours into (seed, component) pairs and neighbours outside all components.
+
+    Both steps are stored: the watched parents mostly have few neighbours, and once Spark knows
+    their number it sends them to the components instead of dividing all components anew.
+    """
+    nbrs = stored(nbrs.select("seed", "id"), "seed-neighbors")
+    inside = stored(comp.join(nbrs, "id").select("seed", "id", "component_id"), "seed-components")
+    return inside.select("seed", "component_id").distinct(), nbrs.join(inside, ["seed", "id"], "left_anti").select("id", "seed")
 
 
 def faction_labels(

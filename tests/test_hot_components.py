@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdnet.operators.components import connected_components, star_round
-from holdnet.plans.factions import component_table
+from holdnet.plans.factions import component_table, faction_labels
 from holdnet.session import new_work_dir
 from holdnet.sources.storage import RoundStore
 
@@ -51,3 +51,18 @@ def test_settled_vertices_leave_the_rounds(spark):
     rounds = [store.load(k, "edges") for k in sorted(store.completed())]
     assert len(rounds) > 2 and sum(r.where("settled").count() for r in rounds) == 3800
     assert sum(r.count() for r in rounds) < 3 * len(rows)
+
+
+def test_a_round_divides_settled_vertices_once(spark, no_broadcast):
+    chain = spark.range(1, 20_000, 1, 4).select(F.col("id").alias("x"), (F.col("id") - 1).alias("y"))
+    plan = final_plan(star_round(chain, order=0b1011))
+    assert "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("first_hop", ["any"])
+def test_few_neighbors_leave_components_where_they_lie(spark, no_broadcast, first_hop):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "30000")
+    pairs = spark.range(0, 60_000, 2, 4).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"), F.lit(100).alias("rel"))
+    labels = faction_labels(spark, pairs, spark.createDataFrame([(0,), (10,)], "seed long"), first_hop=first_hop)
+    assert "SortMergeJoin" not in final_plan(labels)
+    assert sorted(map(tuple, labels.collect())) == [(0, 0), (1, 0), (10, 10), (11, 10)]

@@ -77,7 +77,7 @@ def faction_labels(
     """
     comp = relation_components(spark, relations, allowed, state_dir, max_iter)
     if first_hop == "allowed":
-        seed_comp = seeds.join(comp.withColumnRenamed("id", "seed"), "seed")
+        seed_comp = stored(seeds.join(comp.withColumnRenamed("id", "seed"), "seed"), "seed-components")
         return seed_comp.join(comp, "component_id").select("id", "seed")
     if first_hop != "any":
         raise ValueError("first_hop must be 'any' or 'allowed'")

@@ -59,7 +59,7 @@ def test_a_round_divides_settled_vertices_once(spark, no_broadcast):
     assert "ReusedExchange" in plan
 
 
-@pytest.mark.parametrize("first_hop", ["any"])
+@pytest.mark.parametrize("first_hop", ["any", "allowed"])
 def test_few_neighbors_leave_components_where_they_lie(spark, no_broadcast, first_hop):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "30000")
     pairs = spark.range(0, 60_000, 2, 4).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"), F.lit(100).alias("rel"))

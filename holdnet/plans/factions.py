@@ -60,6 +60,12 @@ def _seed_components(nbrs: DataFrame, comp: DataFrame):
     return inside.select("seed", "component_id").distinct(), nbrs.join(inside, ["seed", "id"], "left_anti").select("id", "seed")
 
 
+def _component_sizes(in_comp: DataFrame, comp: DataFrame, name: str) -> DataFrame:
+    """How many vertices the components of ``in_comp`` have, as ``name``; others are not counted."""
+    members = comp.join(in_comp.select("component_id").distinct(), "component_id", "left_semi")
+    return members.groupBy("component_id").agg(F.count(F.lit(1)).alias(name))
+
+
 def faction_labels(
     spark: SparkSession,
     relations: DataFrame,
@@ -152,7 +158,7 @@ def faction_overlap(spark: SparkSession, relations: DataFrame, seeds: DataFrame,
     """
     comp = relation_components(spark, relations, state_dir=state_dir)
     in_comp, lone = _seed_components(seed_neighbors(relations, seeds), comp)
-    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
+    sizes = _component_sizes(in_comp, comp, "size")
     a = in_comp.select(F.col("seed").alias("seed_a"), "component_id")
     b = in_comp.select(F.col("seed").alias("seed_b"), "component_id")
     by_comp = (
@@ -180,7 +186,7 @@ def faction_member_counts(spark: SparkSession, relations: DataFrame, seeds: Data
     """
     comp = relation_components(spark, relations, state_dir=state_dir)
     in_comp, lone = _seed_components(seed_neighbors(relations, seeds), comp)
-    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = _component_sizes(in_comp, comp, "n")
     from_comp = in_comp.join(sizes, "component_id").select("seed", "n")
     from_lone = lone.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
     return (
